@@ -15,7 +15,7 @@ def subset_masks(items: Column, max_items: int = DEFAULT_MAX_ITEMS) -> Column:
     means the caller's input is not what the operator is meant for.
     """
     n = F.size(items)
-    masks = F.sequence(F.lit(1).cast("long"), F.shiftleft(F.lit(1).cast("long"), n) - 1)
+    masks = F.sequence(F.lit(1).cast("long"), F.pow(F.lit(2), n).cast("long") - 1)
     return F.when(
         n > max_items,
         F.raise_error(F.concat(F.lit(f"list has more than {max_items} entries: "), n.cast("string"))).cast("array<long>"),
@@ -24,7 +24,7 @@ def subset_masks(items: Column, max_items: int = DEFAULT_MAX_ITEMS) -> Column:
 
 def select_by_mask(items: Column, mask: Column) -> Column:
     """The items whose position bit is set in ``mask``, in their original order."""
-    return F.filter(items, lambda x, i: F.shiftright(mask, i).bitwiseAND(F.lit(1)) == 1)
+    return F.filter(items, lambda x, i: mask.bitwiseAND(F.pow(F.lit(2), i).cast("long")) != 0)
 
 
 def explode_subsets(df: DataFrame, array_col: str, out_col: str = "subset", max_items: int = DEFAULT_MAX_ITEMS) -> DataFrame:

@@ -43,15 +43,15 @@ _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def _field_check(name: str, kind: str, value: Column, max_text: int) -> tuple[Column, Column, str]:
     """(parsed value, failure predicate, reason) for one non-empty field."""
     if kind == "int":
-        parsed = F.try_cast(value, "int")
+        parsed = value.try_cast("int")
         bad = ~value.rlike(INTEGER_TEXT) | parsed.isNull()
         return parsed, bad, f"{name} is not an integer"
     if kind == "double":
-        parsed = F.try_cast(value, "double")
+        parsed = value.try_cast("double")
         bad = ~value.rlike(DECIMAL_TEXT) | parsed.isNull()
         return parsed, bad, f"{name} is not a decimal number"
     if kind == "date":
-        parsed = F.try_to_date(value, F.lit("yyyy-MM-dd"))
+        parsed = F.try_to_date(value, "yyyy-MM-dd")
         bad = ~value.rlike(_DATE_TEXT) | parsed.isNull()
         return parsed, bad, f"{name} is not a yyyy-MM-dd date"
     bad = F.length(value) > max_text
