@@ -18,9 +18,10 @@ def write_delimited(
     """Write rows as headerless delimited text in the DataFrame's column order.
 
     With ``quote`` (the default) a value holding the separator is quoted, so the
-    file reads back into the same columns. ``quote=False`` writes raw joined
-    values, as downstream loaders that split on every separator expect; NULL is
-    then spelled ``null_value``.
+    file reads back into the same columns; NULL is written as ``null_value`` and
+    an empty string as ``""``, so a reader given the same ``nullValue`` tells
+    them apart. ``quote=False`` writes raw joined values, as loaders that split
+    on every separator expect; NULL is then spelled ``null_value``.
     """
     out = df.coalesce(num_files) if num_files else df
     if quote:
@@ -29,7 +30,6 @@ def write_delimited(
             .option("sep", sep)
             .option("header", "false")
             .option("nullValue", null_value)
-            .option("emptyValue", '""' if null_value == "" else "")
             .option("dateFormat", "yyyy-MM-dd")
             .csv(path)
         )
