@@ -1,6 +1,6 @@
 """Column-level building blocks shared by the operators."""
 
-from wayfarer.functions.brands import BrandDictionary, load_brand_dictionary, normalize_brand, star_class
+from wayfarer.functions.brands import BrandDictionary, first_match, load_brand_dictionary, star_class, with_normalized_brand
 from wayfarer.functions.calendar import filter_month, in_month, instant_day, month_bounds, month_id, visit_days
 from wayfarer.functions.subsets import explode_subsets, select_by_mask, subset_masks
 from wayfarer.functions.text import combination_key, is_integer_text, split_fields, strict_int, strip_control
@@ -13,10 +13,10 @@ __all__ = [
     "in_month",
     "instant_day",
     "is_integer_text",
+    "first_match",
     "load_brand_dictionary",
     "month_bounds",
     "month_id",
-    "normalize_brand",
     "select_by_mask",
     "split_fields",
     "star_class",
@@ -24,4 +24,5 @@ __all__ = [
     "strip_control",
     "subset_masks",
     "visit_days",
+    "with_normalized_brand",
 ]

@@ -18,6 +18,7 @@ Rule (applied per row):
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -58,22 +59,47 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def normalize_brand(brand: str | Column, type_small: str | Column, dictionary: BrandDictionary) -> Column:
-    """A struct ``(norm_brand, norm_type)`` following the module's rule."""
-    b, t = _col(brand), _col(type_small)
-    if dictionary.entries:
-        entries = F.array(*[F.struct(F.lit(n).alias("brand"), F.lit(tier).alias("tier")) for n, tier in dictionary.entries])
-        match = F.get(F.filter(entries, lambda e: b.contains(e["brand"])), 0)
-    else:
-        match = F.lit(None).cast("struct<brand:string,tier:string>")
-    if dictionary.tiers:
-        tiers = F.array(*[F.lit(x) for x in dictionary.tiers])
-        has_tier = F.coalesce(F.exists(tiers, lambda x: F.coalesce(t.contains(x), F.lit(False))), F.lit(False))
-    else:
-        has_tier = F.lit(False)
-    norm_brand = F.when(~has_tier, b).when(match.isNull(), F.lit("")).otherwise(match["brand"])
-    norm_type = F.when(has_tier & match.isNotNull(), match["tier"]).otherwise(t)
-    return F.struct(norm_brand.alias("norm_brand"), norm_type.alias("norm_type"))
+def _entries(dictionary: BrandDictionary) -> Column:
+    """The entries as one array literal: a JSON text that the optimizer folds into a constant,
+    which keeps plan construction to a single expression however long the dictionary is."""
+    text = json.dumps([{"brand": n, "tier": tier} for n, tier in dictionary.entries], ensure_ascii=False)
+    return F.from_json(F.lit(text), "array<struct<brand:string,tier:string>>")
+
+
+def first_match(brand: str | Column, dictionary: BrandDictionary) -> Column:
+    """The first entry, in priority order, whose brand is a substring of ``brand`` (NULL if none)."""
+    b = _col(brand)
+    return F.get(F.filter(_entries(dictionary), lambda e: b.contains(e["brand"])), 0)
+
+
+def names_a_tier(type_small: str | Column, dictionary: BrandDictionary) -> Column:
+    """True when the category text contains one of the dictionary's tier labels (False for NULL)."""
+    t = _col(type_small)
+    if not dictionary.tiers:
+        return F.lit(False)
+    tiers = F.from_json(F.lit(json.dumps(list(dictionary.tiers), ensure_ascii=False)), "array<string>")
+    return F.coalesce(F.exists(tiers, lambda x: F.coalesce(t.contains(x), F.lit(False))), F.lit(False))
+
+
+def with_normalized_brand(
+    df: DataFrame,
+    dictionary: BrandDictionary,
+    brand: str = "brand",
+    type_small: str = "type_small",
+    out_brand: str = "norm_brand",
+    out_type: str = "norm_type",
+) -> DataFrame:
+    """Add the canonical brand and type columns under the module's rule.
+
+    The dictionary scan runs once per row into a helper column that both
+    outputs read, and the output names may replace the input columns.
+    """
+    matched = df.select("*", first_match(brand, dictionary).alias("__match"), names_a_tier(type_small, dictionary).alias("__tiered"))
+    match, tiered = F.col("__match"), F.col("__tiered")
+    norm_brand = F.when(~tiered, F.col(brand)).when(match.isNull(), F.lit("")).otherwise(match["brand"])
+    norm_type = F.when(tiered & match.isNotNull(), match["tier"]).otherwise(F.col(type_small))
+    kept = [c for c in df.columns if c not in (out_brand, out_type)]
+    return matched.select(*kept, norm_brand.alias(out_brand), norm_type.alias(out_type))
 
 
 def star_class(brand: str | Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.functions.brands import BrandDictionary, normalize_brand, star_class
+from wayfarer.functions.brands import BrandDictionary, star_class, with_normalized_brand
 from wayfarer.functions.calendar import instant_day, visit_days
 
 #: Output columns of the hotel fact table, in file order.
@@ -36,21 +36,6 @@ HOTEL_FACT_COLUMNS = (
 BLANKED_COLUMNS = ("name", "brand", "price", "type_name", "province", "city", "district")
 
 
-def with_normalized_brand(
-    df: DataFrame,
-    dictionary: BrandDictionary,
-    brand: str = "brand",
-    type_small: str = "type_small",
-    out_brand: str = "norm_brand",
-    out_type: str = "norm_type",
-) -> DataFrame:
-    """Add the canonical brand and type columns (see :mod:`wayfarer.functions.brands`)."""
-    norm = normalize_brand(brand, type_small, dictionary)
-    return df.withColumn("__norm", norm).withColumn(out_brand, F.col("__norm.norm_brand")).withColumn(
-        out_type, F.col("__norm.norm_type")
-    ).drop("__norm")
-
-
 def normalize_brands(sightings: DataFrame, dictionary: BrandDictionary) -> DataFrame:
     """Distinct (poiid, brand, type_small) with their canonical brand and type."""
     distinct = sightings.select("poiid", "brand", "type_small").dropDuplicates()
@@ -70,14 +55,15 @@ def join_poi_coords(df: DataFrame, coords: DataFrame) -> DataFrame:
 
 def hotel_stays(sightings: DataFrame, cohort: DataFrame, coords: DataFrame, dictionary: BrandDictionary, tz: str = "UTC") -> DataFrame:
     """Distinct hotel fact rows: device, day, attraction, hotel, coordinates, canonical brand and tier."""
-    norm = normalize_brand("brand", "type_small", dictionary)
-    days = sightings.select(
+    rows = sightings.select("tdid", "poiid", "name", "brand", "price", "type_small", "province", "city", "district", "sentTime")
+    rows = with_normalized_brand(rows, dictionary, out_brand="brand", out_type="type_name")
+    days = rows.select(
         "tdid",
         "poiid",
         "name",
-        norm["norm_brand"].alias("brand"),
+        "brand",
         "price",
-        norm["norm_type"].alias("type_name"),
+        "type_name",
         "province",
         "city",
         "district",
@@ -119,8 +105,8 @@ def pick_hotel(sightings: DataFrame, dictionary: BrandDictionary, tz: str = "UTC
         F.when(starred, F.col("best.brand")).otherwise(F.col("first.brand")).alias("brand"),
         F.when(starred, F.col("best.type_small")).otherwise(F.col("first.type_small")).alias("type_small"),
     )
-    norm = normalize_brand("brand", "type_small", dictionary)
-    return picked.select("tdid", "date_id", "poiid", norm["norm_brand"].alias("brand"), norm["norm_type"].alias("type_name"))
+    normalized = with_normalized_brand(picked, dictionary, out_brand="brand", out_type="type_name")
+    return normalized.select("tdid", "date_id", "poiid", "brand", "type_name")
 
 
 def hotel_coverage_gaps(sightings: DataFrame, coords: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfarer.functions.sketches import approx_distinct
 from wayfarer.functions.text import strict_int
 
 
@@ -32,14 +33,14 @@ def usable_rows(residency: DataFrame) -> DataFrame:
 
 
 def device_count(df: DataFrame, rsd: float | None = None) -> DataFrame:
-    """One row: distinct non-NULL devices (``cnt``), exact or a HyperLogLog++ estimate."""
-    count = F.count_distinct("tdid") if rsd is None else F.approx_count_distinct("tdid", rsd)
+    """One row: distinct non-NULL devices (``cnt``), exact or a HyperLogLog sketch estimate."""
+    count = F.count_distinct("tdid") if rsd is None else approx_distinct("tdid", rsd)
     return df.agg(count.cast("bigint").alias("cnt"))
 
 
 def city_devices(residency: DataFrame, rsd: float | None = None, count_col: str = "cnt") -> DataFrame:
     """Distinct devices per city (NULL city is its own group), whatever ``times`` says."""
-    count = F.count_distinct("tdid") if rsd is None else F.approx_count_distinct("tdid", rsd)
+    count = F.count_distinct("tdid") if rsd is None else approx_distinct("tdid", rsd)
     return residency.groupBy("city").agg(count.cast("bigint").alias(count_col))
 
 
@@ -101,10 +102,10 @@ def exact_combination_devices(residency: DataFrame) -> DataFrame:
 
 
 def approx_combination_devices(residency: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As :func:`exact_combination_devices`, with a HyperLogLog++ device estimate per combination."""
+    """As :func:`exact_combination_devices`, with a HyperLogLog sketch estimate of devices per combination."""
     sets = top_sets(residency)
     return sets.groupBy(F.array_join("cities", ",").alias("cities"), F.col("times").alias("time")).agg(
-        F.approx_count_distinct("tdid", rsd).cast("bigint").alias("tdid_cnt")
+        approx_distinct("tdid", rsd).cast("bigint").alias("tdid_cnt")
     )
 
 
@@ -139,7 +140,7 @@ def approx_cities_by_times(residency: DataFrame, rsd: float = 0.03, cap: int = 1
     tops = top_cities(residency)
     return tops.groupBy("times").agg(
         F.array_join(F.slice(F.array_sort(F.collect_set("city")), 1, cap), ",").alias("cities"),
-        F.approx_count_distinct("tdid", rsd).cast("bigint").alias("tdid_cnt"),
+        approx_distinct("tdid", rsd).cast("bigint").alias("tdid_cnt"),
     ).select("cities", "times", "tdid_cnt")
 
 

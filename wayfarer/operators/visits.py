@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.calendar import filter_month, month_id
+from wayfarer.functions.sketches import approx_distinct
 
 VISIT_COLUMNS = ("scenery_id", "tdid", "date_id")
 
@@ -23,11 +24,12 @@ def dedupe_visits(visits: DataFrame) -> DataFrame:
 def daily_visitors(visits: DataFrame, rsd: float | None = None) -> DataFrame:
     """Distinct devices per (scenery_id, date_id), dated rows only.
 
-    With ``rsd`` the count is a HyperLogLog++ estimate at that relative standard
-    deviation: one fixed-size sketch per group instead of a distinct-key shuffle.
+    With ``rsd`` the count is a HyperLogLog sketch estimate at that relative
+    standard deviation: one compact, mergeable sketch per group instead of a
+    shuffle of distinct (group, device) keys.
     """
     dated = visits.where(F.col("date_id").isNotNull())
-    count = F.count_distinct("tdid") if rsd is None else F.approx_count_distinct("tdid", rsd)
+    count = F.count_distinct("tdid") if rsd is None else approx_distinct("tdid", rsd)
     return dated.groupBy("scenery_id", "date_id").agg(count.cast("bigint").alias("visitors"))
 
 
