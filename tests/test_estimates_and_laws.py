@@ -48,6 +48,10 @@ def test_estimates_within_bounds(spark, data_root, folder):
     exact = {(s, d): n for s, d, n in con.sql(visits.APPROX_DAILY_SCENERY_VISITORS_EXACT_SQL).fetchall()}
     _within(est, exact, 0.08)
 
+    est = {(r.scenery_id, r.month_id): r.devices for r in visits.approx_monthly_scenery_visitors(spark, path).collect()}
+    exact = {(s, m): n for s, m, n in con.sql(visits.APPROX_MONTHLY_SCENERY_VISITORS_EXACT_SQL).fetchall()}
+    _within(est, exact, 0.08)
+
 
 def sequential_clusters(tie_sets):
     """The overlap clusters computed literally: per times, the smallest unassigned set leads and

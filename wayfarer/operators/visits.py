@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.calendar import filter_month, month_id
-from wayfarer.functions.sketches import approx_distinct
+from wayfarer.functions.sketches import approx_distinct, lg_k_for
 
 VISIT_COLUMNS = ("scenery_id", "tdid", "date_id")
 
@@ -33,6 +33,23 @@ def daily_visitors(visits: DataFrame, rsd: float | None = None) -> DataFrame:
     return dated.groupBy("scenery_id", "date_id").agg(count.cast("bigint").alias("visitors"))
 
 
+def daily_visitor_sketches(visits: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """One HLL sketch of visiting devices per (scenery_id, date_id), for storing and later merging.
+
+    Sketches are small and mergeable, so a month, a quarter or any set of days
+    is estimated by unioning stored daily sketches instead of rescanning visits.
+    """
+    dated = visits.where(F.col("date_id").isNotNull())
+    return dated.groupBy("scenery_id", "date_id").agg(F.hll_sketch_agg("tdid", lg_k_for(rsd)).alias("sketch"))
+
+
+def monthly_visitors_from_sketches(daily: DataFrame) -> DataFrame:
+    """Estimated distinct devices per (scenery_id, month_id), merged from daily sketches."""
+    months = daily.withColumn("month_id", month_id("date_id"))
+    merged = months.groupBy("scenery_id", "month_id").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select("scenery_id", "month_id", F.hll_sketch_estimate("sketch").cast("bigint").alias("devices"))
+
+
 def devices_and_days(df: DataFrame, keys, device: str = "tdid", day: str = "date_id") -> DataFrame:
     """Per ``keys``: distinct devices and distinct (device, day) pairs.
 

@@ -16,6 +16,11 @@ SELECT scenery_id, date_id, CAST(count(DISTINCT tdid) AS BIGINT) AS visitors
 FROM scenic_visits WHERE date_id IS NOT NULL GROUP BY scenery_id, date_id
 """
 APPROX_DAILY_SCENERY_VISITORS_EXACT_SQL = DAILY_SCENERY_VISITORS_SQL
+#: Exact devices per attraction and month, for checking the merged sketch estimates.
+APPROX_MONTHLY_SCENERY_VISITORS_EXACT_SQL = """
+SELECT scenery_id, CAST(year(date_id) * 100 + month(date_id) AS INTEGER) AS month_id, CAST(count(DISTINCT tdid) AS BIGINT) AS devices
+FROM scenic_visits WHERE date_id IS NOT NULL GROUP BY 1, 2
+"""
 SCENERY_MONTHLY_VISITORS_SQL = """
 SELECT scenery_id, CAST(year(date_id) * 100 + month(date_id) AS INTEGER) AS month_id,
        CAST(count(DISTINCT tdid) AS BIGINT) AS devices, CAST(count(DISTINCT (tdid, date_id)) AS BIGINT) AS device_days
@@ -58,6 +63,18 @@ def approx_daily_scenery_visitors(spark: SparkSession, folder: str, rsd: float =
     return ops.daily_visitors(_visits(spark, folder), rsd)
 
 
+def approx_monthly_scenery_visitors(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
+    """Estimated distinct devices per attraction and month, merged from daily visitor sketches."""
+    return ops.monthly_visitors_from_sketches(ops.daily_visitor_sketches(_visits(spark, folder), rsd))
+
+
+def run_daily_visitor_sketches(spark: SparkSession, visits: DataFrame, output: str, rsd: float = 0.02) -> DataFrame:
+    """Store one visitor sketch per attraction and day as Parquet, replacing an earlier run."""
+    sketches = ops.daily_visitor_sketches(visits, rsd)
+    replace_output(sketches, output)
+    return sketches
+
+
 def scenery_monthly_visitors(spark: SparkSession, folder: str) -> DataFrame:
     return ops.scenery_monthly_visitors(_visits(spark, folder))
 
