@@ -257,3 +257,38 @@ def test_instant_day_ignores_session_zone(spark):
         assert (got[0], got[1]) == (dt.date(2017, 2, 28), dt.date(2017, 3, 1))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_pick_by_star_class_with_caller_positions(spark):
+    five, four = "五星级宾馆", "四星级宾馆"
+    rows_in = [
+        ("g1", 1, f"A{five}"), ("g1", 2, f"B{four}"), ("g1", 3, f"C{five}"),
+        ("g2", 1, "Plain"), ("g2", 2, "Other"),
+        ("g3", 1, None),
+    ]
+    df = spark.createDataFrame(rows_in, "grp string, pos int, brand string")
+    got = {r.grp: r.brand for r in hotels.pick_by_star_class(df, ["grp"], ["pos"]).collect()}
+    assert got == {"g1": f"C{five}", "g2": "Plain", "g3": None}
+
+
+def test_exact_mode_of_estimates(spark, ties):
+    assert rows(residency.approx_combination_devices(ties, rsd=None)) == [("A,B", 2, 1), ("A,B,C", 2, 1)]
+    assert rows(residency.approx_cities_by_times(ties, rsd=None)) == [("A,B,C", 2, 2)]
+    assert rows(residency.device_count(ties, rsd=None)) == [(2,)]
+
+
+def test_rank_orders(spark):
+    df = spark.createDataFrame(
+        [("t1", "B", "1"), ("t2", "B", "1"), ("t3", "A", "2"), ("t3", "C", "1"), ("t4", "C", "3")], RES_SCHEMA
+    )
+    assert [tuple(r) for r in residency.top_city_ranking(df).collect()] == [("B", 2), ("A", 1), ("C", 1)]
+    assert [tuple(r) for r in residency.times_histogram(df).collect()] == [(1, 3), (2, 1), (3, 1)]
+
+
+def test_calendar_and_combination_keys(spark):
+    from wayfarer.functions.calendar import with_calendar_keys
+    from wayfarer.functions.text import with_combination_key
+
+    df = spark.createDataFrame([(1488297600000, ["b", "a", "c"])], "ms long, cities array<string>")
+    out = with_combination_key(with_calendar_keys(df, "ms", "Asia/Shanghai"), "cities").first()
+    assert (out.date_id, out.month_id, out.combination) == (dt.date(2017, 3, 1), 201703, "a,b,c")

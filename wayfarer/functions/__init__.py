@@ -1,12 +1,29 @@
 """Column-level building blocks shared by the operators."""
 
 from wayfarer.functions.brands import BrandDictionary, first_match, load_brand_dictionary, star_class, with_normalized_brand
-from wayfarer.functions.calendar import filter_month, in_month, instant_day, month_bounds, month_id, visit_days
+from wayfarer.functions.calendar import (
+    filter_month,
+    in_month,
+    instant_day,
+    month_bounds,
+    month_id,
+    visit_days,
+    with_calendar_keys,
+)
+from wayfarer.functions.sketches import approx_distinct, lg_k_for
 from wayfarer.functions.subsets import explode_subsets, select_by_mask, subset_masks
-from wayfarer.functions.text import combination_key, is_integer_text, split_fields, strict_int, strip_control
+from wayfarer.functions.text import (
+    combination_key,
+    is_integer_text,
+    split_fields,
+    strict_int,
+    strip_control,
+    with_combination_key,
+)
 
 __all__ = [
     "BrandDictionary",
+    "approx_distinct",
     "combination_key",
     "explode_subsets",
     "filter_month",
@@ -14,6 +31,7 @@ __all__ = [
     "instant_day",
     "is_integer_text",
     "first_match",
+    "lg_k_for",
     "load_brand_dictionary",
     "month_bounds",
     "month_id",
@@ -24,5 +42,7 @@ __all__ = [
     "strip_control",
     "subset_masks",
     "visit_days",
+    "with_calendar_keys",
+    "with_combination_key",
     "with_normalized_brand",
 ]

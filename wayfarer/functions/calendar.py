@@ -57,6 +57,11 @@ def month_id(date: str | Column) -> Column:
     return (F.year(d) * 100 + F.month(d)).cast("int")
 
 
+def with_calendar_keys(df: DataFrame, millis: str, tz: str = "UTC") -> DataFrame:
+    """Add ``date_id`` (local day of the epoch-millisecond column) and its ``month_id``."""
+    return df.withColumn("date_id", instant_day(millis, tz)).withColumn("month_id", month_id("date_id"))
+
+
 def month_bounds(month: int) -> tuple[dt.date, dt.date]:
     """First and last day of a ``yyyyMM`` month, both inclusive."""
     year, mon = divmod(int(month), 100)

@@ -50,3 +50,8 @@ def strict_int(c: str | Column, what: str) -> Column:
 def combination_key(cities: str | Column, sep: str = ",") -> Column:
     """Order-independent label of a list of names: sorted by code point and joined."""
     return F.array_join(F.array_sort(_col(cities)), sep)
+
+
+def with_combination_key(df, cities: str, out_col: str = "combination", sep: str = ","):
+    """Add the order-independent label of the list column ``cities``."""
+    return df.withColumn(out_col, combination_key(cities, sep))

@@ -75,15 +75,35 @@ def hotel_stays(sightings: DataFrame, cohort: DataFrame, coords: DataFrame, dict
     return joined.select(*HOTEL_FACT_COLUMNS)
 
 
+def pick_by_star_class(candidates: DataFrame, keys, order, brand: str = "brand") -> DataFrame:
+    """One row per ``keys`` group: the candidate chosen by the star class named in its brand.
+
+    Candidates are ordered by the ``order`` columns (ascending, NULLs first); the
+    ``order`` columns must make the order total. The last candidate of the
+    highest class wins when that class is above 0, otherwise the first
+    candidate. Both choices are ``max``/``min`` over structs, so they aggregate
+    partially on the map side and a large group never gathers in one place.
+    """
+    keys, order = list(keys), list(order)
+    carried = [c for c in candidates.columns if c not in keys and c not in order]
+    chosen = candidates.groupBy(*keys).agg(
+        F.max(F.struct(star_class(brand).alias("stars"), *order, *carried)).alias("best"),
+        F.min(F.struct(*order, *carried)).alias("first"),
+    )
+    starred = F.col("best.stars") > 0
+    fields = order + carried
+    return chosen.select(
+        *keys, *[F.when(starred, F.col(f"best.{c}")).otherwise(F.col(f"first.{c}")).alias(c) for c in fields]
+    )
+
+
 def pick_hotel(sightings: DataFrame, dictionary: BrandDictionary, tz: str = "UTC") -> DataFrame:
     """One hotel per device and day, chosen by the star class named in its brand.
 
     Candidates are the distinct (poiid, brand, type_small) a device was seen at
     on a day, positioned by their earliest instant that day and ordered by
-    position, then poiid, brand, type_small (NULLs first). The last candidate
-    of the highest class wins when that class is above 0, otherwise the first
-    candidate. Both choices are ``max``/``min`` over structs, so they aggregate
-    partially on the map side and a busy device never gathers in one place.
+    position, then poiid, brand, type_small; the chosen hotel's brand is then
+    normalised.
     """
     instants = sightings.select(
         "tdid", "poiid", "brand", "type_small", F.explode(F.filter("sentTime", lambda x: x.isNotNull())).alias("t")
@@ -93,18 +113,7 @@ def pick_hotel(sightings: DataFrame, dictionary: BrandDictionary, tz: str = "UTC
         .groupBy("tdid", "date_id", "poiid", "brand", "type_small")
         .agg(F.min("t").alias("position"))
     )
-    chosen = candidates.groupBy("tdid", "date_id").agg(
-        F.max(F.struct(star_class("brand").alias("stars"), "position", "poiid", "brand", "type_small")).alias("best"),
-        F.min(F.struct("position", "poiid", "brand", "type_small")).alias("first"),
-    )
-    starred = F.col("best.stars") > 0
-    picked = chosen.select(
-        "tdid",
-        "date_id",
-        F.when(starred, F.col("best.poiid")).otherwise(F.col("first.poiid")).alias("poiid"),
-        F.when(starred, F.col("best.brand")).otherwise(F.col("first.brand")).alias("brand"),
-        F.when(starred, F.col("best.type_small")).otherwise(F.col("first.type_small")).alias("type_small"),
-    )
+    picked = pick_by_star_class(candidates, ["tdid", "date_id"], ["position", "poiid", "brand", "type_small"])
     normalized = with_normalized_brand(picked, dictionary, out_brand="brand", out_type="type_name")
     return normalized.select("tdid", "date_id", "poiid", "brand", "type_name")
 

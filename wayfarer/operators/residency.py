@@ -32,16 +32,18 @@ def usable_rows(residency: DataFrame) -> DataFrame:
     )
 
 
+def _device_count(rsd: float | None):
+    return F.count_distinct("tdid") if rsd is None else approx_distinct("tdid", rsd)
+
+
 def device_count(df: DataFrame, rsd: float | None = None) -> DataFrame:
     """One row: distinct non-NULL devices (``cnt``), exact or a HyperLogLog sketch estimate."""
-    count = F.count_distinct("tdid") if rsd is None else approx_distinct("tdid", rsd)
-    return df.agg(count.cast("bigint").alias("cnt"))
+    return df.agg(_device_count(rsd).cast("bigint").alias("cnt"))
 
 
 def city_devices(residency: DataFrame, rsd: float | None = None, count_col: str = "cnt") -> DataFrame:
     """Distinct devices per city (NULL city is its own group), whatever ``times`` says."""
-    count = F.count_distinct("tdid") if rsd is None else approx_distinct("tdid", rsd)
-    return residency.groupBy("city").agg(count.cast("bigint").alias(count_col))
+    return residency.groupBy("city").agg(_device_count(rsd).cast("bigint").alias(count_col))
 
 
 def city_ranking(residency: DataFrame) -> DataFrame:
@@ -101,11 +103,12 @@ def exact_combination_devices(residency: DataFrame) -> DataFrame:
     return top_city_distribution(residency, city_col="cities", times_col="time")
 
 
-def approx_combination_devices(residency: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As :func:`exact_combination_devices`, with a HyperLogLog sketch estimate of devices per combination."""
+def approx_combination_devices(residency: DataFrame, rsd: float | None = 0.01) -> DataFrame:
+    """As :func:`exact_combination_devices`, with a HyperLogLog sketch estimate of devices per
+    combination (``rsd=None`` counts exactly)."""
     sets = top_sets(residency)
     return sets.groupBy(F.array_join("cities", ",").alias("cities"), F.col("times").alias("time")).agg(
-        approx_distinct("tdid", rsd).cast("bigint").alias("tdid_cnt")
+        _device_count(rsd).cast("bigint").alias("tdid_cnt")
     )
 
 
@@ -131,16 +134,17 @@ def city_times_devices(residency: DataFrame) -> DataFrame:
     return counts.where(F.col("cnt") > 1)
 
 
-def approx_cities_by_times(residency: DataFrame, rsd: float = 0.03, cap: int = 1000) -> DataFrame:
+def approx_cities_by_times(residency: DataFrame, rsd: float | None = 0.03, cap: int = 1000) -> DataFrame:
     """Per top ``times``: the first ``cap`` distinct top cities in code-point order, and an estimated device count.
 
     One aggregation does both: the city set is merged partially on the map side
     and is bounded by the city vocabulary, the device sketch has a fixed size.
+    ``rsd=None`` counts devices exactly.
     """
     tops = top_cities(residency)
     return tops.groupBy("times").agg(
         F.array_join(F.slice(F.array_sort(F.collect_set("city")), 1, cap), ",").alias("cities"),
-        approx_distinct("tdid", rsd).cast("bigint").alias("tdid_cnt"),
+        _device_count(rsd).cast("bigint").alias("tdid_cnt"),
     ).select("cities", "times", "tdid_cnt")
 
 

@@ -45,16 +45,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     is read from the session. Only a local-mode session without the setting gets
     a fresh private folder, which is then registered as the checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(root)
         return root
-    if not spark.sparkContext.master.startswith("local"):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     root = tempfile.mkdtemp(prefix="wayfarer-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    context.setCheckpointDir(root)
+    return context.getCheckpointDir() or root
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -61,6 +61,11 @@ def append_jdbc(df: DataFrame, target: JdbcTarget, num_partitions: int | None =
     writer.save()
 
 
+def load_table(df: DataFrame, url: str, table: str, options: dict | None = None) -> None:
+    """Append rows to the warehouse table ``table`` at ``url`` (a rerun appends again)."""
+    append_jdbc(df, JdbcTarget(url, table, dict(options or {})))
+
+
 def append_parquet(df: DataFrame, path: str) -> None:
     """Append rows to a Parquet fact table (a file-based stand-in for the warehouse table)."""
     df.write.mode("append").parquet(path)
