@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wayfarer.schemas import TABLE_SCHEMAS
+
 #: POI coordinates as exported by the map service, one JSON object per line.
 POI_COORDS_SCHEMA = T.StructType(
     [
@@ -24,8 +26,10 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from a folder of Parquet tables."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read table ``name`` from a folder of Parquet tables, with its declared schema when it has one."""
+    schema = TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(folder, name))
 
 
 def scan_parquet(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:

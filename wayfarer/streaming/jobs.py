@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wayfarer.functions.calendar import visit_days
 from wayfarer.operators import travel
 from wayfarer.plans.tables import AIRPORT_SIGHTINGS, COHORT_LINES, SCENIC_VISITS, STATION_SIGHTINGS, sighting_instants_sql, table
+from wayfarer.schemas import TABLE_SCHEMAS
 from wayfarer.session import new_work_dir
 from wayfarer.sources.cohort import cohort_pairs
 from wayfarer.sources.files import table_path
@@ -44,14 +45,19 @@ FROM ({sighting_instants_sql(AIRPORT_SIGHTINGS, "tdid, id")}) GROUP BY 1, 2
 
 
 def read_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, glob: str | None = None, schema_path: str | None = None
+    spark: SparkSession,
+    path: str,
+    max_files_per_trigger: int | None = None,
+    glob: str | None = None,
+    schema_path: str | None = None,
+    schema=None,
 ) -> DataFrame:
     """Stream the Parquet files arriving in the folder ``path`` (only names matching ``glob`` if given).
 
-    The schema is declared up front, taken from the files already present at
-    ``schema_path`` (default ``path``).
+    A stream needs its schema up front: ``schema`` if given, else the schema of
+    the files already present at ``schema_path`` (default ``path``).
     """
-    schema = spark.read.parquet(schema_path or path).schema
+    schema = schema or spark.read.parquet(schema_path or path).schema
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -63,9 +69,10 @@ def read_stream(
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream table ``name`` of a data folder, stored as a folder of files or as one local file."""
     path = table_path(folder, name)
+    schema = TABLE_SCHEMAS.get(name)
     if "://" not in path and os.path.isfile(path):
-        return read_stream(spark, folder, max_files_per_trigger, glob=os.path.basename(path), schema_path=path)
-    return read_stream(spark, path, max_files_per_trigger)
+        return read_stream(spark, folder, max_files_per_trigger, glob=os.path.basename(path), schema_path=path, schema=schema)
+    return read_stream(spark, path, max_files_per_trigger, schema=schema)
 
 
 def travel_facts_stream(sightings: DataFrame, cohort: DataFrame, travel_type: int, tz: str = "UTC") -> DataFrame:
