@@ -34,7 +34,7 @@ from wayfarer.sources.cohort import parse_cohort
 from wayfarer.functions.text import DECIMAL_TEXT
 from wayfarer.sources.fact_lines import loaded_facts, parse_fact_lines, rejected_lines
 from wayfarer.sources.reports import parse_combo_report
-from wayfarer.sources.warehouse import JdbcTarget, append_jdbc, append_parquet, read_month_visits, scan_jdbc
+from wayfarer.sources.warehouse import JdbcTarget, append_jdbc, append_parquet, read_month_visits, scan_month_jdbc
 from wayfarer.sources.writers import replace_output, write_delimited
 
 AIRPORT_MODE, RAILWAY_MODE, FILE_MODE = 0, 1, 2
@@ -199,10 +199,16 @@ def run_travel_task(
     elif mode == RAILWAY_MODE:
         facts = monthly_travel_load(inputs.visits, inputs.stations, month, travel.RAILWAY, tz)
     elif mode == FILE_MODE:
+        # Parsed once and kept (spilling to disk if needed) for the two outputs.
         parsed = parse_fact_lines(inputs.fact_lines).persist()
-        facts = loaded_facts(parsed)
-        if rejects_path:
-            write_delimited(rejected_lines(parsed), rejects_path, sep="\t", mode="overwrite")
+        try:
+            facts = loaded_facts(parsed)
+            if rejects_path:
+                write_delimited(rejected_lines(parsed), rejects_path, sep="\t", mode="overwrite")
+            sink.append(facts)
+        finally:
+            parsed.unpersist()
+        return facts
     else:
         raise ValueError(f"unknown mode {mode}; expected 0 (airport), 1 (railway) or 2 (files)")
     sink.append(facts)
@@ -241,7 +247,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session()
     if args.jdbc_url:
-        visits_df = scan_jdbc(spark, JdbcTarget(args.jdbc_url, args.visits_table))
+        visits_df = scan_month_jdbc(spark, JdbcTarget(args.jdbc_url, args.visits_table), args.month)
         sink = FactSink(jdbc=JdbcTarget(args.jdbc_url, args.fact_table))
     else:
         visits_df = table(spark, args.tables, SCENIC_VISITS)

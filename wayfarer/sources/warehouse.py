@@ -8,11 +8,12 @@ per partition; a rerun appends again, as the monthly load is defined to.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfarer.functions.calendar import filter_month
+from wayfarer.functions.calendar import filter_month, month_bounds
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,19 @@ def read_month_visits(visits: DataFrame, month: int, date_col: str = "date_id")
     return filter_month(visits, month, date_col)
 
 
+def scan_month_jdbc(spark: SparkSession, target: JdbcTarget, month: int, date_col: str = "date_id") -> DataFrame:
+    """Read one month of a dated warehouse table as one parallel query per day.
+
+    Each partition's ``WHERE`` holds its own day, so the warehouse serves the
+    month in as many concurrent slices as it has days, and rows outside the
+    month (or with NULL dates) are never transferred.
+    """
+    first, last = month_bounds(month)
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    predicates = [f"{date_col} = DATE '{d.isoformat()}'" for d in days]
+    return spark.read.jdbc(target.url, target.table, predicates=predicates, properties=dict(target.properties))
+
+
 def append_jdbc(df: DataFrame, target: JdbcTarget, num_partitions: int | None = None) -> None:
     """Append rows to a warehouse table; errors propagate and fail the job."""
     writer = df.write.mode("append").format("jdbc").option("url", target.url).option("dbtable", target.table)

@@ -66,7 +66,13 @@ def read_stream(
     return reader.parquet(path)
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+#: Files taken per micro-batch by default, so a large backlog is processed in bounded batches.
+DEFAULT_MAX_FILES_PER_TRIGGER = 1000
+
+
+def table_stream(
+    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """Stream table ``name`` of a data folder, stored as a folder of files or as one local file."""
     path = table_path(folder, name)
     schema = TABLE_SCHEMAS.get(name)
