@@ -82,3 +82,16 @@ def test_load_command(spark, data_root, scratch):
     assert loading.main(["--mode", "1", "--month", "202403", "--tables", folder, "--fact-path", target]) == 0
     stored = spark.read.parquet(target)
     assert normalise(stored.collect()) == normalise(loading.monthly_train_load(spark, folder).collect())
+
+
+def test_statistics_from_stored_top_rows(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.01")
+    table = spark.read.schema(TABLE_SCHEMAS["residency"]).parquet(table_path(folder, "residency"))
+    residency.run_top_cities(spark, table, os.path.join(scratch, "tops"))
+    stats = residency.run_top_row_statistics(spark, os.path.join(scratch, "tops"), os.path.join(scratch, "stats"))
+    assert set(stats) == {"shared_city_devices", "city_times_devices", "approx_combination_devices", "approx_cities_by_times"}
+    for name, job in (("shared_city_devices", residency.shared_city_devices), ("city_times_devices", residency.city_times_devices)):
+        stored = spark.read.parquet(os.path.join(scratch, "stats", name))
+        assert normalise(stored.collect()) == normalise(job(spark, folder).collect())
+    combos = spark.read.parquet(os.path.join(scratch, "stats", "approx_combination_devices"))
+    assert combos.count() == residency.exact_combination_devices(spark, folder).count()

@@ -90,6 +90,11 @@ def top_cities(residency: DataFrame) -> DataFrame:
     return top_sets(residency).select("tdid", "times", F.explode("cities").alias("city"))
 
 
+def sets_of_tops(tops: DataFrame) -> DataFrame:
+    """Per device of stored top rows: ``times`` and its sorted set of top ``cities``."""
+    return tops.groupBy("tdid", "times").agg(F.array_sort(F.collect_set("city")).alias("cities"))
+
+
 def top_city_distribution(residency: DataFrame, city_col: str = "city", times_col: str = "times") -> DataFrame:
     """Devices per (sorted, comma-joined top city set, top times)."""
     sets = top_sets(residency)
@@ -106,7 +111,15 @@ def exact_combination_devices(residency: DataFrame) -> DataFrame:
 def approx_combination_devices(residency: DataFrame, rsd: float | None = 0.01) -> DataFrame:
     """As :func:`exact_combination_devices`, with a HyperLogLog sketch estimate of devices per
     combination (``rsd=None`` counts exactly)."""
-    sets = top_sets(residency)
+    return _combination_counts(top_sets(residency), rsd)
+
+
+def approx_combination_devices_of_tops(tops: DataFrame, rsd: float | None = 0.01) -> DataFrame:
+    """:func:`approx_combination_devices` over stored top rows."""
+    return _combination_counts(sets_of_tops(tops), rsd)
+
+
+def _combination_counts(sets: DataFrame, rsd: float | None) -> DataFrame:
     return sets.groupBy(F.array_join("cities", ",").alias("cities"), F.col("times").alias("time")).agg(
         _device_count(rsd).cast("bigint").alias("tdid_cnt")
     )
@@ -118,7 +131,11 @@ def shared_city_devices(residency: DataFrame) -> DataFrame:
     The per-city counts are one row per city, a small table that adaptive
     execution broadcasts for the semi join.
     """
-    tops = top_cities(residency)
+    return shared_city_devices_of_tops(top_cities(residency))
+
+
+def shared_city_devices_of_tops(tops: DataFrame) -> DataFrame:
+    """:func:`shared_city_devices` over stored top rows."""
     shared = tops.groupBy("city").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1).select("city")
     devices = tops.join(shared, "city", "left_semi")
     return devices.agg(F.count_distinct("tdid").cast("bigint").alias("cnt"))
@@ -130,7 +147,12 @@ def city_times_devices(residency: DataFrame) -> DataFrame:
     A device has one top ``times`` and each of its top cities once, so a row
     count per (city, times) is its distinct device count.
     """
-    counts = top_cities(residency).groupBy("city", "times").agg(F.count(F.lit(1)).cast("bigint").alias("cnt"))
+    return city_times_devices_of_tops(top_cities(residency))
+
+
+def city_times_devices_of_tops(tops: DataFrame) -> DataFrame:
+    """:func:`city_times_devices` over stored top rows."""
+    counts = tops.groupBy("city", "times").agg(F.count(F.lit(1)).cast("bigint").alias("cnt"))
     return counts.where(F.col("cnt") > 1)
 
 
@@ -141,7 +163,11 @@ def approx_cities_by_times(residency: DataFrame, rsd: float | None = 0.03, cap:
     and is bounded by the city vocabulary, the device sketch has a fixed size.
     ``rsd=None`` counts devices exactly.
     """
-    tops = top_cities(residency)
+    return approx_cities_by_times_of_tops(top_cities(residency), rsd, cap)
+
+
+def approx_cities_by_times_of_tops(tops: DataFrame, rsd: float | None = 0.03, cap: int = 1000) -> DataFrame:
+    """:func:`approx_cities_by_times` over stored top rows."""
     return tops.groupBy("times").agg(
         F.array_join(F.slice(F.array_sort(F.collect_set("city")), 1, cap), ",").alias("cities"),
         _device_count(rsd).cast("bigint").alias("tdid_cnt"),

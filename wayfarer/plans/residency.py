@@ -192,6 +192,24 @@ PARQUET_REPORTS = {
 }
 
 
+#: Statistics computed from stored top rows, by output sub-folder.
+TOP_ROW_REPORTS = {
+    "shared_city_devices": ops.shared_city_devices_of_tops,
+    "city_times_devices": ops.city_times_devices_of_tops,
+    "approx_combination_devices": ops.approx_combination_devices_of_tops,
+    "approx_cities_by_times": ops.approx_cities_by_times_of_tops,
+}
+
+
+def run_top_row_statistics(spark: SparkSession, top_rows_path: str, output: str) -> dict[str, DataFrame]:
+    """Read top rows stored by :func:`run_top_cities` and write their statistics as Parquet."""
+    tops = spark.read.parquet(top_rows_path)
+    results = {name: op(tops) for name, op in TOP_ROW_REPORTS.items()}
+    for name, df in results.items():
+        replace_output(df, f"{output}/{name}")
+    return results
+
+
 def run_parquet_reports(spark: SparkSession, residency: DataFrame, output: str, names=tuple(PARQUET_REPORTS)) -> dict[str, DataFrame]:
     """Write the chosen residency statistics as Parquet, each replacing its earlier output."""
     results = {name: PARQUET_REPORTS[name](residency) for name in names}

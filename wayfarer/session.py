@@ -45,8 +45,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     is read from the session. Only a local-mode session without the setting gets
     a fresh private folder, which is then registered as the checkpoint folder.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None  # a remote (Spark Connect) session has no local context
+    if context is None:
+        if not root:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        return root
+    root = root or context.getCheckpointDir()
     if root:
         if not context.getCheckpointDir():
             context.setCheckpointDir(root)
