@@ -72,11 +72,12 @@ def sequential_clusters(tie_sets):
     return sorted(out)
 
 
+@pytest.mark.parametrize("finish_below", [0, 500, overlap.SEQUENTIAL_FINISH_SETS], ids=["rounds", "mixed", "finish"])
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_overlap_clusters_match_sequential_definition(spark, data_root, folder):
+def test_overlap_clusters_match_sequential_definition(spark, data_root, folder, finish_below):
     table = spark.read.parquet(os.path.join(data_root, folder, "residency.parquet"))
     sets = [(r.times, r.cset, r.n) for r in overlap.tie_sets(table).collect()]
-    got = sorted(tuple(r) for r in overlap.tie_overlap_groups(table).collect())
+    got = sorted(tuple(r) for r in overlap.tie_overlap_groups(table, finish_below).collect())
     assert got == sequential_clusters(sets)
 
 

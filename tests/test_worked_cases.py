@@ -63,10 +63,11 @@ def test_ties_overlap_groups(ties):
     assert rows(overlap.tie_overlap_groups(ties)) == [("A,B", 2, 2, True), ("A,B,C", 2, 1, False)]
 
 
-def test_overlap_chain(spark):
+@pytest.mark.parametrize("finish_below", [0, 1000])
+def test_overlap_chain(spark, finish_below):
     """AB, BC and CD at one times: AB leads and takes BC; CD is left to lead its own cluster."""
     data = [("d1", "A", "3"), ("d1", "B", "3"), ("d2", "B", "3"), ("d2", "C", "3"), ("d3", "C", "3"), ("d3", "D", "3")]
-    got = rows(overlap.tie_overlap_groups(spark.createDataFrame(data, RES_SCHEMA)))
+    got = rows(overlap.tie_overlap_groups(spark.createDataFrame(data, RES_SCHEMA), finish_below))
     assert got == [("A,B", 3, 1, False), ("B", 3, 2, True), ("B,C", 3, 1, False), ("C,D", 3, 1, True)]
 
 
