@@ -116,6 +116,7 @@ JOBS = [
     hotels.hotel_stays,
     hotels.pick_hotel,
     residency.tie_subset_support,
+    residency.tie_overlap_groups,
     residency.top_city_distribution,
     residency.approx_cities_by_times,
     reports.scenery_travel_mode_mix,
