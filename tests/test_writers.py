@@ -95,3 +95,14 @@ def test_statistics_from_stored_top_rows(spark, data_root, scratch):
         assert normalise(stored.collect()) == normalise(job(spark, folder).collect())
     combos = spark.read.parquet(os.path.join(scratch, "stats", "approx_combination_devices"))
     assert combos.count() == residency.exact_combination_devices(spark, folder).count()
+
+
+def test_travel_task_appends_all_three_modes(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    got = loading.travel_task(spark, folder)
+    parts = (
+        loading.monthly_airport_load(spark, folder)
+        .unionByName(loading.monthly_train_load(spark, folder))
+        .unionByName(loading.travel_fact_file_load(spark, folder))
+    )
+    assert normalise(got.collect()) == normalise(parts.collect())

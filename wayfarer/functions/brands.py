@@ -2,8 +2,8 @@
 
 The brand dictionary is a small, fixed table ``(priority, brand, tier)``. It is
 loaded once on the driver behind an explicit size check and inlined as a
-literal array, so every executor applies the rule inside generated code
-without a join; the rule is a substring match, which no equi-join can express.
+literal array, so every executor applies the rule as a JVM expression without
+a join; the rule is a substring match, which no equi-join can express.
 
 Rule (applied per row):
 
