@@ -106,3 +106,24 @@ def test_travel_task_appends_all_three_modes(spark, data_root):
         .unionByName(loading.travel_fact_file_load(spark, folder))
     )
     assert normalise(got.collect()) == normalise(parts.collect())
+
+
+def test_command_line_runner(spark, data_root, scratch):
+    from wayfarer import cli
+
+    folder = os.path.join(data_root, "sf0.001")
+    out = os.path.join(scratch, "ranking")
+    assert cli.main(["city_ranking", "--tables", folder, "--output", out]) == 0
+    assert normalise(spark.read.parquet(out).collect()) == normalise(residency.city_ranking(spark, folder).collect())
+    text = os.path.join(scratch, "ties")
+    assert cli.main(["tie_combinations", "--tables", folder, "--output", text, "--format", "text", "--sep", ";"]) == 0
+    assert spark.read.text(text).count() == residency.tie_combinations(spark, folder).count()
+
+
+def test_file_mode_reads_text_fact_files(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    files = _lines_as_text(spark, folder, "load_lines", os.path.join(scratch, "facts_in"))
+    target = os.path.join(scratch, "travel_fact")
+    argv = ["--mode", "2", "--tables", folder, "--fact-path", target, "--fact-files", files]
+    assert loading.main(argv + ["--rejects-path", os.path.join(scratch, "rejects")]) == 0
+    assert normalise(spark.read.parquet(target).collect()) == normalise(loading.travel_fact_file_load(spark, folder).collect())

@@ -33,6 +33,7 @@ from wayfarer.sources.cohort import cohort_quality_report as quality_report
 from wayfarer.sources.cohort import parse_cohort
 from wayfarer.functions.text import DECIMAL_TEXT
 from wayfarer.sources.fact_lines import loaded_facts, parse_fact_lines, rejected_lines
+from wayfarer.sources.files import scan_lines
 from wayfarer.sources.reports import parse_combo_report
 from wayfarer.sources.warehouse import JdbcTarget, append_jdbc, append_parquet, read_month_visits, scan_month_jdbc
 from wayfarer.sources.writers import replace_output, write_delimited
@@ -241,6 +242,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--visits-table", default=SCENIC_VISITS)
     parser.add_argument("--fact-table", default="travel_fact")
     parser.add_argument("--rejects-path")
+    parser.add_argument("--fact-files", help="delimited fact files (plain or gzip text) for mode 2, instead of the load_lines table")
     args = parser.parse_args(argv)
 
     from wayfarer.session import build_session
@@ -256,7 +258,7 @@ def main(argv: list[str] | None = None) -> int:
         visits=visits_df,
         airports=table(spark, args.tables, AIRPORT_SIGHTINGS),
         stations=table(spark, args.tables, STATION_SIGHTINGS),
-        fact_lines=table(spark, args.tables, LOAD_LINES),
+        fact_lines=scan_lines(spark, args.fact_files) if args.fact_files else table(spark, args.tables, LOAD_LINES),
     )
     run_travel_task(inputs, args.mode, args.month, sink, args.rejects_path)
     return 0
