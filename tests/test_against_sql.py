@@ -14,9 +14,11 @@ CASES = {
     "airport_visits": (travel.airport_visits, travel.AIRPORT_VISITS_SQL),
     "train_visits": (travel.train_visits, travel.TRAIN_VISITS_SQL),
     "sighting_days": (travel.sighting_days, travel.SIGHTING_DAYS_SQL),
+    "travel_fact_monthly_summary": (travel.travel_fact_monthly_summary, travel.TRAVEL_FACT_MONTHLY_SUMMARY_SQL),
     "hotel_stays": (hotels.hotel_stays, hotels.HOTEL_STAYS_SQL),
     "normalize_brands": (hotels.normalize_brands, hotels.NORMALIZE_BRANDS_SQL),
     "pick_hotel": (hotels.pick_hotel, hotels.PICK_HOTEL_SQL),
+    "hotel_choice_by_scenery": (hotels.hotel_choice_by_scenery, hotels.HOTEL_CHOICE_BY_SCENERY_SQL),
     "hotel_coverage_gaps": (hotels.hotel_coverage_gaps, hotels.HOTEL_COVERAGE_GAPS_SQL),
     "hotel_city_occupancy": (hotels.hotel_city_occupancy, hotels.HOTEL_CITY_OCCUPANCY_SQL),
     "parse_cohort_lines": (loading.parse_cohort_lines, loading.PARSE_COHORT_LINES_SQL),

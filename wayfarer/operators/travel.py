@@ -110,6 +110,19 @@ def dedupe_facts(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def monthly_summary(facts: DataFrame) -> DataFrame:
+    """Per (month_id, travel_type) of fact rows: rows, distinct devices and distinct attractions.
+
+    The two distinct counts are planned by Spark as one expanded aggregation
+    with partial aggregation on both levels.
+    """
+    return facts.groupBy("month_id", "travel_type").agg(
+        F.count(F.lit(1)).cast("bigint").alias("fact_rows"),
+        F.count_distinct("tdid").cast("bigint").alias("devices"),
+        F.count_distinct("scenery_id").cast("bigint").alias("attractions"),
+    )
+
+
 def device_days(sightings: DataFrame, tz: str = "UTC") -> DataFrame:
     """Distinct (tdid, id, date_id, month_id): the local days each device was seen at each hub."""
     days = explode_visit_days(sightings, ("tdid", "id"), tz).dropDuplicates()

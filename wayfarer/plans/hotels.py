@@ -88,6 +88,13 @@ SELECT tdid, date_id, poiid, nbrand AS brand, ntype AS type_name
 FROM ({_normalized_sql("SELECT * FROM chosen", "tdid, date_id, poiid")})
 """
 
+#: The chosen hotel of each cohort visitor and UTC day, with the visitor's attractions.
+HOTEL_CHOICE_BY_SCENERY_SQL = f"""
+WITH cohort AS ({COHORT_PAIRS_SQL}), picked AS ({PICK_HOTEL_SQL})
+SELECT c.scenery_id, p.tdid, p.date_id, p.poiid, p.brand, p.type_name
+FROM picked p JOIN cohort c ON c.tdid = p.tdid
+"""
+
 #: Hotels sighted but missing from the coordinates export, with their rows and devices.
 HOTEL_COVERAGE_GAPS_SQL = """
 SELECT poiid, CAST(count(*) AS BIGINT) AS sighting_rows, CAST(count(DISTINCT tdid) AS BIGINT) AS devices
@@ -126,6 +133,13 @@ def pick_hotel(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     return ops.pick_hotel(table(spark, folder, HOTEL_SIGHTINGS), _dictionary(spark, folder), tz)
 
 
+def hotel_choice_by_scenery(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """The hotel chosen for each cohort visitor and day, once per attraction of the visitor."""
+    cohort = cohort_pairs(table(spark, folder, COHORT_LINES))
+    picked = ops.pick_hotel(table(spark, folder, HOTEL_SIGHTINGS), _dictionary(spark, folder), tz)
+    return picked.join(cohort, "tdid").select("scenery_id", "tdid", "date_id", "poiid", "brand", "type_name")
+
+
 def hotel_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Hotels without coordinates, with their traffic."""
     return ops.hotel_coverage_gaps(table(spark, folder, HOTEL_SIGHTINGS), table(spark, folder, POI_POINTS))

@@ -52,6 +52,14 @@ FROM ({sighting_instants_sql(AIRPORT_SIGHTINGS, "tdid, id")})
 """
 
 
+#: Facts, devices and attractions per month and travel mode of the airport and railway facts.
+TRAVEL_FACT_MONTHLY_SUMMARY_SQL = f"""
+SELECT month_id, travel_type, CAST(count(*) AS BIGINT) AS fact_rows, CAST(count(DISTINCT tdid) AS BIGINT) AS devices,
+       CAST(count(DISTINCT scenery_id) AS BIGINT) AS attractions
+FROM (SELECT * FROM ({AIRPORT_VISITS_SQL}) UNION ALL SELECT * FROM ({TRAIN_VISITS_SQL})) GROUP BY month_id, travel_type
+"""
+
+
 def airport_visits(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     """Daily airport facts for the cohort export's devices."""
     cohort = cohort_pairs(table(spark, folder, COHORT_LINES))
@@ -69,6 +77,12 @@ def sighting_days(spark: SparkSession, folder: str, tz: str = "Asia/Shanghai") -
     return ops.device_days(table(spark, folder, AIRPORT_SIGHTINGS), tz)
 
 
+def travel_fact_monthly_summary(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Per month and travel mode of the airport and railway facts: rows, devices and attractions."""
+    facts = airport_visits(spark, folder, tz).unionByName(train_visits(spark, folder, tz))
+    return ops.monthly_summary(facts)
+
+
 def run_travel_facts(
     spark: SparkSession,
     sightings_path: str,
