@@ -24,7 +24,7 @@ def _split(df, folder, parts):
 
 
 def _arrive(spark, source, inbox, name):
-    """Move one prepared file into the watched folder under a new name."""
+    """Link one prepared file into the watched folder under a new name, as an upstream drop would."""
     data = [f for f in os.listdir(source) if f.endswith(".parquet")][0]
     os.link(os.path.join(source, data), os.path.join(inbox, f"{name}.parquet"))
 
@@ -89,3 +89,15 @@ def test_hub_counts_stream_updates_late_days(spark, data_root, scratch):
     expected = activity.hub_daily_devices(table, table.where(F.lit(False))).where("travel_type = 0").drop("travel_type")
     assert normalise(got.collect()) == normalise(expected.collect())
     assert spark.read.parquet(out).select("batch_id").distinct().count() == 3
+
+
+def test_started_fact_stream_runs_to_the_end_of_available_files(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    stations = spark.read.parquet(os.path.join(folder, "station_sightings.parquet"))
+    inbox = os.path.join(scratch, "inbox")
+    stations.repartition(3).write.parquet(inbox)
+    cohort = cohort_pairs(spark.read.parquet(os.path.join(folder, "cohort_lines.parquet")))
+    out, ckpt = os.path.join(scratch, "facts"), os.path.join(scratch, "ckpt")
+    query = jobs.start_travel_fact_stream(spark, inbox, cohort, out, ckpt, travel.RAILWAY, available_now=True, max_files_per_trigger=1)
+    query.awaitTermination()
+    assert normalise(spark.read.parquet(out).collect()) == normalise(travel.train_visits(stations, cohort).collect())

@@ -126,10 +126,37 @@ def start_changelog(counts: DataFrame, output: str, checkpoint: str, available_n
 
 
 def latest_counts(changes: DataFrame, keys=("id", "date_id"), value: str = "devices") -> DataFrame:
-    """Current value per key of a changelog: the value written by the latest batch."""
+    """Current value per key of a changelog: the value written by the latest batch.
+
+    The changelog grows by the keys each batch changed; a periodic batch job can
+    write this result to a new folder and let readers switch to it, which
+    compacts the log without touching the running stream.
+    """
     return changes.groupBy(*keys).agg(F.max_by(value, "batch_id").cast("bigint").alias(value))
 
 
+def start_travel_fact_stream(
+    spark: SparkSession,
+    sightings_path: str,
+    cohort: DataFrame,
+    output: str,
+    checkpoint: str,
+    travel_type: int,
+    tz: str = "UTC",
+    available_now: bool = False,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
+) -> StreamingQuery:
+    """Start a travel fact stream over sighting files arriving in ``sightings_path``.
+
+    ``cohort`` is a fixed (tdid, scenery_id) table. Progress and state live in
+    ``checkpoint``; restarting with the same folder resumes without losing or
+    repeating rows. By default the query keeps running, one micro-batch a minute.
+    """
+    sightings = read_stream(spark, sightings_path, max_files_per_trigger)
+    facts = travel_facts_stream(sightings, cohort, travel_type, tz)
+    return start_append(facts, output, checkpoint, available_now=available_now)
+
+
 def visit_dedupe_stream_df(visits: DataFrame) -> DataFrame:
     """Distinct visits of a stream; NULL dates compare equal."""
     return visits.select("scenery_id", "tdid", "date_id").dropDuplicates(["scenery_id", "tdid", "date_id"])
