@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.errors.exceptions.base import PySparkException
 
+from tests.helpers import normalise
 from wayfarer.functions.brands import BrandDictionary
 from wayfarer.functions.calendar import filter_month, instant_day
 from wayfarer.operators import combinations, hotels, overlap, residency, travel
@@ -293,3 +294,33 @@ def test_calendar_and_combination_keys(spark):
     df = spark.createDataFrame([(1488297600000, ["b", "a", "c"])], "ms long, cities array<string>")
     out = with_combination_key(with_calendar_keys(df, "ms", "Asia/Shanghai"), "cities").first()
     assert (out.date_id, out.month_id, out.combination) == (dt.date(2017, 3, 1), 201703, "a,b,c")
+
+
+def test_skew_join_equals_plain_join(spark):
+    from wayfarer.operators.joins import hot_keys, skew_join
+
+    # One made-up device holds most of the rows on the large side.
+    big = spark.createDataFrame([("hot", i % 7, f"r{i}") for i in range(300)] + [(f"d{i}", i, "x") for i in range(50)], "tdid string, day int, v string")
+    small = spark.createDataFrame([("hot", 1), ("hot", 2), ("d3", 9), ("d3", 9), ("zz", 4)], "tdid string, scenery_id int")
+    assert [r.tdid for r in hot_keys(big, ["tdid"], 0.1).collect()] == ["hot"]
+    plain = big.join(small, "tdid")
+    salted = skew_join(big, small, ["tdid"], hot_fraction=0.1, buckets=4)
+    assert rows(salted.select(*plain.columns)) == rows(plain)
+    assert salted.columns == plain.columns
+
+
+def test_facts_with_salted_joins(spark, data_root):
+    import os
+
+    from wayfarer.functions.brands import load_brand_dictionary
+    from wayfarer.sources.cohort import cohort_pairs
+
+    folder = os.path.join(data_root, "sf0.01")
+    read = lambda name: spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    cohort = cohort_pairs(read("cohort_lines"))
+    plain = travel.airport_visits(read("airport_sightings"), cohort)
+    salted = travel.airport_visits(read("airport_sightings"), cohort, hot_fraction=0.001)
+    assert normalise(salted.collect()) == normalise(plain.collect())
+    brands = load_brand_dictionary(read("brand_entries"))
+    args = (read("hotel_sightings"), cohort, read("poi_points"), brands)
+    assert normalise(hotels.hotel_stays(*args, hot_fraction=0.01).collect()) == normalise(hotels.hotel_stays(*args).collect())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.brands import BrandDictionary, star_class, with_normalized_brand
 from wayfarer.functions.calendar import instant_day, visit_days
+from wayfarer.operators.joins import skew_join
 
 #: Output columns of the hotel fact table, in file order.
 HOTEL_FACT_COLUMNS = (
@@ -47,14 +48,30 @@ def blank_nulls(df: DataFrame, columns=BLANKED_COLUMNS) -> DataFrame:
     return df.fillna("", subset=list(columns))
 
 
-def join_poi_coords(df: DataFrame, coords: DataFrame) -> DataFrame:
-    """Attach ``lat``/``lng`` by ``poiid`` (inner join; repeated coordinate rows collapse first)."""
-    points = coords.select("poiid", "lat", "lng").dropDuplicates()
-    return df.join(points, "poiid", "inner")
-
+def join_poi_coords(df: DataFrame, coords: DataFrame, hot_fraction: float | None = None) -> DataFrame:
+    """Attach ``lat``/``lng`` by ``poiid`` (inner join; repeated coordinate rows collapse first).
 
-def hotel_stays(sightings: DataFrame, cohort: DataFrame, coords: DataFrame, dictionary: BrandDictionary, tz: str = "UTC") -> DataFrame:
-    """Distinct hotel fact rows: device, day, attraction, hotel, coordinates, canonical brand and tier."""
+    With ``hot_fraction``, hotels holding at least that share of ``df`` are
+    salted across tasks.
+    """
+    points = coords.select("poiid", "lat", "lng").dropDuplicates()
+    if hot_fraction is None:
+        return df.join(points, "poiid", "inner")
+    return skew_join(df, points, ["poiid"], hot_fraction)
+
+
+def hotel_stays(
+    sightings: DataFrame,
+    cohort: DataFrame,
+    coords: DataFrame,
+    dictionary: BrandDictionary,
+    tz: str = "UTC",
+    hot_fraction: float | None = None,
+) -> DataFrame:
+    """Distinct hotel fact rows: device, day, attraction, hotel, coordinates, canonical brand and tier.
+
+    ``hot_fraction`` salts both joins for very busy hotels and very active devices.
+    """
     rows = sightings.select("tdid", "poiid", "name", "brand", "price", "type_small", "province", "city", "district", "sentTime")
     rows = with_normalized_brand(rows, dictionary, out_brand="brand", out_type="type_name")
     days = rows.select(
@@ -71,7 +88,8 @@ def hotel_stays(sightings: DataFrame, cohort: DataFrame, coords: DataFrame, dict
     )
     days = blank_nulls(days).dropDuplicates()
     pairs = cohort.select("tdid", "scenery_id").dropDuplicates()
-    joined = join_poi_coords(days, coords).join(pairs, "tdid", "inner")
+    located = join_poi_coords(days, coords, hot_fraction)
+    joined = located.join(pairs, "tdid", "inner") if hot_fraction is None else skew_join(located, pairs, ["tdid"], hot_fraction)
     return joined.select(*HOTEL_FACT_COLUMNS)
 
 

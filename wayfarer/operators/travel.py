@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.calendar import month_id, visit_days
+from wayfarer.operators.joins import skew_join
 
 AIRPORT = 0
 RAILWAY = 1
@@ -66,9 +67,17 @@ def sighting_days(sightings: DataFrame, tz: str = "UTC") -> DataFrame:
     return explode_visit_days(sightings, ("tdid", *HUB_COLUMNS), tz).dropDuplicates()
 
 
-def join_cohort(df: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Pair every row with every cohort attraction of its device (many-to-many, by exact tdid)."""
-    return df.join(cohort.select("tdid", "scenery_id"), "tdid", "inner")
+def join_cohort(df: DataFrame, cohort: DataFrame, hot_fraction: float | None = None) -> DataFrame:
+    """Pair every row with every cohort attraction of its device (many-to-many, by exact tdid).
+
+    With ``hot_fraction``, devices holding at least that share of ``df`` are
+    salted across tasks (see :func:`wayfarer.operators.joins.skew_join`);
+    otherwise adaptive execution splits skewed partitions at run time.
+    """
+    pairs = cohort.select("tdid", "scenery_id")
+    if hot_fraction is None:
+        return df.join(pairs, "tdid", "inner")
+    return skew_join(df, pairs, ["tdid"], hot_fraction)
 
 
 def project_travel_fact(df: DataFrame, travel_type: int) -> DataFrame:
@@ -83,26 +92,34 @@ def project_travel_fact(df: DataFrame, travel_type: int) -> DataFrame:
     )
 
 
-def travel_facts(sightings: DataFrame, cohort: DataFrame, travel_type: int, tz: str = "UTC", require_poi: bool = False) -> DataFrame:
+def travel_facts(
+    sightings: DataFrame,
+    cohort: DataFrame,
+    travel_type: int,
+    tz: str = "UTC",
+    require_poi: bool = False,
+    hot_fraction: float | None = None,
+) -> DataFrame:
     """Distinct fact rows for one travel mode.
 
     ``cohort`` holds (tdid, scenery_id) pairs; repeats are removed here.
     Sightings are not limited to any month: ``month_id`` comes from each day.
+    ``hot_fraction`` salts the cohort join for very active devices.
     """
     rows = filter_has_poi(sightings) if require_poi else sightings
     days = sighting_days(rows, tz)
     pairs = cohort.select("tdid", "scenery_id").dropDuplicates()
-    return project_travel_fact(join_cohort(days, pairs), travel_type)
+    return project_travel_fact(join_cohort(days, pairs, hot_fraction), travel_type)
 
 
-def airport_visits(sightings: DataFrame, cohort: DataFrame, tz: str = "UTC") -> DataFrame:
+def airport_visits(sightings: DataFrame, cohort: DataFrame, tz: str = "UTC", hot_fraction: float | None = None) -> DataFrame:
     """Airport facts (travel_type 0); sightings with an empty POI id are kept."""
-    return travel_facts(sightings, cohort, AIRPORT, tz)
+    return travel_facts(sightings, cohort, AIRPORT, tz, hot_fraction=hot_fraction)
 
 
-def train_visits(sightings: DataFrame, cohort: DataFrame, tz: str = "UTC") -> DataFrame:
+def train_visits(sightings: DataFrame, cohort: DataFrame, tz: str = "UTC", hot_fraction: float | None = None) -> DataFrame:
     """Railway facts (travel_type 1); sightings without a POI id are dropped first."""
-    return travel_facts(sightings, cohort, RAILWAY, tz, require_poi=True)
+    return travel_facts(sightings, cohort, RAILWAY, tz, require_poi=True, hot_fraction=hot_fraction)
 
 
 def dedupe_facts(df: DataFrame) -> DataFrame:
