@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.brands import BrandDictionary, star_class, with_normalized_brand
 from wayfarer.functions.calendar import instant_day, visit_days
-from wayfarer.operators.joins import skew_join
+from wayfarer.operators.joins import hot_keys, skew_join
 
 #: Output columns of the hotel fact table, in file order.
 HOTEL_FACT_COLUMNS = (
@@ -48,7 +48,7 @@ def blank_nulls(df: DataFrame, columns=BLANKED_COLUMNS) -> DataFrame:
     return df.fillna("", subset=list(columns))
 
 
-def join_poi_coords(df: DataFrame, coords: DataFrame, hot_fraction: float | None = None) -> DataFrame:
+def join_poi_coords(df: DataFrame, coords: DataFrame, hot_fraction: float | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Attach ``lat``/``lng`` by ``poiid`` (inner join; repeated coordinate rows collapse first).
 
     With ``hot_fraction``, hotels holding at least that share of ``df`` are
@@ -57,7 +57,7 @@ def join_poi_coords(df: DataFrame, coords: DataFrame, hot_fraction: float | None
     points = coords.select("poiid", "lat", "lng").dropDuplicates()
     if hot_fraction is None:
         return df.join(points, "poiid", "inner")
-    return skew_join(df, points, ["poiid"], hot_fraction)
+    return skew_join(df, points, ["poiid"], hot_fraction, hot=hot)
 
 
 def hotel_stays(
@@ -88,8 +88,13 @@ def hotel_stays(
     )
     days = blank_nulls(days).dropDuplicates()
     pairs = cohort.select("tdid", "scenery_id").dropDuplicates()
-    located = join_poi_coords(days, coords, hot_fraction)
-    joined = located.join(pairs, "tdid", "inner") if hot_fraction is None else skew_join(located, pairs, ["tdid"], hot_fraction)
+    if hot_fraction is None:
+        joined = join_poi_coords(days, coords).join(pairs, "tdid", "inner")
+    else:
+        hot_hotels = hot_keys(sightings.select("poiid"), ["poiid"], hot_fraction)
+        hot_devices = hot_keys(sightings.select("tdid"), ["tdid"], hot_fraction)
+        located = join_poi_coords(days, coords, hot_fraction, hot_hotels)
+        joined = skew_join(located, pairs, ["tdid"], hot_fraction, hot=hot_devices)
     return joined.select(*HOTEL_FACT_COLUMNS)
 
 

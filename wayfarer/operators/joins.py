@@ -31,10 +31,23 @@ def hot_keys(df: DataFrame, keys, hot_fraction: float) -> DataFrame:
     return counts.where(F.col("__rows") >= threshold).select(*keys)
 
 
-def skew_join(big: DataFrame, small: DataFrame, keys, hot_fraction: float = 0.01, buckets: int = 32) -> DataFrame:
-    """Inner join of ``big`` and ``small`` on ``keys`` with hot keys of ``big`` salted over ``buckets``."""
+def skew_join(
+    big: DataFrame,
+    small: DataFrame,
+    keys,
+    hot_fraction: float = 0.01,
+    buckets: int = 32,
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """Inner join of ``big`` and ``small`` on ``keys`` with hot keys of ``big`` salted over ``buckets``.
+
+    ``hot`` may supply the hot key values, found upstream with :func:`hot_keys`
+    on a cheaper table of the same keys (for example the raw input with only the
+    key column read), so ``big`` itself is not computed twice.
+    """
     keys = list(keys)
-    hot = F.broadcast(hot_keys(big, keys, hot_fraction).withColumn("__hot", F.lit(True)))
+    found = hot if hot is not None else hot_keys(big, keys, hot_fraction)
+    hot = F.broadcast(found.select(*keys).withColumn("__hot", F.lit(True)))
     rest = [c for c in big.columns if c not in keys]
     row_hash = F.xxhash64(*[F.col(c) for c in rest]) if rest else F.lit(0)
     salted_big = big.join(hot, keys, "left").withColumn(

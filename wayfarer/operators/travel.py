@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.calendar import month_id, visit_days
-from wayfarer.operators.joins import skew_join
+from wayfarer.operators.joins import hot_keys, skew_join
 
 AIRPORT = 0
 RAILWAY = 1
@@ -67,7 +67,7 @@ def sighting_days(sightings: DataFrame, tz: str = "UTC") -> DataFrame:
     return explode_visit_days(sightings, ("tdid", *HUB_COLUMNS), tz).dropDuplicates()
 
 
-def join_cohort(df: DataFrame, cohort: DataFrame, hot_fraction: float | None = None) -> DataFrame:
+def join_cohort(df: DataFrame, cohort: DataFrame, hot_fraction: float | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Pair every row with every cohort attraction of its device (many-to-many, by exact tdid).
 
     With ``hot_fraction``, devices holding at least that share of ``df`` are
@@ -77,7 +77,7 @@ def join_cohort(df: DataFrame, cohort: DataFrame, hot_fraction: float | None = N
     pairs = cohort.select("tdid", "scenery_id")
     if hot_fraction is None:
         return df.join(pairs, "tdid", "inner")
-    return skew_join(df, pairs, ["tdid"], hot_fraction)
+    return skew_join(df, pairs, ["tdid"], hot_fraction, hot=hot)
 
 
 def project_travel_fact(df: DataFrame, travel_type: int) -> DataFrame:
@@ -109,7 +109,8 @@ def travel_facts(
     rows = filter_has_poi(sightings) if require_poi else sightings
     days = sighting_days(rows, tz)
     pairs = cohort.select("tdid", "scenery_id").dropDuplicates()
-    return project_travel_fact(join_cohort(days, pairs, hot_fraction), travel_type)
+    hot = None if hot_fraction is None else hot_keys(rows.select("tdid"), ["tdid"], hot_fraction)
+    return project_travel_fact(join_cohort(days, pairs, hot_fraction, hot), travel_type)
 
 
 def airport_visits(sightings: DataFrame, cohort: DataFrame, tz: str = "UTC", hot_fraction: float | None = None) -> DataFrame:
