@@ -26,6 +26,7 @@ CASES = {
     "rank_combo_report": (loading.rank_combo_report, loading.RANK_COMBO_REPORT_SQL),
     "travel_fact_file_load": (loading.travel_fact_file_load, loading.TRAVEL_FACT_FILE_LOAD_SQL),
     "fact_line_rejects": (loading.fact_line_rejects, loading.FACT_LINE_REJECTS_SQL),
+    "fact_file_load_summary": (loading.fact_file_load_summary, loading.FACT_FILE_LOAD_SUMMARY_SQL),
     "monthly_airport_load": (loading.monthly_airport_load, loading.MONTHLY_AIRPORT_LOAD_SQL),
     "monthly_train_load": (loading.monthly_train_load, loading.MONTHLY_TRAIN_LOAD_SQL),
     "monthly_cohort": (visits.monthly_cohort, visits.MONTHLY_COHORT_SQL),

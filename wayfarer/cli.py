@@ -36,6 +36,7 @@ JOBS = {
     "rank_combo_report": loading.rank_combo_report,
     "travel_fact_file_load": loading.travel_fact_file_load,
     "fact_line_rejects": loading.fact_line_rejects,
+    "fact_file_load_summary": loading.fact_file_load_summary,
     "monthly_airport_load": loading.monthly_airport_load,
     "monthly_train_load": loading.monthly_train_load,
     "monthly_cohort": visits.monthly_cohort,

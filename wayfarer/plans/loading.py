@@ -14,6 +14,7 @@ import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayfarer.operators import travel, visits
 from wayfarer.plans.tables import (
@@ -108,6 +109,13 @@ TRAVEL_FACT_FILE_LOAD_SQL = f"SELECT {_FACT_COLUMNS} FROM ({_CHECKED_LINES}) WHE
 FACT_LINE_REJECTS_SQL = f"SELECT line, reason FROM ({_CHECKED_LINES}) WHERE reason IS NOT NULL"
 
 
+#: Lines of the fact files by outcome: 'loaded' or the reason they were rejected.
+FACT_FILE_LOAD_SUMMARY_SQL = f"""
+SELECT coalesce(reason, 'loaded') AS outcome, CAST(count(*) AS BIGINT) AS lines
+FROM ({_CHECKED_LINES}) GROUP BY 1
+"""
+
+
 def parse_cohort_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Typed (tdid, scenery_id) pairs of the cohort export, one per non-empty line."""
     return parse_cohort(table(spark, folder, COHORT_LINES))
@@ -145,6 +153,14 @@ def fact_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return rejected_lines(parse_fact_lines(table(spark, folder, LOAD_LINES)))
 
 
+def fact_file_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Data-quality report of a fact-file load: non-empty lines per outcome ('loaded' or the rejection reason)."""
+    parsed = parse_fact_lines(table(spark, folder, LOAD_LINES))
+    return parsed.groupBy(F.coalesce("reason", F.lit("loaded")).alias("outcome")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines")
+    )
+
+
 def monthly_travel_load(visits_table: DataFrame, sightings: DataFrame, month: int, travel_type: int, tz: str = "UTC") -> DataFrame:
     """The facts a monthly load appends: the month's cohort joined to all of the mode's sightings."""
     cohort = visits.monthly_cohort(read_month_visits(visits_table, month), month)
