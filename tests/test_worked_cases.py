@@ -324,3 +324,20 @@ def test_facts_with_salted_joins(spark, data_root):
     brands = load_brand_dictionary(read("brand_entries"))
     args = (read("hotel_sightings"), cohort, read("poi_points"), brands)
     assert normalise(hotels.hotel_stays(*args, hot_fraction=0.01).collect()) == normalise(hotels.hotel_stays(*args).collect())
+
+
+def test_fact_line_overflow_and_long_text(spark):
+    base = ["d1", "1001", "0", "202401", "3", "B0A", "Hub", "Addr", "30.5", "120.25", "P", "C", "D", "2024-01-02"]
+
+    def line(**changes):
+        fields = list(base)
+        for index, value in changes.items():
+            fields[int(index[1:])] = value
+        return ",".join(fields)
+
+    lines = [line(f1="99999999999"), line(f7="a" * 256), line(f7="a" * 257), line(f13="2024-02-30"), line(f8="1e3")]
+    loaded, rejected = split_rejects(spark.createDataFrame([(x,) for x in lines], "line string"))
+    reasons = {r.line: r.reason for r in rejected.collect()}
+    assert set(reasons) == {lines[0], lines[2], lines[3]}
+    assert "scenery_id" in reasons[lines[0]] and "address" in reasons[lines[2]] and "date_id" in reasons[lines[3]]
+    assert sorted(r.lat for r in loaded.collect()) == [30.5, 1000.0]
