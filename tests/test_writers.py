@@ -127,3 +127,32 @@ def test_file_mode_reads_text_fact_files(spark, data_root, scratch):
     argv = ["--mode", "2", "--tables", folder, "--fact-path", target, "--fact-files", files]
     assert loading.main(argv + ["--rejects-path", os.path.join(scratch, "rejects")]) == 0
     assert normalise(spark.read.parquet(target).collect()) == normalise(loading.travel_fact_file_load(spark, folder).collect())
+
+
+def test_fact_command_from_files(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    cohort = _lines_as_text(spark, folder, "cohort_lines", os.path.join(scratch, "cohort"))
+    out = os.path.join(scratch, "rail")
+    argv = ["--kind", "1", "--sightings", table_path(folder, "station_sightings"), "--cohort", cohort, "--output", out]
+    assert travel_jobs.main(argv) == 0
+    expected = travel_jobs.train_visits(spark, folder)
+    assert spark.read.csv(out).count() == expected.count()
+
+    coords = os.path.join(scratch, "coords.json")
+    spark.read.parquet(table_path(folder, "poi_points")).write.json(coords)
+    hotel_out = os.path.join(scratch, "hotels")
+    argv = ["--kind", "2", "--sightings", table_path(folder, "hotel_sightings"), "--cohort", cohort, "--output", hotel_out,
+            "--coords", coords, "--brands", table_path(folder, "brand_entries")]
+    assert travel_jobs.main(argv) == 0
+    assert spark.read.csv(hotel_out).count() == hotels.hotel_stays(spark, folder).count()
+
+
+def test_fence_files_overlap(spark, scratch):
+    # Made-up device lists: one shared device, one with a trailing space, one repeat, one empty line.
+    a, b = os.path.join(scratch, "a.txt"), os.path.join(scratch, "b.txt")
+    with open(a, "w") as fh:
+        fh.write("d1\nd2\nd2\n\nd3 \n")
+    with open(b, "w") as fh:
+        fh.write("d2\nd3\n")
+    got = audience.fence_files_overlap(spark, a, b).first()
+    assert (got.a_cnt, got.b_cnt, got.overlap_cnt) == (3, 2, 1)

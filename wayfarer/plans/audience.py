@@ -16,6 +16,7 @@ from wayfarer.plans.tables import (
     table,
 )
 from wayfarer.sources.cohort import cohort_pairs
+from wayfarer.sources.files import scan_lines
 from wayfarer.sources.writers import write_delimited
 
 _SIGHTINGS = "SELECT tdid, poiid FROM airport_sightings UNION ALL SELECT tdid, poiid FROM station_sightings"
@@ -93,6 +94,11 @@ def fence_overlap_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return ops.fence_overlap_matrix(table(spark, folder, FENCE_LINES))
 
 
+def fence_files_overlap(spark: SparkSession, path_a: str, path_b: str) -> DataFrame:
+    """Sizes and overlap of two geofence device-list exports (text, one device per line)."""
+    return ops.fence_overlap(scan_lines(spark, path_a), scan_lines(spark, path_b))
+
+
 def run_scenery_poi_matches(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Write attraction and matched-device count as comma-separated text."""
     result = scenery_poi_matches(spark, folder)

@@ -104,3 +104,43 @@ def run_travel_facts(
         facts = ops.train_visits(sightings, cohort, tz)
     write_delimited(facts, output, sep=sep)
     return facts
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Write daily travel facts from files: airport (0), railway (1) or hotel (2) sightings.
+
+    ``python -m wayfarer.plans.travel --kind 0 --sightings DIR --cohort TEXT --output DIR``;
+    hotel facts also need ``--coords`` (POI JSON lines) and ``--brands`` (Parquet dictionary).
+    """
+    import argparse
+
+    from wayfarer.plans.hotels import run_hotel_stays
+    from wayfarer.session import build_session
+    from wayfarer.sources.files import scan_poi_json
+
+    parser = argparse.ArgumentParser(description="Daily travel facts for attraction visitors, from files.")
+    parser.add_argument("--kind", type=int, required=True, choices=[0, 1, 2], help="0 airport, 1 railway, 2 hotel")
+    parser.add_argument("--sightings", required=True, help="Parquet sightings")
+    parser.add_argument("--cohort", required=True, help="cohort export: tdid|scenery_id text lines")
+    parser.add_argument("--output", required=True, help="output folder for headerless delimited facts")
+    parser.add_argument("--coords", help="hotel coordinates, JSON lines (hotel facts)")
+    parser.add_argument("--brands", help="brand dictionary, Parquet (priority, brand, tier) (hotel facts)")
+    parser.add_argument("--tz", default="UTC")
+    parser.add_argument("--sep", default=",")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    if args.kind == 2:
+        if not (args.coords and args.brands):
+            parser.error("hotel facts need --coords and --brands")
+        run_hotel_stays(
+            spark, args.sightings, args.cohort, scan_poi_json(spark, args.coords), spark.read.parquet(args.brands), args.output, args.tz, args.sep
+        )
+    else:
+        run_travel_facts(spark, args.sightings, args.cohort, args.output, args.kind, args.tz, args.sep)
+    return 0
+
+
+if __name__ == "__main__":
+    import sys
+
+    sys.exit(main())
