@@ -118,8 +118,19 @@ def _write_changes(output: str):
     return write
 
 
+#: Schema of the hub activity changelog.
+HUB_CHANGES_SCHEMA = "id int, date_id date, devices bigint, batch_id bigint"
+
+
 def start_changelog(counts: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Write each micro-batch's updated counts into its own ``batch_id`` partition."""
+    """Write each micro-batch's updated counts into its own ``batch_id`` partition.
+
+    The output folder is created up front (empty), so it can be read before the
+    first batch has written anything.
+    """
+    spark = counts.sparkSession
+    empty = spark.createDataFrame([], counts.schema).withColumn("batch_id", F.lit(None).cast("bigint"))
+    empty.write.mode("append").partitionBy("batch_id").parquet(output)
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_write_changes(output))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -185,7 +196,7 @@ def hub_daily_devices_stream(spark: SparkSession, folder: str, tz: str = "UTC")
     work = new_work_dir(spark, "hub-daily-stream")
     counts = hub_daily_counts_stream(table_stream(spark, folder, AIRPORT_SIGHTINGS), tz)
     start_changelog(counts, f"{work}/changes", f"{work}/checkpoint").awaitTermination()
-    return latest_counts(spark.read.parquet(f"{work}/changes"))
+    return latest_counts(spark.read.schema(HUB_CHANGES_SCHEMA).parquet(f"{work}/changes"))
 
 
 def visit_dedupe_stream(spark: SparkSession, folder: str) -> DataFrame:
