@@ -144,3 +144,34 @@ def test_month_filter_reaches_the_scan_and_columns_are_pruned(spark, data_root):
 def test_fact_columns_in_file_order(spark, data_root):
     df = travel_jobs.train_visits(spark, os.path.join(data_root, "sf0.001"))
     assert df.columns == list(travel.TRAVEL_FACT_COLUMNS)
+
+
+def test_glob_filter_and_gzip_lines(spark, scratch):
+    import gzip
+
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    df.write.option("compression", "gzip").parquet(os.path.join(scratch, "tables", "gz"))
+    df.write.option("compression", "snappy").parquet(os.path.join(scratch, "tables", "snappy"))
+    folder = os.path.join(scratch, "flat")
+    os.makedirs(folder)
+    for sub in ("gz", "snappy"):
+        for name in os.listdir(os.path.join(scratch, "tables", sub)):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(scratch, "tables", sub, name), os.path.join(folder, name))
+    assert files.scan_parquet(spark, folder).count() == 4
+    assert files.scan_parquet(spark, folder, glob="*.gz.parquet").count() == 2
+
+    lines = os.path.join(scratch, "lines")
+    os.makedirs(lines)
+    with gzip.open(os.path.join(lines, "part.txt.gz"), "wt") as fh:
+        fh.write("d1|7\n\n d2|8\n")
+    assert files.scan_lines(spark, lines).count() == 2
+    assert files.scan_lines(spark, lines, drop_empty=False).count() == 3
+
+
+def test_residency_text_in_both_orders(spark, scratch):
+    path = os.path.join(scratch, "res.txt")
+    with open(path, "w") as fh:
+        fh.write("t1,Alpha,07\n")
+    got = report_sources.read_residency_text(spark, path, report_sources.DEVICE_CITY_TIMES).collect()
+    assert [tuple(r) for r in got] == [("t1", 7, "Alpha")]
