@@ -101,7 +101,7 @@ def test_file_mode_appends_to_shared_fact_folder(spark, data_root, scratch):
     air = loading.run_travel_task(inputs, loading.AIRPORT_MODE, 202403, sink).count()
     loading.run_travel_task(inputs, loading.AIRPORT_MODE, 202403, sink)
     loaded = loading.run_travel_task(inputs, loading.FILE_MODE, 202403, sink, rejects_path=os.path.join(scratch, "rejects")).count()
-    assert spark.read.parquet(sink.path).count() == 2 * air + loaded
+    assert sink.read(spark).count() == 2 * air + loaded
     _, rejected = split_rejects(inputs.fact_lines)
     assert spark.read.option("sep", "\t").csv(os.path.join(scratch, "rejects")).count() == rejected.count()
     with pytest.raises(ValueError):

@@ -80,8 +80,9 @@ def test_load_command(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     target = os.path.join(scratch, "travel_fact")
     assert loading.main(["--mode", "1", "--month", "202403", "--tables", folder, "--fact-path", target]) == 0
-    stored = spark.read.parquet(target)
+    stored = loading.FactSink(path=target).read(spark)
     assert normalise(stored.collect()) == normalise(loading.monthly_train_load(spark, folder).collect())
+    assert any(name.startswith("month_id=") for name in os.listdir(target))
 
 
 def test_statistics_from_stored_top_rows(spark, data_root, scratch):
@@ -126,7 +127,7 @@ def test_file_mode_reads_text_fact_files(spark, data_root, scratch):
     target = os.path.join(scratch, "travel_fact")
     argv = ["--mode", "2", "--tables", folder, "--fact-path", target, "--fact-files", files]
     assert loading.main(argv + ["--rejects-path", os.path.join(scratch, "rejects")]) == 0
-    assert normalise(spark.read.parquet(target).collect()) == normalise(loading.travel_fact_file_load(spark, folder).collect())
+    assert normalise(loading.FactSink(path=target).read(spark).collect()) == normalise(loading.travel_fact_file_load(spark, folder).collect())
 
 
 def test_fact_command_from_files(spark, data_root, scratch):

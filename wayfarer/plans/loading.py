@@ -33,13 +33,14 @@ from wayfarer.session import new_work_dir
 from wayfarer.sources.cohort import cohort_quality_report as quality_report
 from wayfarer.sources.cohort import parse_cohort
 from wayfarer.functions.text import DECIMAL_TEXT
-from wayfarer.sources.fact_lines import loaded_facts, parse_fact_lines, rejected_lines
+from wayfarer.sources.fact_lines import FACT_FIELDS, loaded_facts, parse_fact_lines, rejected_lines
 from wayfarer.sources.files import scan_lines
 from wayfarer.sources.reports import parse_combo_report
 from wayfarer.sources.warehouse import JdbcTarget, append_jdbc, append_parquet, read_month_visits, scan_month_jdbc
 from wayfarer.sources.writers import replace_output, write_delimited
 
 AIRPORT_MODE, RAILWAY_MODE, FILE_MODE = 0, 1, 2
+FACT_COLUMN_NAMES = tuple(name for name, _ in FACT_FIELDS)
 
 MONTHLY_AIRPORT_LOAD_SQL = AIRPORT_VISITS_SQL.replace(COHORT_PAIRS_SQL, MARCH_COHORT_SQL)
 MONTHLY_TRAIN_LOAD_SQL = TRAIN_VISITS_SQL.replace(COHORT_PAIRS_SQL, MARCH_COHORT_SQL)
@@ -179,19 +180,28 @@ def monthly_train_load(spark: SparkSession, folder: str, month: int = DEFAULT_MO
 
 @dataclass
 class FactSink:
-    """Where a load appends: a warehouse table over JDBC, or a Parquet fact folder."""
+    """Where a load appends: a warehouse table over JDBC, or a Parquet fact folder.
+
+    The Parquet folder is partitioned by ``month_id`` by default, so monthly
+    reads of the fact table prune to their month.
+    """
 
     jdbc: JdbcTarget | None = None
     path: str | None = None
+    partition_by: tuple[str, ...] = ("month_id",)
 
     def append(self, df: DataFrame) -> None:
         if self.jdbc is not None:
             append_jdbc(df, self.jdbc)
         elif self.path is not None:
-            append_parquet(df, self.path)
+            append_parquet(df, self.path, self.partition_by)
         else:
             raise ValueError("a fact sink needs a JDBC target or a path")
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The Parquet fact folder's rows, in fact-column order."""
+        return spark.read.parquet(self.path).select(*FACT_COLUMN_NAMES)
+
 
 @dataclass
 class TaskInputs:
@@ -244,7 +254,7 @@ def travel_task(spark: SparkSession, folder: str, month: int = DEFAULT_MONTH) ->
     )
     for mode in (AIRPORT_MODE, RAILWAY_MODE, FILE_MODE):
         run_travel_task(inputs, mode, month, sink, rejects_path=f"{work}/rejects")
-    return spark.read.parquet(sink.path)
+    return sink.read(spark)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -80,6 +80,13 @@ def load_table(df: DataFrame, url: str, table: str, options: dict | None = None)
     append_jdbc(df, JdbcTarget(url, table, dict(options or {})))
 
 
-def append_parquet(df: DataFrame, path: str) -> None:
-    """Append rows to a Parquet fact table (a file-based stand-in for the warehouse table)."""
-    df.write.mode("append").parquet(path)
+def append_parquet(df: DataFrame, path: str, partition_by=()) -> None:
+    """Append rows to a Parquet fact table, optionally in ``partition_by`` folders.
+
+    Partitioning a fact table by month lets later monthly reads skip every other
+    month's files.
+    """
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
