@@ -100,4 +100,6 @@ def test_started_fact_stream_runs_to_the_end_of_available_files(spark, data_root
     out, ckpt = os.path.join(scratch, "facts"), os.path.join(scratch, "ckpt")
     query = jobs.start_travel_fact_stream(spark, inbox, cohort, out, ckpt, travel.RAILWAY, available_now=True, max_files_per_trigger=1)
     query.awaitTermination()
-    assert normalise(spark.read.parquet(out).collect()) == normalise(travel.train_visits(stations, cohort).collect())
+    stored = spark.read.parquet(out).select(*travel.TRAVEL_FACT_COLUMNS)
+    assert normalise(stored.collect()) == normalise(travel.train_visits(stations, cohort).collect())
+    assert any(name.startswith("month_id=") for name in os.listdir(out))

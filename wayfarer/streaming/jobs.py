@@ -5,8 +5,9 @@ and state in a checkpoint folder, and writes to an output folder:
 
 - Fact streams deduplicate sighting-days with streaming state *before* the
   stream-static join with the cohort, so the state holds distinct
-  sighting-days (not the fanned-out facts), and append to a Parquet sink whose
-  commit log makes a restart neither lose nor repeat rows.
+  sighting-days (not the fanned-out facts), and append to a Parquet sink,
+  partitioned by month, whose commit log makes a restart neither lose nor
+  repeat rows.
 - The hub activity stream deduplicates (hub, day, device) in state and keeps
   a running count per (hub, day); late rows update old days. Each micro-batch
   writes its changed counts into its own ``batch_id`` partition with a
@@ -89,9 +90,13 @@ def travel_facts_stream(sightings: DataFrame, cohort: DataFrame, travel_type: in
     return travel.project_travel_fact(travel.join_cohort(days, pairs), travel_type)
 
 
-def start_append(df: DataFrame, output: str, checkpoint: str, available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet folder with exactly-once file commits."""
+def start_append(
+    df: DataFrame, output: str, checkpoint: str, available_now: bool = True, name: str | None = None, partition_by=()
+) -> StreamingQuery:
+    """Append a stream to a Parquet folder with exactly-once file commits, optionally in ``partition_by`` folders."""
     writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -165,7 +170,7 @@ def start_travel_fact_stream(
     """
     sightings = read_stream(spark, sightings_path, max_files_per_trigger)
     facts = travel_facts_stream(sightings, cohort, travel_type, tz)
-    return start_append(facts, output, checkpoint, available_now=available_now)
+    return start_append(facts, output, checkpoint, available_now=available_now, partition_by=("month_id",))
 
 
 def visit_dedupe_stream_df(visits: DataFrame) -> DataFrame:
@@ -177,8 +182,8 @@ def _run_facts(spark: SparkSession, folder: str, source: str, travel_type: int,
     work = new_work_dir(spark, f"{source}-facts-stream")
     cohort = cohort_pairs(table(spark, folder, COHORT_LINES))
     facts = travel_facts_stream(table_stream(spark, folder, source), cohort, travel_type, tz)
-    start_append(facts, f"{work}/facts", f"{work}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{work}/facts")
+    start_append(facts, f"{work}/facts", f"{work}/checkpoint", partition_by=("month_id",)).awaitTermination()
+    return spark.read.parquet(f"{work}/facts").select(*travel.TRAVEL_FACT_COLUMNS)
 
 
 def airport_visits_stream(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
