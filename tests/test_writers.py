@@ -119,6 +119,14 @@ def test_command_line_runner(spark, data_root, scratch):
     text = os.path.join(scratch, "ties")
     assert cli.main(["tie_combinations", "--tables", folder, "--output", text, "--format", "text", "--sep", ";"]) == 0
     assert spark.read.text(text).count() == residency.tie_combinations(spark, folder).count()
+    april = os.path.join(scratch, "april")
+    assert cli.main(["monthly_cohort", "--tables", folder, "--output", april, "--month", "202404"]) == 0
+    assert normalise(spark.read.parquet(april).collect()) == normalise(visits.monthly_cohort(spark, folder, 202404).collect())
+    try:
+        cli.run(spark, "device_count", folder, os.path.join(scratch, "x"), month=202404)
+        raise AssertionError("a month was accepted by a job without one")
+    except ValueError:
+        pass
 
 
 def test_file_mode_reads_text_fact_files(spark, data_root, scratch):

@@ -12,6 +12,7 @@ command in :mod:`wayfarer.plans.loading`.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from wayfarer.plans import audience, hotels, loading, reports, residency, travel, visits
@@ -88,11 +89,30 @@ JOBS = {
 }
 
 
-def run(spark, job: str, tables: str, output: str, fmt: str = "parquet", sep: str = ",", null_value: str = ""):
-    """Run ``job`` over ``tables`` and replace ``output`` with its result; returns the result."""
+def run(
+    spark,
+    job: str,
+    tables: str,
+    output: str,
+    fmt: str = "parquet",
+    sep: str = ",",
+    null_value: str = "",
+    month: int | None = None,
+    tz: str | None = None,
+):
+    """Run ``job`` over ``tables`` and replace ``output`` with its result; returns the result.
+
+    ``month`` (``yyyyMM``) and ``tz`` are passed to jobs that take them and
+    rejected for jobs that do not.
+    """
     if job not in JOBS:
         raise ValueError(f"unknown job {job!r}; see --list")
-    result = JOBS[job](spark, tables)
+    accepted = inspect.signature(JOBS[job]).parameters
+    options = {name: value for name, value in (("month", month), ("tz", tz)) if value is not None}
+    for name in options:
+        if name not in accepted:
+            raise ValueError(f"job {job!r} takes no {name}")
+    result = JOBS[job](spark, tables, **options)
     if fmt == "parquet":
         replace_output(result, output)
     else:
@@ -109,13 +129,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "text"])
     parser.add_argument("--sep", default=",", help="field separator for text output")
     parser.add_argument("--null-value", default="", help="spelling of NULL in text output")
+    parser.add_argument("--month", type=int, help="yyyyMM, for the monthly jobs")
+    parser.add_argument("--tz", help="time zone of calendar days, for the jobs that derive days")
     args = parser.parse_args(argv)
     if args.list:
         print("\n".join(sorted(JOBS)))
         return 0
     if not (args.job and args.tables and args.output):
         parser.error("a job, --tables and --output are required")
-    run(build_session(), args.job, args.tables, args.output, args.format, args.sep, args.null_value)
+    run(build_session(), args.job, args.tables, args.output, args.format, args.sep, args.null_value, args.month, args.tz)
     return 0
 
 
