@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from tests.helpers import normalise
 from wayfarer.operators import travel
 from wayfarer.plans import audience, hotels, loading, residency, visits
@@ -122,11 +124,8 @@ def test_command_line_runner(spark, data_root, scratch):
     april = os.path.join(scratch, "april")
     assert cli.main(["monthly_cohort", "--tables", folder, "--output", april, "--month", "202404"]) == 0
     assert normalise(spark.read.parquet(april).collect()) == normalise(visits.monthly_cohort(spark, folder, 202404).collect())
-    try:
+    with pytest.raises(ValueError):
         cli.run(spark, "device_count", folder, os.path.join(scratch, "x"), month=202404)
-        raise AssertionError("a month was accepted by a job without one")
-    except ValueError:
-        pass
 
 
 def test_file_mode_reads_text_fact_files(spark, data_root, scratch):
