@@ -7,6 +7,7 @@ import os
 import pytest
 
 from tests.helpers import normalise
+from wayfarer import cli
 from wayfarer.operators import travel
 from wayfarer.plans import hotels, loading, reports, residency, visits
 from wayfarer.plans import travel as travel_jobs
@@ -110,25 +111,12 @@ def test_file_mode_appends_to_shared_fact_folder(spark, data_root, scratch):
 
 NO_PYTHON = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
-JOBS = [
-    travel_jobs.airport_visits,
-    travel_jobs.train_visits,
-    hotels.hotel_stays,
-    hotels.pick_hotel,
-    residency.tie_subset_support,
-    residency.tie_overlap_groups,
-    residency.top_city_distribution,
-    residency.approx_cities_by_times,
-    reports.scenery_travel_mode_mix,
-    reports.visitor_home_city,
-    loading.fact_line_rejects,
-    loading.cohort_quality_report,
-]
-
-
-@pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
-def test_plans_stay_in_the_jvm(spark, data_root, job):
-    plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
+BATCH_JOBS = sorted(name for name in cli.JOBS if not name.endswith("_stream"))
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_plans_stay_in_the_jvm(spark, data_root, name):
+    plan = _plan(cli.JOBS[name](spark, os.path.join(data_root, "sf0.001")))
     for bad in NO_PYTHON:
         assert bad not in plan
 
