@@ -9,7 +9,7 @@ import pytest
 from tests.helpers import normalise
 from wayfarer import cli
 from wayfarer.operators import travel
-from wayfarer.plans import hotels, loading, reports, residency, visits
+from wayfarer.plans import loading, visits
 from wayfarer.plans import travel as travel_jobs
 from wayfarer.sources import files, reports as report_sources, writers
 from wayfarer.sources.cohort import read_cohort
