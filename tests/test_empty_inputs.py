@@ -7,6 +7,7 @@ import os
 import pytest
 
 from wayfarer import cli
+from wayfarer.plans import loading
 from wayfarer.schemas import TABLE_SCHEMAS
 
 #: Jobs whose result is a single summary row even over empty input.
@@ -28,3 +29,7 @@ def test_job_on_empty_tables(spark, empty_folder, name):
         assert len(rows) == 1 and all(v in (0, None) for v in rows[0])
     else:
         assert rows == []
+
+
+def test_command_entry_point_on_empty_tables(spark, empty_folder):
+    assert loading.travel_task(spark, empty_folder).collect() == []

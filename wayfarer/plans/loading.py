@@ -29,6 +29,7 @@ from wayfarer.plans.tables import (
     table,
 )
 from wayfarer.plans.travel import AIRPORT_VISITS_SQL, TRAIN_VISITS_SQL
+from wayfarer.schemas import TRAVEL_FACT_SCHEMA
 from wayfarer.session import new_work_dir
 from wayfarer.sources.cohort import cohort_quality_report as quality_report
 from wayfarer.sources.cohort import parse_cohort
@@ -200,7 +201,7 @@ class FactSink:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The Parquet fact folder's rows, in fact-column order."""
-        return spark.read.parquet(self.path).select(*FACT_COLUMN_NAMES)
+        return spark.read.schema(TRAVEL_FACT_SCHEMA).parquet(self.path).select(*FACT_COLUMN_NAMES)
 
 
 @dataclass

@@ -56,3 +56,21 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "report_lines": _struct(("line", _S)),
     "load_lines": _struct(("line", _S)),
 }
+
+#: The travel fact table, in file order.
+TRAVEL_FACT_SCHEMA = _struct(
+    ("tdid", _S),
+    ("scenery_id", _I),
+    ("travel_type", _I),
+    ("month_id", _I),
+    ("id", _I),
+    ("poiid", _S),
+    ("name", _S),
+    ("address", _S),
+    ("lat", _D),
+    ("lng", _D),
+    ("province", _S),
+    ("city", _S),
+    ("district", _S),
+    ("date_id", T.DateType()),
+)

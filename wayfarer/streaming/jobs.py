@@ -183,7 +183,7 @@ def _run_facts(spark: SparkSession, folder: str, source: str, travel_type: int,
     cohort = cohort_pairs(table(spark, folder, COHORT_LINES))
     facts = travel_facts_stream(table_stream(spark, folder, source), cohort, travel_type, tz)
     start_append(facts, f"{work}/facts", f"{work}/checkpoint", partition_by=("month_id",)).awaitTermination()
-    return spark.read.parquet(f"{work}/facts").select(*travel.TRAVEL_FACT_COLUMNS)
+    return spark.read.schema(facts.schema).parquet(f"{work}/facts").select(*travel.TRAVEL_FACT_COLUMNS)
 
 
 def airport_visits_stream(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
