@@ -163,3 +163,16 @@ def test_residency_text_in_both_orders(spark, scratch):
         fh.write("t1,Alpha,07\n")
     got = report_sources.read_residency_text(spark, path, report_sources.DEVICE_CITY_TIMES).collect()
     assert [tuple(r) for r in got] == [("t1", 7, "Alpha")]
+
+
+def test_monthly_reads_of_the_fact_folder_prune_partitions(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    folder = os.path.join(data_root, "sf0.01")
+    sink = loading.FactSink(path=os.path.join(scratch, "travel_fact"))
+    sink.append(loading.monthly_airport_load(spark, folder))
+    march = sink.read(spark).where(F.col("month_id") == 202403)
+    plan = _plan(march)
+    assert "PartitionFilters: [isnotnull(month_id" in plan and "(month_id" in plan and "= 202403)" in plan
+    expected = loading.monthly_airport_load(spark, folder).where(F.col("month_id") == 202403)
+    assert normalise(march.collect()) == normalise(expected.collect())
