@@ -73,24 +73,29 @@ def _sightings(spark: SparkSession, folder: str, columns=("tdid", "poiid")) -> D
 
 
 def scenery_poi_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Per attraction, cohort devices also sighted at a POI paired with that attraction."""
     cohort = cohort_pairs(table(spark, folder, COHORT_LINES))
     return ops.scenery_poi_matches(_sightings(spark, folder), cohort, table(spark, folder, POI_TARGETS))
 
 
 def poi_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct devices sighted at each audited POI, in the cohort or not."""
     return ops.poi_devices(_sightings(spark, folder), table(spark, folder, POI_TARGETS))
 
 
 def poi_reach_by_month(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Distinct devices per audited POI and month of sighting."""
     sightings = _sightings(spark, folder, ("tdid", "poiid", "sentTime"))
     return ops.poi_reach_by_month(sightings, table(spark, folder, POI_TARGETS), tz)
 
 
 def fence_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Sizes and overlap of the map and drawn geofence device lists of each month."""
     return ops.monthly_fence_overlap(table(spark, folder, FENCE_LINES))
 
 
 def fence_overlap_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Sizes and overlap for every pair of geofence device lists."""
     return ops.fence_overlap_matrix(table(spark, folder, FENCE_LINES))
 
 

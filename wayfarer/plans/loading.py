@@ -172,10 +172,12 @@ def monthly_travel_load(visits_table: DataFrame, sightings: DataFrame, month: in
 
 
 def monthly_airport_load(spark: SparkSession, folder: str, month: int = DEFAULT_MONTH) -> DataFrame:
+    """The airport facts a monthly load appends for the ``yyyyMM`` month's cohort."""
     return monthly_travel_load(table(spark, folder, SCENIC_VISITS), table(spark, folder, AIRPORT_SIGHTINGS), month, travel.AIRPORT)
 
 
 def monthly_train_load(spark: SparkSession, folder: str, month: int = DEFAULT_MONTH) -> DataFrame:
+    """The railway facts a monthly load appends for the ``yyyyMM`` month's cohort."""
     return monthly_travel_load(table(spark, folder, SCENIC_VISITS), table(spark, folder, STATION_SIGHTINGS), month, travel.RAILWAY)
 
 

@@ -91,10 +91,12 @@ GROUP BY 1, 2
 
 
 def hub_daily_devices(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Distinct devices per transport hub and day, airports and stations together."""
     return activity.hub_daily_devices(table(spark, folder, AIRPORT_SIGHTINGS), table(spark, folder, STATION_SIGHTINGS), tz)
 
 
 def sighting_month_profile(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Devices and device-days per sighting source and month, exposing late data."""
     sources = {
         "airport": table(spark, folder, AIRPORT_SIGHTINGS),
         "station": table(spark, folder, STATION_SIGHTINGS),
@@ -108,31 +110,38 @@ def _month_cohort(spark: SparkSession, folder: str, month: int) -> DataFrame:
 
 
 def scenery_travel_mode_mix(spark: SparkSession, folder: str, month: int = DEFAULT_MONTH) -> DataFrame:
+    """Per attraction, how many of the month's visitors flew, took the train or both that month."""
     return ops.scenery_travel_mode_mix(
         _month_cohort(spark, folder, month), table(spark, folder, AIRPORT_SIGHTINGS), table(spark, folder, STATION_SIGHTINGS), month
     )
 
 
 def scenery_top_hubs(spark: SparkSession, folder: str, month: int = DEFAULT_MONTH) -> DataFrame:
+    """Per attraction, the five airports most used by the month's visitors."""
     return ops.scenery_top_hubs(_month_cohort(spark, folder, month), table(spark, folder, AIRPORT_SIGHTINGS))
 
 
 def visitor_home_city(spark: SparkSession, folder: str, month: int = DEFAULT_MONTH) -> DataFrame:
+    """Per attraction, the month's visitors by their top residency city."""
     tops = residency.top_cities(table(spark, folder, RESIDENCY))
     return ops.visitor_home_city(_month_cohort(spark, folder, month), tops)
 
 
 def scenery_airport_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Attraction visitors per airport and month, from the airport facts."""
     return ops.scenery_airport_monthly(travel.airport_visits(spark, folder))
 
 
 def hotel_brand_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Attraction visitors' hotel stays per canonical brand and tier."""
     return ops.hotel_brand_share(hotels.hotel_stays(spark, folder))
 
 
 def scenery_stay_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Per attraction, the cities where its visitors stayed in hotels."""
     return ops.scenery_stay_cities(hotels.hotel_stays(spark, folder))
 
 
 def stay_length_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Per attraction, visitors by number of distinct days with a hotel stay."""
     return ops.stay_length_distribution(hotels.hotel_stays(spark, folder))

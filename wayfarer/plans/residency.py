@@ -90,82 +90,102 @@ def _residency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def device_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact number of distinct devices in the residency table."""
     return ops.device_count(_residency(spark, folder))
 
 
 def approx_device_count(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated number of distinct devices (HLL sketch at ``rsd``), for billions of devices."""
     return ops.device_count(_residency(spark, folder), rsd)
 
 
 def city_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices by how many distinct cities they were resident in."""
     return ops.city_count_histogram(_residency(spark, folder))
 
 
 def city_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct resident devices per city."""
     return ops.city_devices(_residency(spark, folder))
 
 
 def approx_city_devices(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct resident devices per city (HLL sketch at ``rsd``)."""
     return ops.city_devices(_residency(spark, folder), rsd)
 
 
 def city_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities ranked by distinct resident devices, largest first."""
     return ops.city_ranking(_residency(spark, folder))
 
 
 def times_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct devices per residency frequency value, largest count first."""
     return ops.times_histogram(_residency(spark, folder))
 
 
 def tied_device_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of devices with two or more distinct cities at one frequency value."""
     return ops.tied_device_count(_residency(spark, folder))
 
 
 def tie_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices per exact tied city list and frequency value."""
     return combinations.tie_combinations(_residency(spark, folder))
 
 
 def tie_subset_support(spark: SparkSession, folder: str) -> DataFrame:
+    """Support of every sub-list of tied cities per frequency value."""
     return combinations.tie_subset_support(_residency(spark, folder))
 
 
 def tie_overlap_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of tie groups sharing a city at one frequency value: cores and larger members."""
     return overlap.tie_overlap_groups(_residency(spark, folder))
 
 
 def top_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's cities at its highest frequency value, ties kept."""
     return ops.top_cities(_residency(spark, folder))
 
 
 def top_city_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices per combination of top cities and top frequency value."""
     return ops.top_city_distribution(_residency(spark, folder))
 
 
 def shared_city_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices whose top city is shared with at least one other top row."""
     return ops.shared_city_devices(_residency(spark, folder))
 
 
 def city_times_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices per top city and frequency value, where more than one."""
     return ops.city_times_devices(_residency(spark, folder))
 
 
 def exact_combination_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact devices per set of top cities and top frequency value, single cities included."""
     return ops.exact_combination_devices(_residency(spark, folder))
 
 
 def approx_combination_devices(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated devices per set of top cities and top frequency value (HLL sketch at ``rsd``)."""
     return ops.approx_combination_devices(_residency(spark, folder), rsd)
 
 
 def approx_cities_by_times(spark: SparkSession, folder: str, rsd: float = 0.03, cap: int = 1000) -> DataFrame:
+    """Per top frequency value: its first ``cap`` cities and an estimated device count."""
     return ops.approx_cities_by_times(_residency(spark, folder), rsd, cap)
 
 
 def top_city_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities ranked by the devices that have them among their top cities."""
     return ops.top_city_ranking(_residency(spark, folder))
 
 
 def concat_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's residency cities, repeats kept, sorted and joined into one text value."""
     return ops.concat_by_key(_residency(spark, folder))
 
 

@@ -48,18 +48,22 @@ def _visits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_cohort(spark: SparkSession, folder: str, month: int = DEFAULT_MONTH) -> DataFrame:
+    """Distinct (device, attraction) pairs that visited during the ``yyyyMM`` month."""
     return ops.monthly_cohort(_visits(spark, folder), month)
 
 
 def visit_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse visits without repeated rows."""
     return ops.dedupe_visits(_visits(spark, folder))
 
 
 def daily_scenery_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct visiting devices per attraction and day."""
     return ops.daily_visitors(_visits(spark, folder))
 
 
 def approx_daily_scenery_visitors(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
+    """Estimated distinct visiting devices per attraction and day (HLL sketch at ``rsd``)."""
     return ops.daily_visitors(_visits(spark, folder), rsd)
 
 
@@ -76,10 +80,12 @@ def run_daily_visitor_sketches(spark: SparkSession, visits: DataFrame, output: s
 
 
 def scenery_monthly_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct devices and device-days per attraction and month."""
     return ops.scenery_monthly_visitors(_visits(spark, folder))
 
 
 def repeat_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per attraction, all visiting devices and those that came on two or more days."""
     return ops.repeat_visitors(_visits(spark, folder))
 
 
