@@ -8,10 +8,11 @@ The package is organised by concern:
 - ``operators``: table-level DataFrame -> DataFrame operators.
 - ``plans``: end-to-end jobs that read a folder of tables and return or write results.
 - ``streaming``: Structured Streaming versions of the travel-fact and visit jobs.
+- ``cli``: run any job over a folder of tables and write its result.
 
 Every operator is a pure function of DataFrames built from Spark's own
 expressions, so Catalyst can push filters into scans, prune columns and plan
-partial aggregation; no operator uses a row-at-a-time Python UDF.
+partial aggregation; no operator runs Python on the executors.
 """
 
 __all__ = ["__version__"]
