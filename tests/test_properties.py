@@ -39,3 +39,43 @@ def test_strip_control_matches_python(spark, texts):
     got = [r[0] for r in df.select(strip_control(F.col("t"))).collect()]
     control = "".join(chr(c) for c in range(0x21))
     assert got == [t.strip(control) for t in texts]
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=4_102_444_800_000), min_size=1, max_size=20))
+def test_instant_day_matches_python(spark, instants):
+    import datetime as dt
+    from zoneinfo import ZoneInfo
+
+    from wayfarer.functions.calendar import instant_day
+
+    df = spark.createDataFrame([(ms,) for ms in instants], "ms long")
+    got = df.select(instant_day("ms"), instant_day("ms", "Asia/Shanghai")).collect()
+    for ms, row in zip(instants, got):
+        moment = dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc)
+        assert row[0] == moment.date()
+        assert row[1] == moment.astimezone(ZoneInfo("Asia/Shanghai")).date()
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.text(alphabet=st.sampled_from(["a", "b", "0", " ", "\t"]), max_size=5),
+            st.integers(min_value=-99999, max_value=99999),
+            st.sampled_from(["", " ", "\t"]),
+            st.sampled_from(["", "|202403", "|x|y"]),
+        ),
+        min_size=1,
+        max_size=10,
+    )
+)
+def test_cohort_parsing_matches_python(spark, parts):
+    from wayfarer.sources.cohort import parse_cohort
+
+    # Made-up export lines: device text, attraction id, padding and optional extra fields.
+    lines = [f"{dev}|{pad}{sid}{pad}{extra}" for dev, sid, pad, extra in parts]
+    control = "".join(chr(c) for c in range(0x21))
+    expected = [(line.split("|")[0].strip(control), int(line.split("|")[1].strip(control))) for line in lines if line]
+    got = [tuple(r) for r in parse_cohort(spark.createDataFrame([(x,) for x in lines], "line string")).collect()]
+    assert sorted(got) == sorted(expected)
