@@ -79,3 +79,62 @@ def test_cohort_parsing_matches_python(spark, parts):
     expected = [(line.split("|")[0].strip(control), int(line.split("|")[1].strip(control))) for line in lines if line]
     got = [tuple(r) for r in parse_cohort(spark.createDataFrame([(x,) for x in lines], "line string")).collect()]
     assert sorted(got) == sorted(expected)
+
+
+def _python_fact_check(line: str):
+    """The fact-file rules restated in plain Python: None when the line loads, else the failed field."""
+    import datetime as dt
+    import re
+
+    names = ["tdid", "scenery_id", "travel_type", "month_id", "id", "poiid", "name", "address", "lat", "lng",
+             "province", "city", "district", "date_id"]
+    kinds = ["s", "i", "i", "i", "i", "s", "s", "s", "d", "d", "s", "s", "s", "date"]
+    fields = line.split(",")
+    if len(fields) != 14:
+        return "count"
+    for name, kind, value in zip(names, kinds, fields):
+        if value == "":
+            continue
+        if kind == "i" and not (re.fullmatch(r"[+-]?[0-9]+", value) and -(2**31) <= int(value) < 2**31):
+            return name
+        if kind == "d" and not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", value):
+            return name
+        if kind == "date":
+            if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value):
+                return name
+            try:
+                dt.date.fromisoformat(value)
+            except ValueError:
+                return name
+        if kind == "s" and len(value) > 256:
+            return name
+    return None
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(
+        st.lists(
+            st.sampled_from(["", "7", "-3", "2147483648", "x1", "1.5", ".5", "1e3", "null", "2024-02-29", "2023-02-29", "a" * 257, "中"]),
+            min_size=12,
+            max_size=16,
+        ),
+        min_size=1,
+        max_size=12,
+    )
+)
+def test_fact_line_rules_match_python(spark, rows):
+    from wayfarer.sources.fact_lines import parse_fact_lines
+
+    # Made-up fact lines built from valid and invalid field values.
+    lines = [",".join(fields) for fields in rows]
+    parsed = parse_fact_lines(spark.createDataFrame([(x,) for x in lines], "line string")).select("line", "reason").collect()
+    assert len(parsed) == len([x for x in lines if x])
+    for row in parsed:
+        failed = _python_fact_check(row.line)
+        if failed is None:
+            assert row.reason is None, (row.line, row.reason)
+        elif failed == "count":
+            assert row.reason.startswith("expected 14 fields")
+        else:
+            assert row.reason.startswith(failed + " "), (row.line, row.reason, failed)
