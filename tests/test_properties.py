@@ -138,3 +138,34 @@ def test_fact_line_rules_match_python(spark, rows):
             assert row.reason.startswith("expected 14 fields")
         else:
             assert row.reason.startswith(failed + " "), (row.line, row.reason, failed)
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.one_of(st.none(), st.lists(st.sampled_from(["Sun", "Inn", "Moon", " ", "-"]), max_size=4)),
+            st.one_of(st.none(), st.sampled_from(["x;MID", "x;BUDGET", "x;LUX", "MIDBUDGET", ""])),
+        ),
+        min_size=1,
+        max_size=12,
+    )
+)
+def test_brand_rule_matches_python(spark, rows):
+    from wayfarer.functions.brands import BrandDictionary, with_normalized_brand
+
+    entries = [(1, "Sun Inn", "MID"), (2, "", "MID"), (3, "Sun", "BUDGET"), (4, "Moon", "MID")]
+    dictionary = BrandDictionary.from_rows(entries)
+    brands = [(b if b is None else "".join(b), t) for b, t in rows]
+
+    def rule(brand, type_small):
+        if type_small is None or not any(tier in type_small for tier in ("MID", "BUDGET")):
+            return brand, type_small
+        for _, name, tier in entries:
+            if name and brand is not None and name in brand:
+                return name, tier
+        return "", type_small
+
+    df = spark.createDataFrame(brands, "brand string, type_small string")
+    got = [tuple(r) for r in with_normalized_brand(df, dictionary).select("brand", "type_small", "norm_brand", "norm_type").collect()]
+    assert sorted(got, key=repr) == sorted(((b, t, *rule(b, t)) for b, t in brands), key=repr)
