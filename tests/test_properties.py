@@ -169,3 +169,45 @@ def test_brand_rule_matches_python(spark, rows):
     df = spark.createDataFrame(brands, "brand string, type_small string")
     got = [tuple(r) for r in with_normalized_brand(df, dictionary).select("brand", "type_small", "norm_brand", "norm_type").collect()]
     assert sorted(got, key=repr) == sorted(((b, t, *rule(b, t)) for b, t in brands), key=repr)
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["t1", "t2", "t3", "t4"]),
+            st.sampled_from(["A", "B", "C", None]),
+            st.sampled_from(["1", "01", "2", "10", None]),
+        ),
+        min_size=1,
+        max_size=25,
+    )
+)
+def test_residency_statistics_match_python(spark, rows):
+    from collections import Counter, defaultdict
+
+    from wayfarer.operators import combinations, residency
+
+    df = spark.createDataFrame(rows, "tdid string, city string, times string")
+    usable = [(d, c, int(t)) for d, c, t in rows if c is not None and t is not None]
+
+    best = {}
+    for d, c, t in usable:
+        best[d] = max(best.get(d, t), t)
+    tops = sorted({(d, t, c) for d, c, t in usable if t == best[d]})
+    assert sorted(tuple(r) for r in residency.top_cities(df).collect()) == tops
+
+    groups = defaultdict(list)
+    for d, c, t in usable:
+        groups[(d, t)].append(c)
+    ties = Counter((",".join(sorted(cs)), t) for (d, t), cs in groups.items() if len(cs) >= 2)
+    assert sorted(tuple(r) for r in combinations.tie_combinations(df).collect()) == sorted((c, t, n) for (c, t), n in ties.items())
+
+    tied = {d for (d, t), cs in groups.items() if len(set(cs)) >= 2}
+    assert residency.tied_device_count(df).first().cnt == len(tied)
+
+    cities = defaultdict(set)
+    for d, c, _ in rows:
+        cities[d].update({c} - {None})
+    histogram = Counter(len(cs) for cs in cities.values())
+    assert sorted(tuple(r) for r in residency.city_count_histogram(df).collect()) == sorted(histogram.items())
