@@ -211,3 +211,48 @@ def test_residency_statistics_match_python(spark, rows):
         cities[d].update({c} - {None})
     histogram = Counter(len(cs) for cs in cities.values())
     assert sorted(tuple(r) for r in residency.city_count_histogram(df).collect()) == sorted(histogram.items())
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["d1", "d2", "d3"]),
+            st.one_of(st.none(), st.lists(st.one_of(st.none(), st.integers(min_value=0, max_value=5 * 86_400_000)), max_size=4)),
+            st.sampled_from([1, 2]),
+            st.sampled_from(["", None, "P1"]),
+        ),
+        min_size=1,
+        max_size=15,
+    ),
+    st.lists(st.tuples(st.sampled_from(["d1", "d2", "d4"]), st.sampled_from([7, 8])), max_size=6),
+)
+def test_travel_facts_match_python(spark, sightings, cohort):
+    import datetime as dt
+
+    from wayfarer.operators import travel
+
+    schema = (
+        "tdid string, sentTime array<bigint>, id int, poiid string, name string, address string, "
+        "lng double, lat double, province string, city string, district string"
+    )
+    rows = [(d, ts, h, p, "Hub", None, 1.0, 2.0, "P", "C", None) for d, ts, h, p in sightings]
+    sdf = spark.createDataFrame(rows, schema)
+    cdf = spark.createDataFrame(cohort, "tdid string, scenery_id int")
+
+    def expected(require_poi, travel_type):
+        out = set()
+        for d, ts, h, p, *_ in rows:
+            if require_poi and not p:
+                continue
+            days = {dt.date(1970, 1, 1) + dt.timedelta(days=t // 86_400_000) for t in (ts or []) if t is not None}
+            for day in days:
+                for cd, sid in cohort:
+                    if cd == d:
+                        out.add((d, sid, travel_type, day.year * 100 + day.month, h, p, "Hub", None, 2.0, 1.0, "P", "C", None, day))
+        return sorted(out, key=repr)
+
+    got_air = sorted((tuple(r) for r in travel.airport_visits(sdf, cdf).collect()), key=repr)
+    got_rail = sorted((tuple(r) for r in travel.train_visits(sdf, cdf).collect()), key=repr)
+    assert got_air == expected(False, 0)
+    assert got_rail == expected(True, 1)
