@@ -256,3 +256,40 @@ def test_travel_facts_match_python(spark, sightings, cohort):
     got_rail = sorted((tuple(r) for r in travel.train_visits(sdf, cdf).collect()), key=repr)
     assert got_air == expected(False, 0)
     assert got_rail == expected(True, 1)
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["g1", "g2", "g3"]),
+            st.integers(min_value=0, max_value=3),
+            st.sampled_from(["p1", "p2", None]),
+            st.sampled_from(["五星级宾馆A", "四星级宾馆", "三星级宾馆B", "Plain", None]),
+        ),
+        min_size=1,
+        max_size=15,
+        unique=True,
+    )
+)
+def test_star_class_choice_matches_python(spark, rows):
+    from wayfarer.operators.hotels import pick_by_star_class
+
+    def stars(brand):
+        if brand is None:
+            return 0
+        return next((n for label, n in (("五星级宾馆", 5), ("四星级宾馆", 4), ("三星级宾馆", 3)) if label in brand), 0)
+
+    def order(row):
+        # Ascending with NULLs first: a NULL sorts before any value.
+        return tuple((value is not None, value) for value in row[1:])
+
+    expected = {}
+    for group in {r[0] for r in rows}:
+        cands = sorted((r for r in rows if r[0] == group), key=order)
+        top = max(stars(r[3]) for r in cands)
+        chosen = [r for r in cands if stars(r[3]) == top][-1] if top > 0 else cands[0]
+        expected[group] = chosen
+    df = spark.createDataFrame(rows, "grp string, pos int, poiid string, brand string")
+    got = {r.grp: (r.grp, r.pos, r.poiid, r.brand) for r in pick_by_star_class(df, ["grp"], ["pos", "poiid", "brand"]).collect()}
+    assert got == expected
