@@ -293,3 +293,31 @@ def test_star_class_choice_matches_python(spark, rows):
     df = spark.createDataFrame(rows, "grp string, pos int, poiid string, brand string")
     got = {r.grp: (r.grp, r.pos, r.poiid, r.brand) for r in pick_by_star_class(df, ["grp"], ["pos", "poiid", "brand"]).collect()}
     assert got == expected
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["map-1", "drawn-1", "map-2", "zone"]), st.sampled_from(["d1", "d2", "d2 ", "", "D1"])),
+        min_size=1,
+        max_size=20,
+    )
+)
+def test_fence_matrix_matches_python(spark, rows):
+    from wayfarer.operators.audience import fence_overlap_matrix, monthly_fence_overlap
+
+    lines = {}
+    for fence, line in rows:
+        lines.setdefault(fence, set())
+        if line:
+            lines[fence].add(line)
+    names = sorted(lines)
+    expected = sorted(
+        (a, b, len(lines[a]), len(lines[b]), len(lines[a] & lines[b])) for i, a in enumerate(names) for b in names[i + 1:]
+    )
+    df = spark.createDataFrame(rows, "fence string, line string")
+    assert sorted(tuple(r) for r in fence_overlap_matrix(df).collect()) == expected
+
+    months = sorted(m for m in {n[4:] for n in names if n.startswith("map-")} if f"drawn-{m}" in lines)
+    monthly = [(m, len(lines[f"map-{m}"]), len(lines[f"drawn-{m}"]), len(lines[f"map-{m}"] & lines[f"drawn-{m}"])) for m in months]
+    assert sorted(tuple(r) for r in monthly_fence_overlap(df).collect()) == monthly
