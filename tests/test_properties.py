@@ -321,3 +321,36 @@ def test_fence_matrix_matches_python(spark, rows):
     months = sorted(m for m in {n[4:] for n in names if n.startswith("map-")} if f"drawn-{m}" in lines)
     monthly = [(m, len(lines[f"map-{m}"]), len(lines[f"drawn-{m}"]), len(lines[f"map-{m}"] & lines[f"drawn-{m}"])) for m in months]
     assert sorted(tuple(r) for r in monthly_fence_overlap(df).collect()) == monthly
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["t1", "t2", "t3"]), st.sampled_from(["A", "B", "C", None]), st.sampled_from(["1", "2", None])),
+        min_size=1,
+        max_size=18,
+    )
+)
+def test_subset_support_and_concat_match_python(spark, rows):
+    from collections import Counter, defaultdict
+
+    from wayfarer.operators import combinations, residency
+
+    df = spark.createDataFrame(rows, "tdid string, city string, times string")
+    groups = defaultdict(list)
+    for d, c, t in rows:
+        if c is not None and t is not None:
+            groups[(d, int(t))].append(c)
+    support = Counter()
+    for (d, t), cities in groups.items():
+        if len(cities) >= 2:
+            for sub in _position_subsets(sorted(cities)):
+                support[(",".join(sub), t)] += 1
+    got = sorted(tuple(r) for r in combinations.tie_subset_support(df).collect())
+    assert got == sorted((c, t, n) for (c, t), n in support.items())
+
+    per_device = defaultdict(list)
+    for d, c, _ in rows:
+        per_device[d].extend([c] if c is not None else [])
+    expected = sorted((d, ",".join(sorted(cs))) for d, cs in per_device.items())
+    assert sorted(tuple(r) for r in residency.concat_by_key(df).collect()) == expected
