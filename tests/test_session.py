@@ -6,7 +6,8 @@ from wayfarer.session import RECOMMENDED_CONF, checkpoint_root, new_work_dir
 
 
 def test_checkpoint_root_reads_the_session(spark):
-    assert checkpoint_root(spark) == spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    assert checkpoint_root(spark) == (configured or spark.sparkContext.getCheckpointDir())
 
 
 def test_work_dirs_are_fresh_and_inside_the_root(spark):
