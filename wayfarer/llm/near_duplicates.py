@@ -40,6 +40,7 @@ _SHAPE = (
     StructType()
     .add("n_shingles", LongType())
     .add("same", StringType())
+    .add("node", LongType())
     .add("typical", IntegerType())
     .add("first", ArrayType(LongType()))
     .add("others", ArrayType(ArrayType(IntegerType())))
@@ -77,7 +78,7 @@ def prefixes(own: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
 
 
 def _shape(counts: Broadcast):
-    """What is known of a text's set of shingles: its size, a digest, how frequent its shingles are on average,
+    """What is known of a text's set of shingles: its size, a long and a short digest, how frequent its shingles are on average,
     and its prefixes, of which the further ones are cut to 32 bits."""
 
     @F.arrow_udf(_SHAPE)
@@ -89,13 +90,15 @@ def _shape(counts: Broadcast):
                 first, *others = prefixes(own, counts.value)
                 others = [(o & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32) for o in others]
                 typical = int(counts.value[_slots(own)].mean())
-                rows.append((len(own), xxh3_128_hexdigest(own.tobytes()), min(typical, 2**31 - 1), first.view(np.int64), others))
+                same = xxh3_128_hexdigest(own.tobytes())
+                rows.append((len(own), same, int(same[:15], 16), min(typical, 2**31 - 1), first.view(np.int64), others))
             else:
-                rows.append((0, None, 0, [], []))
-        sizes, same, typical, first, others = zip(*rows) if rows else ((), (), (), (), ())
+                rows.append((0, None, None, 0, [], []))
+        sizes, same, node, typical, first, others = zip(*rows) if rows else ((), (), (), (), (), ())
         columns = [
             pa.array(sizes, pa.int64()),
             pa.array(same, pa.string()),
+            pa.array(node, pa.int64()),
             pa.array(typical, pa.int32()),
             pa.array(first, pa.list_(pa.int64())),
             pa.array(others, pa.list_(pa.list_(pa.int32()))),
@@ -123,19 +126,18 @@ def _may_link(size_a: Column, place_a: Column, size_b: Column, place_b: Column)
     return 100 * most >= PERCENT * (size_a + size_b - most)
 
 
-def _alike(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _alike(pairs: DataFrame, shaped: DataFrame) -> DataFrame:
     """Pairs (``a``, ``b``) that also share a prefix shingle under every further order."""
-    prefix = lambda name: nodes.select(F.col("node").alias(name), F.col("others").alias(f"{name}_others"))
-    shared = [F.arrays_overlap(F.col("a_others")[k], F.col("b_others")[k]) for k in range(len(ORDERS))]
+    prefix = lambda name: shaped.select(F.col("key").alias(name), F.col("others").alias(f"{name}_others"))
     found = pairs.join(prefix("a"), "a").join(prefix("b"), "b")
-    for one in shared:
-        found = found.where(one)
-    return found.select("a", "b")
+    for k in range(len(ORDERS)):
+        found = found.where(F.arrays_overlap(F.col("a_others")[k], F.col("b_others")[k]))
+    return found.select("a", "b").distinct()
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs whose texts link."""
-    text = lambda name: texts.select(F.col("node").alias(name), F.col("text").cast("binary").alias(f"{name}_text"))
+    text = lambda name: texts.select(F.col("key").alias(name), F.col("text").cast("binary").alias(f"{name}_text"))
     return pairs.join(text("b"), "b").join(text("a"), "a").where(_linked("a_text", "b_text")).select("a", "b")
 
 
@@ -146,52 +148,62 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     linked with nothing. Rows that repeat a key are versions of one document, which has the links of all of them.
     A row without key is in no group: its ``component_id`` is null.
     """
-    spark = docs.sparkSession
-    counts = spark.sparkContext.broadcast(slot_counts(F.col("text"), docs))  # SLOTS numbers
-    shaped = stored(docs.select(F.col(key).alias("key"), _shape(counts)(F.col("text").cast("binary")).alias("shape")).select("key", "shape.*"), "shingles")
+    counts = docs.sparkSession.sparkContext.broadcast(slot_counts(F.col("text"), docs))  # SLOTS numbers
+    shape = _shape(counts)(F.col("text").cast("binary"))
+    shaped = stored(docs.select(F.col(key).alias("key"), shape.alias("shape")).select("key", "shape.*"), "shingles")
+    texts = docs.select(F.col(key).alias("key"), "text")
 
+    # Documents with equal shingles are one node, for which the smallest key stands.
     keyed = shaped.where("key IS NOT NULL AND same IS NOT NULL")
-    firsts = keyed.groupBy("same").agg(F.min("key").alias("node"))
-    copies = keyed.join(firsts, "same").select(F.col("key").alias("a"), F.col("node").alias("b"))
-    nodes = keyed.join(firsts, (keyed["key"] == firsts["node"]) & (keyed["same"] == firsts["same"]), "left_semi")
-    nodes = nodes.withColumnRenamed("key", "node")
-    texts = docs.select(F.col(key).alias("node"), "text")
+    firsts = keyed.groupBy("same", "node").agg(F.min("key").alias("key"))
+    copies = keyed.join(firsts.select("same", F.col("key").alias("b")), "same").select(F.col("key").alias("a"), "b")
+    first = lambda node, name: firsts.select(F.col("node").alias(node), F.col("key").alias(name))
 
     # Every shingle's documents are compared with the most typical of them.
-    entries = nodes.select("node", "n_shingles", "typical", F.posexplode("first").alias("place", "shingle")).repartition("shingle")
-    leader = F.max(F.struct("typical", "node", "n_shingles", "place")).alias("leader")
-    leaders = entries.groupBy("shingle").agg(leader, F.count("*").alias("n")).where("n > 1")
-    pairs = (
-        entries.join(leaders, "shingle")
-        .where(F.col("node") != F.col("leader.node"))
+    entries = keyed.select("node", "n_shingles", "typical", F.posexplode("first").alias("place", "shingle")).repartition("shingle")
+    leaders = (
+        entries.groupBy("shingle")
+        .agg(F.max(F.struct("typical", "node", "n_shingles", "place")).alias("leader"), F.min("node").alias("low"), F.max("node").alias("high"))
+        .where("low < high")
+        .select("shingle", "leader")
+    )
+    shared = stored(entries.drop("typical").join(leaders, "shingle").distinct(), "entries")
+    near_leader = (
+        shared.where(F.col("node") != F.col("leader.node"))
         .where(_may_link(*map(F.col, ("n_shingles", "place", "leader.n_shingles", "leader.place"))))
-        .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
+        .select("node", F.col("leader.node").alias("other_node"))
         .distinct()
     )
-    compared = stored(_alike(pairs, nodes), "pairs")
+    compared = stored(_alike(_keys(near_leader, first), shaped), "pairs")
     links = stored(_links(compared, texts), "links")
-    groups = components(links)
 
     # What is still apart is compared pair by pair.
-    grouped = entries.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = grouped.join(mixed, "shingle", "left_semi").select("shingle", "node", "n_shingles", "place", "component")
+    grouped = firsts.join(components(links), firsts["key"] == F.col("member"), "left")
+    grouped = grouped.select("node", F.coalesce("component", "key").alias("component"))
+    apart = shared.drop("leader").join(grouped, "node")
+    mixed = apart.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = apart.join(mixed, "shingle", "left_semi").select("shingle", "node", "n_shingles", "place", "component")
     other = apart.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "n_shingles", "place", "component")])
     rest = (
         apart.join(other, "shingle")
         .where((F.col("node") < F.col("other_node")) & (F.col("component") != F.col("other_component")))
         .where(_may_link(*map(F.col, ("n_shingles", "place", "other_n_shingles", "other_place"))))
-        .select(F.col("node").alias("a"), F.col("other_node").alias("b"))
+        .select("node", "other_node")
         .distinct()
-        .join(compared, ["a", "b"], "left_anti")
     )
-    more = _links(stored(_alike(rest, nodes), "pairs"), texts)
-    final = components(links.union(more).union(copies))
-    return shaped.join(final, shaped["key"] == final["node"], "left").select(
+    more = stored(_alike(_keys(rest, first).join(compared, ["a", "b"], "left_anti"), shaped), "pairs")
+    final = components(links.union(_links(more, texts)).union(copies))
+    return shaped.join(final, shaped["key"] == final["member"], "left").select(
         F.col("key").alias(key), "n_shingles", F.coalesce("component", "key").alias("component_id")
     )
 
 
+def _keys(pairs: DataFrame, first) -> DataFrame:
+    """The keys ``a`` < ``b`` that stand for pairs of nodes."""
+    found = pairs.join(first("node", "x"), "node").join(first("other_node", "y"), "other_node")
+    return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its number of shingles and the smallest id in its group of near duplicates."""
     return near_duplicates(read_corpus_table(spark, folder, "documents").select("doc_id", "text"))

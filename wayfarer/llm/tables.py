@@ -29,7 +29,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Connected components of ``links`` (``a``, ``b``): each node and the smallest node it is connected with.
+    """Connected components of ``links`` (``a``, ``b``): each ``member`` and the smallest node it is connected with, its ``component``.
 
     In each round every node passes the smallest node it knows to its larger neighbours, then keeps
     only its link to the smallest one, so that chains shorten by half and more. Links with null are left out.
@@ -45,7 +45,6 @@ def components(links: DataFrame) -> DataFrame:
         edges = stored(inward.union(down).where("a <> b").distinct(), "links")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == known:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select("b", "b").distinct()
-            )
+            ends = edges.select("b", "b").distinct()
+            return edges.select(F.col("a").alias("member"), F.col("b").alias("component")).union(ends)
         known = state
