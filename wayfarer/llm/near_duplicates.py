@@ -41,7 +41,6 @@ _SHAPE = (
     .add("n_shingles", LongType())
     .add("same", StringType())
     .add("node", LongType())
-    .add("typical", IntegerType())
     .add("first", ArrayType(LongType()))
     .add("others", ArrayType(ArrayType(IntegerType())))
 )
@@ -78,8 +77,8 @@ def prefixes(own: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
 
 
 def _shape(counts: Broadcast):
-    """What is known of a text's set of shingles: its size, a long and a short digest, how frequent its shingles are on average,
-    and its prefixes, of which the further ones are cut to 32 bits."""
+    """What is known of a text's set of shingles: its size, a long and a short digest, and its prefixes,
+    of which the further ones are cut to 32 bits."""
 
     @F.arrow_udf(_SHAPE)
     def shape(texts: pa.Array) -> pa.Array:
@@ -89,17 +88,15 @@ def _shape(counts: Broadcast):
             if len(own):
                 first, *others = prefixes(own, counts.value)
                 others = [(o & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32) for o in others]
-                typical = int(counts.value[_slots(own)].mean())
                 same = xxh3_128_hexdigest(own.tobytes())
-                rows.append((len(own), same, int(same[:15], 16), min(typical, 2**31 - 1), first.view(np.int64), others))
+                rows.append((len(own), same, int(same[:15], 16), first.view(np.int64), others))
             else:
-                rows.append((0, None, None, 0, [], []))
-        sizes, same, node, typical, first, others = zip(*rows) if rows else ((), (), (), (), (), ())
+                rows.append((0, None, None, [], []))
+        sizes, same, node, first, others = zip(*rows) if rows else ((), (), (), (), ())
         columns = [
             pa.array(sizes, pa.int64()),
             pa.array(same, pa.string()),
             pa.array(node, pa.int64()),
-            pa.array(typical, pa.int32()),
             pa.array(first, pa.list_(pa.int64())),
             pa.array(others, pa.list_(pa.list_(pa.int32()))),
         ]
@@ -120,10 +117,14 @@ def _linked(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array([linked(a.as_py(), b.as_py()) for a, b in zip(left, right)], pa.bool_())
 
 
+def _enough(shared: Column, size_a: Column, size_b: Column) -> Column:
+    """Whether sets of these sizes link if they share so many shingles."""
+    return 100 * shared >= PERCENT * (size_a + size_b - shared)
+
+
 def _may_link(size_a: Column, place_a: Column, size_b: Column, place_b: Column) -> Column:
     """Whether two sets may link if their first shared shingle has these places in them."""
-    most = F.least(size_a - place_a, size_b - place_b)
-    return 100 * most >= PERCENT * (size_a + size_b - most)
+    return _enough(F.least(size_a - place_a, size_b - place_b), size_a, size_b)
 
 
 def _alike(pairs: DataFrame, shaped: DataFrame) -> DataFrame:
@@ -159,17 +160,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     copies = keyed.join(firsts.select("same", F.col("key").alias("b")), "same").select(F.col("key").alias("a"), "b")
     first = lambda node, name: firsts.select(F.col("node").alias(node), F.col("key").alias(name))
 
-    # Every shingle's documents are compared with the most typical of them.
-    entries = keyed.select("node", "n_shingles", "typical", F.posexplode("first").alias("place", "shingle")).repartition("shingle")
-    leaders = (
-        entries.groupBy("shingle")
-        .agg(F.max(F.struct("typical", "node", "n_shingles", "place")).alias("leader"), F.min("node").alias("low"), F.max("node").alias("high"))
-        .where("low < high")
-        .select("shingle", "leader")
-    )
-    shared = stored(entries.drop("typical").join(leaders, "shingle").distinct(), "entries")
+    # Every shingle's documents are compared with the one of them that has most in common with others.
+    entries = keyed.select("node", "n_shingles", F.posexplode("first").alias("place", "shingle")).repartition("shingle")
+    common = entries.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).where("low < high")
+    shared = stored(entries.join(common.select("shingle", "n"), "shingle").distinct(), "entries")
+    typical = shared.groupBy("node", "n_shingles").agg((F.sum("n") / F.col("n_shingles")).alias("typical")).drop("n_shingles")
+    leader = F.max(F.struct("typical", "node", "n_shingles", "place")).alias("leader")
     near_leader = (
-        shared.where(F.col("node") != F.col("leader.node"))
+        shared.join(shared.join(typical, "node").groupBy("shingle").agg(leader), "shingle")
+        .where(F.col("node") != F.col("leader.node"))
         .where(_may_link(*map(F.col, ("n_shingles", "place", "leader.n_shingles", "leader.place"))))
         .select("node", F.col("leader.node").alias("other_node"))
         .distinct()
@@ -180,16 +179,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     # What is still apart is compared pair by pair.
     grouped = firsts.join(components(links), firsts["key"] == F.col("member"), "left")
     grouped = grouped.select("node", F.coalesce("component", "key").alias("component"))
-    apart = shared.drop("leader").join(grouped, "node")
+    apart = shared.drop("n").join(grouped, "node")
     mixed = apart.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     apart = apart.join(mixed, "shingle", "left_semi").select("shingle", "node", "n_shingles", "place", "component")
     other = apart.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "n_shingles", "place", "component")])
+    both = apart.join(other, "shingle").where((F.col("node") < F.col("other_node")) & (F.col("component") != F.col("other_component")))
+    sizes = [F.col("n_shingles"), F.col("other_n_shingles")]
     rest = (
-        apart.join(other, "shingle")
-        .where((F.col("node") < F.col("other_node")) & (F.col("component") != F.col("other_component")))
-        .where(_may_link(*map(F.col, ("n_shingles", "place", "other_n_shingles", "other_place"))))
+        both.groupBy("node", "other_node", *sizes)
+        .agg(F.max(_may_link(sizes[0], F.col("place"), sizes[1], F.col("other_place"))).alias("may_link"), F.count("*").alias("n"))
+        # Beyond the prefixes, in which they share n, two sets share no more than what is left of the larger one.
+        .where(F.col("may_link") & _enough(F.col("n") + F.floor(F.greatest(*sizes) * PERCENT / 100), *sizes))
         .select("node", "other_node")
-        .distinct()
     )
     more = stored(_alike(_keys(rest, first).join(compared, ["a", "b"], "left_anti"), shaped), "pairs")
     final = components(links.union(_links(more, texts)).union(copies))
