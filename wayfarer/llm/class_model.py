@@ -27,7 +27,7 @@ from wayfarer.llm.words import read_corpus_table
 #: Words whose classes are exchanged.
 CORE_WORDS = 1024
 #: Words, core words included, that have a learned class and are known in all tasks, at most.
-FREQUENT_WORDS = 1 << 18
+FREQUENT_WORDS = 1 << 17
 #: Words seen less often are rare in any case, so that rare classes tell what to expect of unknown words.
 FREQUENT_FROM = 5
 #: Learned classes.
@@ -137,7 +137,9 @@ def _by_company(n_words: int, core: np.ndarray, between: np.ndarray, keys: np.nd
     likely = np.log(between.sum(axis=1) + 1)[None, :].repeat(n_words, axis=0)
     for side, table in enumerate((before, after)):
         own = (keys // CLASSES) % 2 == side
-        np.add.at(likely, keys[own] // (2 * CLASSES), counts[own, None] * table[:, keys[own] % CLASSES].T)
+        cells = keys[own] // (2 * CLASSES) * CLASSES + keys[own] % CLASSES
+        beside = np.bincount(cells, weights=counts[own], minlength=n_words * CLASSES).reshape(n_words, CLASSES)
+        likely += beside @ table.T
     found = likely.argmax(axis=1)
     found[: len(core)] = core
     return found
