@@ -128,7 +128,7 @@ def severity_grades(documents: list[np.ndarray], toxic: np.ndarray) -> np.ndarra
 def fit_ordinal(documents: list[np.ndarray], grades: np.ndarray, penalty: float = PENALTY) -> OrdinalModel:
     """The most likely weights and thresholds for graded documents, with a squared penalty on the weights.
 
-    Without documents of two grades at least there is nothing to tell apart, and every expected grade is 0.
+    Without documents of two grades at least there is nothing to tell apart, and every expected grade is next to 0.
     """
     top = int(grades.max(initial=0))
     if top == 0 or grades.min() == top:
