@@ -18,11 +18,16 @@ MIN_LG_K, MAX_LG_K = 4, 21
 
 
 def lg_k_for(rsd: float) -> int:
-    """Smallest sketch size (log2 of buckets) whose standard error is at most ``rsd``."""
+    """Smallest sketch size (log2 of buckets) whose standard error is at most ``rsd``.
+
+    An error smaller than the largest sketch can keep is refused.
+    """
     if rsd <= 0:
         raise ValueError("rsd must be positive")
     lg_k = math.ceil(math.log2((1.04 / rsd) ** 2))
-    return min(max(lg_k, MIN_LG_K), MAX_LG_K)
+    if lg_k > MAX_LG_K:
+        raise ValueError(f"no sketch keeps a standard error of {rsd}; the least is {1.04 / 2 ** (MAX_LG_K / 2):.5f}")
+    return max(lg_k, MIN_LG_K)
 
 
 def approx_distinct(col: str | Column, rsd: float) -> Column:

@@ -37,12 +37,12 @@ def strict_int(c: str | Column, what: str) -> Column:
     """Parse a decimal integer, failing the job on anything else; NULL stays NULL.
 
     A value that is not an optional sign followed by digits raises an error
-    naming ``what``. Out-of-range values fail in the cast itself.
+    naming ``what``, and so does one outside the range of an integer, whether or not ANSI mode is on.
     """
     col = _col(c)
     return (
         F.when(col.isNull(), F.lit(None).cast("int"))
-        .when(col.rlike(INTEGER_TEXT), col.cast("int"))
+        .when(col.rlike(INTEGER_TEXT) & col.try_cast("int").isNotNull(), col.try_cast("int"))
         .otherwise(F.raise_error(F.concat(F.lit(f"{what} is not an integer: '"), col, F.lit("'"))).cast("int"))
     )
 

@@ -79,8 +79,8 @@ def monthly_fence_overlap(fences: DataFrame, a_prefix: str = "map-", b_prefix: s
     reduced per (month, line), then counted per month.
     """
     kind = F.when(F.col("fence").startswith(a_prefix), "a").when(F.col("fence").startswith(b_prefix), "b")
-    month = F.when(kind == "a", F.substring("fence", len(a_prefix) + 1, 1 << 20)).when(
-        kind == "b", F.substring("fence", len(b_prefix) + 1, 1 << 20)
+    month = F.when(kind == "a", F.substr("fence", F.lit(len(a_prefix) + 1))).when(
+        kind == "b", F.substr("fence", F.lit(len(b_prefix) + 1))
     )
     rows = fences.select(month.alias("month"), kind.alias("kind"), "line").where(F.col("kind").isNotNull())
     present = rows.groupBy("month").agg(

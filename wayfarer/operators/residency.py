@@ -97,10 +97,8 @@ def sets_of_tops(tops: DataFrame) -> DataFrame:
 
 def top_city_distribution(residency: DataFrame, city_col: str = "city", times_col: str = "times") -> DataFrame:
     """Devices per (sorted, comma-joined top city set, top times)."""
-    sets = top_sets(residency)
-    return sets.groupBy(F.array_join("cities", ",").alias(city_col), F.col("times").alias(times_col)).agg(
-        F.count(F.lit(1)).cast("bigint").alias("tdid_cnt")
-    )
+    counts = top_sets(residency).groupBy("cities", "times").agg(F.count(F.lit(1)).cast("bigint").alias("tdid_cnt"))
+    return _joined_text(counts, city_col, times_col)
 
 
 def exact_combination_devices(residency: DataFrame) -> DataFrame:
@@ -120,9 +118,12 @@ def approx_combination_devices_of_tops(tops: DataFrame, rsd: float | None = 0.01
 
 
 def _combination_counts(sets: DataFrame, rsd: float | None) -> DataFrame:
-    return sets.groupBy(F.array_join("cities", ",").alias("cities"), F.col("times").alias("time")).agg(
-        _device_count(rsd).cast("bigint").alias("tdid_cnt")
-    )
+    return _joined_text(sets.groupBy("cities", "times").agg(_device_count(rsd).cast("bigint").alias("tdid_cnt")), "cities", "time")
+
+
+def _joined_text(counts: DataFrame, city_col: str, times_col: str) -> DataFrame:
+    """City sets as text. Only the result is joined, as a city's name may have a comma itself."""
+    return counts.select(F.array_join("cities", ",").alias(city_col), F.col("times").alias(times_col), "tdid_cnt")
 
 
 def shared_city_devices(residency: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ AIRPORT_VISITS_SQL = _facts_sql(AIRPORT_SIGHTINGS, 0)
 #: Railway facts of cohort devices; sightings without a POI id are dropped.
 TRAIN_VISITS_SQL = _facts_sql(STATION_SIGHTINGS, 1, "WHERE length(poiid) > 0")
 
-#: Distinct days (Asia/Shanghai, UTC+8) each device was seen at each airport.
+#: Distinct days (UTC+8, without daylight saving) each device was seen at each airport.
 SIGHTING_DAYS_SQL = f"""
 SELECT DISTINCT tdid, id, CAST(epoch_ms(t + 28800000) AS DATE) AS date_id,
        CAST(year(CAST(epoch_ms(t + 28800000) AS DATE)) * 100 + month(CAST(epoch_ms(t + 28800000) AS DATE)) AS INTEGER) AS month_id
@@ -72,8 +72,8 @@ def train_visits(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame
     return ops.train_visits(table(spark, folder, STATION_SIGHTINGS), cohort, tz)
 
 
-def sighting_days(spark: SparkSession, folder: str, tz: str = "Asia/Shanghai") -> DataFrame:
-    """Local days (default Asia/Shanghai) on which each device was seen at each airport."""
+def sighting_days(spark: SparkSession, folder: str, tz: str = "+08:00") -> DataFrame:
+    """Local days (default UTC+8, without daylight saving) on which each device was seen at each airport."""
     return ops.device_days(table(spark, folder, AIRPORT_SIGHTINGS), tz)
 
 

@@ -22,7 +22,7 @@ def _fields(line_col: str):
 def _scenery_id(line_col: str):
     sid = strip_control(F.get(_fields(line_col), 1))
     return (
-        F.when(sid.rlike(INTEGER_TEXT), sid.cast("int"))
+        F.when(sid.rlike(INTEGER_TEXT) & sid.try_cast("int").isNotNull(), sid.try_cast("int"))
         .otherwise(
             F.raise_error(F.concat(F.lit("cohort line has no integer attraction id: '"), F.col(line_col), F.lit("'")))
         )
