@@ -8,15 +8,17 @@ these are compared in full.
 
 The orders put frequent shingles last, as told by counts in a table of fixed size, so passages that many
 documents share hardly ever make candidates. Places in the first order also bound what two documents share: no
-more than what follows their first shared shingle. Groups of thousands of copies do not make all their pairs
+more than what follows their first shared shingle. So do bitmaps of a fixed size, in which each shingle flips one
+bit: two sets differ in no fewer shingles than their bitmaps in bits. Groups of thousands of copies do not make all their pairs
 either: documents with equal shingles are one node, and each shingle's documents are first compared with the
 most typical of them. Only pairs that are still in different groups after that are compared one by one.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, reduce
 from math import ceil
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +37,15 @@ PERCENT = 80
 SLOTS = 1 << 16
 #: Odd factors that give each further order its own hash of a shingle.
 ORDERS = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
+#: Numbers of 64 bits in a set's bitmap.
+BITMAP = 16
 
 _SHAPE = (
     StructType()
     .add("n_shingles", LongType())
     .add("same", StringType())
     .add("node", LongType())
+    .add("bitmap", ArrayType(LongType()))
     .add("first", ArrayType(LongType()))
     .add("others", ArrayType(ArrayType(IntegerType())))
 )
@@ -76,9 +81,15 @@ def prefixes(own: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     return [np.sort(np.partition(r, length - 1)[:length] if length < len(r) else r) for r in ranks]
 
 
+def bitmap(own: np.ndarray) -> np.ndarray:
+    """``BITMAP`` numbers whose bits tell for which remainders a set has an odd number of shingles."""
+    odd = np.bincount((own % np.uint64(64 * BITMAP)).astype(np.int64), minlength=64 * BITMAP) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _shape(counts: Broadcast):
-    """What is known of a text's set of shingles: its size, a long and a short digest, and its prefixes,
-    of which the further ones are cut to 32 bits."""
+    """What is known of a text's set of shingles: its size, a long and a short digest, its bitmap, and its
+    prefixes, of which the further ones are cut to 32 bits."""
 
     @F.arrow_udf(_SHAPE)
     def shape(texts: pa.Array) -> pa.Array:
@@ -89,14 +100,15 @@ def _shape(counts: Broadcast):
                 first, *others = prefixes(own, counts.value)
                 others = [(o & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32) for o in others]
                 same = xxh3_128_hexdigest(own.tobytes())
-                rows.append((len(own), same, int(same[:15], 16), first.view(np.int64), others))
+                rows.append((len(own), same, int(same[:15], 16), bitmap(own), first.view(np.int64), others))
             else:
-                rows.append((0, None, None, [], []))
-        sizes, same, node, first, others = zip(*rows) if rows else ((), (), (), (), ())
+                rows.append((0, None, None, None, [], []))
+        sizes, same, node, bitmaps, first, others = zip(*rows) if rows else ((),) * 6
         columns = [
             pa.array(sizes, pa.int64()),
             pa.array(same, pa.string()),
             pa.array(node, pa.int64()),
+            pa.array(bitmaps, pa.list_(pa.int64())),
             pa.array(first, pa.list_(pa.int64())),
             pa.array(others, pa.list_(pa.list_(pa.int32()))),
         ]
@@ -127,10 +139,19 @@ def _may_link(size_a: Column, place_a: Column, size_b: Column, place_b: Column)
     return _enough(F.least(size_a - place_a, size_b - place_b), size_a, size_b)
 
 
+def _near(size_a: Column, bitmap_a: Column, size_b: Column, bitmap_b: Column) -> Column:
+    """Whether two sets may link as far as their bitmaps tell."""
+    differ = sum((F.bit_count(bitmap_a[i].bitwiseXOR(bitmap_b[i])) for i in range(BITMAP)), F.lit(0))
+    return _enough((size_a + size_b - differ) / 2, size_a, size_b)
+
+
 def _alike(pairs: DataFrame, shaped: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) that also share a prefix shingle under every further order."""
-    prefix = lambda name: shaped.select(F.col("key").alias(name), F.col("others").alias(f"{name}_others"))
-    found = pairs.join(prefix("a"), "a").join(prefix("b"), "b")
+    """Pairs (``a``, ``b``) that also have near bitmaps and share a prefix shingle under every further order."""
+    shape = lambda name, *columns: shaped.select(F.col("key").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
+    known = ("n_shingles", "bitmap")
+    found = pairs.join(shape("a", *known), "a").join(shape("b", *known), "b")
+    found = found.where(_near(*[F.col(f"{name}_{c}") for name in "ab" for c in known])).select("a", "b").distinct()
+    found = found.join(shape("a", "others"), "a").join(shape("b", "others"), "b")
     for k in range(len(ORDERS)):
         found = found.where(F.arrays_overlap(F.col("a_others")[k], F.col("b_others")[k]))
     return found.select("a", "b").distinct()
@@ -142,6 +163,25 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(text("b"), "b").join(text("a"), "a").where(_linked("a_text", "b_text")).select("a", "b")
 
 
+def _apart(entries: DataFrame) -> DataFrame:
+    """Pairs of nodes in different groups that share a prefix shingle and may link by its places.
+
+    A pair is not made for a shingle if the two also share one of the two before it, which makes the pair already.
+    """
+    mixed = entries.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    own = entries.join(mixed, "shingle", "left_semi")
+    other = own.select("shingle", *[F.col(c).alias(f"other_{c}") for c in own.columns if c != "shingle"])
+    pair = lambda *names: [F.col(side + name) for side in ("", "other_") for name in names]
+    repeated = reduce(or_, [F.col(f"before_{i}") == F.col(f"other_before_{j}") for i in (1, 2) for j in (1, 2)])
+    may_link = (
+        (F.col("node") < F.col("other_node"))
+        & (F.col("component") != F.col("other_component"))
+        & _may_link(*pair("n_shingles", "place"))
+        & ~F.coalesce(repeated, F.lit(False))
+    )
+    return own.join(other, "shingle").where(may_link).select("node", "other_node").distinct()
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """Per row of ``docs``: ``key``, ``n_shingles`` and ``component_id``, the smallest key it is linked with.
 
@@ -161,7 +201,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     first = lambda node, name: firsts.select(F.col("node").alias(node), F.col("key").alias(name))
 
     # Every shingle's documents are compared with the one of them that has most in common with others.
-    entries = keyed.select("node", "n_shingles", F.posexplode("first").alias("place", "shingle")).repartition("shingle")
+    placed = lambda shingle, place: F.struct(
+        place.alias("place"), shingle.alias("shingle"), *[F.get("first", place - k).alias(f"before_{k}") for k in (1, 2)]
+    )
+    entries = keyed.select("node", "n_shingles", F.inline(F.transform("first", placed))).repartition("shingle")
     common = entries.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).where("low < high")
     shared = stored(entries.join(common.select("shingle", "n"), "shingle").distinct(), "entries")
     typical = shared.groupBy("node", "n_shingles").agg((F.sum("n") / F.col("n_shingles")).alias("typical")).drop("n_shingles")
@@ -179,19 +222,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     # What is still apart is compared pair by pair.
     grouped = firsts.join(components(links), firsts["key"] == F.col("member"), "left")
     grouped = grouped.select("node", F.coalesce("component", "key").alias("component"))
-    apart = shared.drop("n").join(grouped, "node")
-    mixed = apart.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = apart.join(mixed, "shingle", "left_semi").select("shingle", "node", "n_shingles", "place", "component")
-    other = apart.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "n_shingles", "place", "component")])
-    both = apart.join(other, "shingle").where((F.col("node") < F.col("other_node")) & (F.col("component") != F.col("other_component")))
-    sizes = [F.col("n_shingles"), F.col("other_n_shingles")]
-    rest = (
-        both.groupBy("node", "other_node", *sizes)
-        .agg(F.max(_may_link(sizes[0], F.col("place"), sizes[1], F.col("other_place"))).alias("may_link"), F.count("*").alias("n"))
-        # Beyond the prefixes, in which they share n, two sets share no more than what is left of the larger one.
-        .where(F.col("may_link") & _enough(F.col("n") + F.floor(F.greatest(*sizes) * PERCENT / 100), *sizes))
-        .select("node", "other_node")
-    )
+    rest = _apart(shared.drop("n").join(grouped, "node"))
     more = stored(_alike(_keys(rest, first).join(compared, ["a", "b"], "left_anti"), shaped), "pairs")
     final = components(links.union(_links(more, texts)).union(copies))
     return shaped.join(final, shaped["key"] == final["member"], "left").select(
