@@ -23,7 +23,7 @@ from operator import or_
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructType
 from xxhash import xxh3_128_hexdigest
@@ -166,10 +166,13 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _apart(entries: DataFrame) -> DataFrame:
     """Pairs of nodes in different groups that share a prefix shingle and may link by its places.
 
-    A pair is not made for a shingle if the two also share one of the two before it, which makes the pair already.
+    A pair is not made for a shingle if the two also share one of the two such shingles before it, which makes the
+    pair already.
     """
     mixed = entries.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    own = entries.join(mixed, "shingle", "left_semi")
+    in_order = Window.partitionBy("node").orderBy("place")  # no more rows than a text has shingles
+    before = {f"before_{k}": F.lag("shingle", k).over(in_order) for k in (1, 2)}
+    own = entries.join(mixed, "shingle", "left_semi").withColumns(before)
     other = own.select("shingle", *[F.col(c).alias(f"other_{c}") for c in own.columns if c != "shingle"])
     pair = lambda *names: [F.col(side + name) for side in ("", "other_") for name in names]
     repeated = reduce(or_, [F.col(f"before_{i}") == F.col(f"other_before_{j}") for i in (1, 2) for j in (1, 2)])
@@ -201,11 +204,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     first = lambda node, name: firsts.select(F.col("node").alias(node), F.col("key").alias(name))
 
     # Every shingle's documents are compared with the one of them that has most in common with others.
-    placed = lambda shingle, place: F.struct(
-        place.alias("place"), shingle.alias("shingle"), *[F.get("first", place - k).alias(f"before_{k}") for k in (1, 2)]
-    )
-    entries = keyed.select("node", "n_shingles", F.inline(F.transform("first", placed))).repartition("shingle")
-    common = entries.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).where("low < high")
+    entries = keyed.select("node", "n_shingles", F.posexplode("first").alias("place", "shingle")).repartition("shingle")
+    whole_rows = F.expr("count(node, n_shingles, place)").alias("n")  # reads all columns, so one shuffle serves the join below twice
+    common = entries.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"), whole_rows).where("low < high")
     shared = stored(entries.join(common.select("shingle", "n"), "shingle").distinct(), "entries")
     typical = shared.groupBy("node", "n_shingles").agg((F.sum("n") / F.col("n_shingles")).alias("typical")).drop("n_shingles")
     leader = F.max(F.struct("typical", "node", "n_shingles", "place")).alias("leader")
@@ -222,7 +223,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     # What is still apart is compared pair by pair.
     grouped = firsts.join(components(links), firsts["key"] == F.col("member"), "left")
     grouped = grouped.select("node", F.coalesce("component", "key").alias("component"))
-    rest = _apart(shared.drop("n").join(grouped, "node"))
+    rest = stored(_apart(shared.drop("n").join(grouped, "node")), "apart")
     more = stored(_alike(_keys(rest, first).join(compared, ["a", "b"], "left_anti"), shaped), "pairs")
     final = components(links.union(_links(more, texts)).union(copies))
     return shaped.join(final, shaped["key"] == final["member"], "left").select(
