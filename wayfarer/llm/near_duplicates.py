@@ -34,7 +34,7 @@ from wayfarer.llm.words import read_corpus_table, shingles
 #: Linked documents have at least so many shared shingles in a hundred.
 PERCENT = 80
 #: Counters for the frequency of shingles.
-SLOTS = 1 << 16
+SLOTS = 1 << 18
 #: Odd factors that give each further order its own hash of a shingle.
 ORDERS = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 #: Numbers of 64 bits in a set's bitmap.
@@ -52,7 +52,7 @@ _SHAPE = (
 
 
 def _slots(sets: np.ndarray) -> np.ndarray:
-    return (sets >> np.uint64(48)).astype(np.int64)
+    return (sets % np.uint64(SLOTS)).astype(np.int64)
 
 
 def slot_counts(text: Column, docs: DataFrame) -> np.ndarray:
@@ -163,8 +163,8 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(text("b"), "b").join(text("a"), "a").where(_linked("a_text", "b_text")).select("a", "b")
 
 
-def _apart(entries: DataFrame) -> DataFrame:
-    """Pairs of nodes in different groups that share a prefix shingle and may link by its places.
+def _apart(entries: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Pairs of nodes in different groups that share a prefix shingle and may link by its places and their bitmaps.
 
     A pair is not made for a shingle if the two also share one of the two such shingles before it, which makes the
     pair already.
@@ -172,7 +172,7 @@ def _apart(entries: DataFrame) -> DataFrame:
     mixed = entries.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     in_order = Window.partitionBy("node").orderBy("place")  # no more rows than a text has shingles
     before = {f"before_{k}": F.lag("shingle", k).over(in_order) for k in (1, 2)}
-    own = entries.join(mixed, "shingle", "left_semi").withColumns(before)
+    own = entries.join(mixed, "shingle", "left_semi").withColumns(before).join(bitmaps, "node")
     other = own.select("shingle", *[F.col(c).alias(f"other_{c}") for c in own.columns if c != "shingle"])
     pair = lambda *names: [F.col(side + name) for side in ("", "other_") for name in names]
     repeated = reduce(or_, [F.col(f"before_{i}") == F.col(f"other_before_{j}") for i in (1, 2) for j in (1, 2)])
@@ -181,6 +181,7 @@ def _apart(entries: DataFrame) -> DataFrame:
         & (F.col("component") != F.col("other_component"))
         & _may_link(*pair("n_shingles", "place"))
         & ~F.coalesce(repeated, F.lit(False))
+        & _near(*pair("n_shingles", "bitmap"))
     )
     return own.join(other, "shingle").where(may_link).select("node", "other_node").distinct()
 
@@ -223,7 +224,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     # What is still apart is compared pair by pair.
     grouped = firsts.join(components(links), firsts["key"] == F.col("member"), "left")
     grouped = grouped.select("node", F.coalesce("component", "key").alias("component"))
-    rest = stored(_apart(shared.drop("n").join(grouped, "node")), "apart")
+    rest = stored(_apart(shared.drop("n").join(grouped, "node"), keyed.select("node", "bitmap").distinct()), "apart")
     more = stored(_alike(_keys(rest, first).join(compared, ["a", "b"], "left_anti"), shaped), "pairs")
     final = components(links.union(_links(more, texts)).union(copies))
     return shaped.join(final, shaped["key"] == final["member"], "left").select(
