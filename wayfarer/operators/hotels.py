@@ -1,6 +1,6 @@
 """Hotel stays: daily hotel facts with coordinates and canonical brands, and hotel choice.
 
-The brand rule depends only on a row's brand and category, so it runs once
+Sightings of devices outside the cohort are dropped first. The brand rule depends only on a row's brand and category, so it runs once
 per sighting row, before the row is expanded into days. Coordinates come from
 an inner join on ``poiid``: a hotel without a coordinates row drops out, and
 one with two rows yields both. Busy hotels make ``poiid`` skewed on the
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wayfarer.functions.brands import BrandDictionary, star_class, with_normalized_brand
 from wayfarer.functions.calendar import instant_day, visit_days
 from wayfarer.operators.joins import hot_keys, skew_join
+from wayfarer.operators.travel import of_cohort
 
 #: Output columns of the hotel fact table, in file order.
 HOTEL_FACT_COLUMNS = (
@@ -73,7 +74,8 @@ def hotel_stays(
     ``hot_fraction`` salts both joins for very busy hotels and very active devices.
     """
     rows = sightings.select("tdid", "poiid", "name", "brand", "price", "type_small", "province", "city", "district", "sentTime")
-    rows = with_normalized_brand(rows, dictionary, out_brand="brand", out_type="type_name")
+    pairs = cohort.select("tdid", "scenery_id").dropDuplicates()
+    rows = with_normalized_brand(of_cohort(rows, pairs), dictionary, out_brand="brand", out_type="type_name")
     days = rows.select(
         "tdid",
         "poiid",
@@ -86,8 +88,7 @@ def hotel_stays(
         "district",
         F.explode(visit_days("sentTime", tz)).alias("date_id"),
     )
-    days = blank_nulls(days).dropDuplicates()
-    pairs = cohort.select("tdid", "scenery_id").dropDuplicates()
+    days = blank_nulls(days).repartition("tdid", "poiid", "date_id").dropDuplicates()  # not by device alone, which may be hot
     if hot_fraction is None:
         joined = join_poi_coords(days, coords).join(pairs, "tdid", "inner")
     else:

@@ -7,10 +7,10 @@ attraction of the device.
 Plan shape, chosen for very large sighting tables:
 
 1. Days are deduplicated inside each row (``array_distinct`` before ``explode``).
-2. Sighting-days are deduplicated *before* the cohort join, hashed on the whole
-   row, so a device with a huge share of sightings still spreads over many
-   tasks, and map-side partial aggregation removes repeats before the shuffle.
-3. The join with the distinct cohort then yields distinct rows without a
+2. Sightings of devices outside the cohort are dropped before days are expanded.
+3. Sighting-days are deduplicated *before* the cohort join, spread by device, hub
+   and day, so a device with a huge share of sightings still takes many tasks.
+4. The join with the distinct cohort then yields distinct rows without a
    second deduplication of the (larger) joined output. A device that is hot on
    the sighting side is split by adaptive execution's skew-join handling; the
    cohort side is broadcast automatically only when its measured size allows.
@@ -67,6 +67,11 @@ def sighting_days(sightings: DataFrame, tz: str = "UTC") -> DataFrame:
     return explode_visit_days(sightings, ("tdid", *HUB_COLUMNS), tz).dropDuplicates()
 
 
+def of_cohort(df: DataFrame, cohort: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose device is in the cohort."""
+    return df.join(cohort.select("tdid"), "tdid", "left_semi")
+
+
 def join_cohort(df: DataFrame, cohort: DataFrame, hot_fraction: float | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Pair every row with every cohort attraction of its device (many-to-many, by exact tdid).
 
@@ -107,8 +112,10 @@ def travel_facts(
     ``hot_fraction`` salts the cohort join for very active devices.
     """
     rows = filter_has_poi(sightings) if require_poi else sightings
-    days = sighting_days(rows, tz)
     pairs = cohort.select("tdid", "scenery_id").dropDuplicates()
+    seen = of_cohort(rows.select("tdid", *HUB_COLUMNS, visit_days("sentTime", tz).alias("days")), pairs)
+    days = seen.select("tdid", *HUB_COLUMNS, F.explode("days").alias("date_id"))
+    days = days.repartition("tdid", "id", "date_id").dropDuplicates()  # not by device alone, which may be hot
     hot = None if hot_fraction is None else hot_keys(rows.select("tdid"), ["tdid"], hot_fraction)
     return project_travel_fact(join_cohort(days, pairs, hot_fraction, hot), travel_type)
 

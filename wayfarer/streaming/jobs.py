@@ -83,10 +83,10 @@ def table_stream(
 
 
 def travel_facts_stream(sightings: DataFrame, cohort: DataFrame, travel_type: int, tz: str = "UTC") -> DataFrame:
-    """Streaming travel facts: distinct sighting-days (stateful) joined to the static cohort."""
+    """Streaming travel facts: distinct sighting-days of cohort devices (stateful) joined to the static cohort."""
     rows = travel.filter_has_poi(sightings) if travel_type == travel.RAILWAY else sightings
-    days = travel.explode_visit_days(rows, ("tdid", *travel.HUB_COLUMNS), tz).dropDuplicates()
     pairs = cohort.select("tdid", "scenery_id").dropDuplicates()
+    days = travel.explode_visit_days(travel.of_cohort(rows, pairs), ("tdid", *travel.HUB_COLUMNS), tz).dropDuplicates()
     return travel.project_travel_fact(travel.join_cohort(days, pairs), travel_type)
 
 
