@@ -87,6 +87,20 @@ def test_load_command(spark, data_root, scratch):
     assert any(name.startswith("month_id=") for name in os.listdir(target))
 
 
+def test_load_command_uses_days_of_the_given_zone(spark, data_root, scratch):
+    folder, target = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "travel_fact")
+    assert loading.main(["--mode", "0", "--month", "202403", "--tables", folder, "--fact-path", target, "--tz", "+08:00"]) == 0
+    inputs = [spark.read.parquet(table_path(folder, name)) for name in ("scenic_visits", "airport_sightings")]
+    expected = loading.monthly_travel_load(*inputs, 202403, 0, "+08:00")
+    assert normalise(loading.FactSink(path=target).read(spark).collect()) == normalise(expected.collect())
+
+
+def test_connection_properties():
+    assert loading.jdbc_properties(["user=loader", "options=a=b"]) == {"user": "loader", "options": "a=b"}  # made up for the test
+    with pytest.raises(ValueError, match="driver"):
+        loading.jdbc_properties(["driver"])
+
+
 def test_statistics_from_stored_top_rows(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.01")
     table = spark.read.schema(TABLE_SCHEMAS["residency"]).parquet(table_path(folder, "residency"))

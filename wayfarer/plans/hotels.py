@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfarer.functions.brands import load_brand_dictionary
 from wayfarer.operators import activity
 from wayfarer.operators import hotels as ops
+from wayfarer.operators.travel import of_cohort
 from wayfarer.plans.tables import (
     BRAND_ENTRIES,
     COHORT_LINES,
@@ -136,7 +137,8 @@ def pick_hotel(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
 def hotel_choice_by_scenery(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     """The hotel chosen for each cohort visitor and day, once per attraction of the visitor."""
     cohort = cohort_pairs(table(spark, folder, COHORT_LINES))
-    picked = ops.pick_hotel(table(spark, folder, HOTEL_SIGHTINGS), _dictionary(spark, folder), tz)
+    guests = of_cohort(table(spark, folder, HOTEL_SIGHTINGS), cohort).repartition("tdid", "poiid")  # not by device alone, which may be hot
+    picked = ops.pick_hotel(guests, _dictionary(spark, folder), tz)
     return picked.join(cohort, "tdid").select("scenery_id", "tdid", "date_id", "poiid", "brand", "type_name")
 
 

@@ -260,6 +260,14 @@ def travel_task(spark: SparkSession, folder: str, month: int = DEFAULT_MONTH) ->
     return sink.read(spark)
 
 
+def jdbc_properties(settings: list[str]) -> dict[str, str]:
+    """``NAME=VALUE`` settings as a dictionary; a value may contain ``=`` itself."""
+    wrong = [s.partition("=")[0] for s in settings if "=" not in s]
+    if wrong:
+        raise ValueError(f"connection properties must have the form NAME=VALUE: {', '.join(wrong)}")
+    return dict(s.split("=", 1) for s in settings)
+
+
 def main(argv: list[str] | None = None) -> int:
     """``python -m wayfarer.plans.loading --mode 0 --month 202403 --tables DIR --fact-path OUT``."""
     parser = argparse.ArgumentParser(description="Monthly travel load or fact-file load.")
@@ -268,6 +276,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--tables", required=True, help="folder of Parquet tables (sightings, fact lines; visits unless --jdbc-url)")
     parser.add_argument("--fact-path", help="Parquet fact folder to append to")
     parser.add_argument("--jdbc-url", help="warehouse URL; visits are read and facts appended over JDBC")
+    parser.add_argument("--jdbc-property", action="append", default=[], metavar="NAME=VALUE", help="connection property such as user or driver; may be repeated")
+    parser.add_argument("--tz", default="UTC", help="time zone whose days the facts use")
     parser.add_argument("--visits-table", default=SCENIC_VISITS)
     parser.add_argument("--fact-table", default="travel_fact")
     parser.add_argument("--rejects-path")
@@ -278,8 +288,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session()
     if args.jdbc_url:
-        visits_df = scan_month_jdbc(spark, JdbcTarget(args.jdbc_url, args.visits_table), args.month)
-        sink = FactSink(jdbc=JdbcTarget(args.jdbc_url, args.fact_table))
+        properties = jdbc_properties(args.jdbc_property)
+        visits_df = scan_month_jdbc(spark, JdbcTarget(args.jdbc_url, args.visits_table, properties), args.month)
+        sink = FactSink(jdbc=JdbcTarget(args.jdbc_url, args.fact_table, properties))
     else:
         visits_df = table(spark, args.tables, SCENIC_VISITS)
         sink = FactSink(path=args.fact_path)
@@ -289,7 +300,7 @@ def main(argv: list[str] | None = None) -> int:
         stations=table(spark, args.tables, STATION_SIGHTINGS),
         fact_lines=scan_lines(spark, args.fact_files) if args.fact_files else table(spark, args.tables, LOAD_LINES),
     )
-    run_travel_task(inputs, args.mode, args.month, sink, args.rejects_path)
+    run_travel_task(inputs, args.mode, args.month, sink, args.rejects_path, args.tz)
     return 0
 
 

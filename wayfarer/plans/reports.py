@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfarer.operators import activity, cohort_reports as ops, residency, visits
+from wayfarer.operators.travel import of_cohort
 from wayfarer.plans import hotels, travel
 from wayfarer.plans.hotels import HOTEL_STAYS_SQL
 from wayfarer.plans.residency import TOP_ROWS_SQL
@@ -123,8 +124,9 @@ def scenery_top_hubs(spark: SparkSession, folder: str, month: int = DEFAULT_MONT
 
 def visitor_home_city(spark: SparkSession, folder: str, month: int = DEFAULT_MONTH) -> DataFrame:
     """Per attraction, the month's visitors by their top residency city."""
-    tops = residency.top_cities(table(spark, folder, RESIDENCY))
-    return ops.visitor_home_city(_month_cohort(spark, folder, month), tops)
+    cohort = _month_cohort(spark, folder, month)
+    tops = residency.top_cities(of_cohort(table(spark, folder, RESIDENCY), cohort))
+    return ops.visitor_home_city(cohort, tops)
 
 
 def scenery_airport_monthly(spark: SparkSession, folder: str) -> DataFrame:
