@@ -69,6 +69,13 @@ def test_fingerprints_follow_order_and_edits(spark):
     assert alike(prints[0], prints[1]) > 0.6 > 0.1 > alike(prints[0], prints[2])
 
 
+def test_fingerprints_of_texts_that_repeat_a_few_words(spark):
+    texts = [(f"a{i} b{i} c{i} d{i} " * 60, f"a{i} b{i} c{i} d{i} " * 40 + " ".join(f"new{i}-{n}" for n in range(80))) for i in range(20)]
+    both = spark.createDataFrame(texts, "text string, edited string").select(*(fingerprints.fingerprint(F.col(c)).alias(c) for c in ("text", "edited")))
+    alike = [r[0] for r in both.select(fingerprints.likeness(F.col("text"), F.col("edited"))).collect()]
+    assert sum(alike) / len(alike) > 0.2
+
+
 def test_benchmark_items_in_long_texts(spark):
     random = np.random.default_rng(2)
     word = lambda: "".join(random.choice(list("abcdefgh"), 5))

@@ -4,8 +4,9 @@ MinHash compares texts as sets, so a text whose parts are moved about stays the
 numbers the occurrences of each k-mer, here a run of ``KMER_WORDS`` words, so that repeats count; selects
 k-mers by smallest hash; and hashes them in tuples in which they keep the order they have in the text.
 
-All k-mers of a text are hashed and sorted once. The top bits of their hashes deal them out to cells, and the
-smallest occurrence in each cell is selected. A cell without k-mers takes over what was selected for the one before.
+All k-mers of a text are hashed and sorted, which numbers their occurrences. Each occurrence is then hashed with its
+number. The top bits of that hash deal the occurrences out to cells, so that those of one k-mer spread over all cells,
+and the smallest in each cell is selected. An empty cell takes over what was selected for the one before.
 """
 
 from __future__ import annotations
@@ -38,45 +39,48 @@ def _kmers(words: Column) -> Column:
     return F.sort_array(F.transform(words, packed))
 
 
-def _select(kmers: Column) -> Column:
-    """The selected occurrence of each cell as (rank, place); null before the first k-mer."""
-    nothing = F.lit(None).cast("struct<rank:bigint,place:bigint>")
-    start = F.struct(
-        F.lit(None).cast("long").alias("hash"), F.lit(0).alias("number"), F.lit(0).cast("long").alias("cell"),
-        nothing.alias("least"), F.array().cast("array<struct<rank:bigint,place:bigint>>").alias("selected"),
-    )
+def _occurrences(kmers: Column) -> Column:
+    """The k-mers, packed and sorted as before, with hashes that differ between occurrences of the same one."""
+    hashed = lambda kmer: F.shiftright(kmer, PLACE_BITS)
+    is_first = lambda i: ~hashed(F.get(kmers, i)).eqNullSafe(hashed(F.get(kmers, i - 1)))
+    firsts = F.filter(F.sequence(F.lit(0), F.size(kmers) - 1), is_first)
+    numbers = lambda f: F.flatten(F.transform(f, lambda i, n: F.sequence(F.lit(0), F.coalesce(F.get(f, n + 1), F.size(kmers)) - i - 1)))
+    packed = lambda kmer, number: F.shiftleft(F.shiftright(F.xxhash64(hashed(kmer), number), PLACE_BITS), PLACE_BITS) + _place(kmer)
+    return F.sort_array(F.zip_with(kmers, _let(firsts, numbers), packed))
 
-    def step(done: Column, kmer: Column) -> Column:
-        hashed = F.shiftright(kmer, PLACE_BITS)
-        number = F.when(hashed == done["hash"], done["number"] + 1).otherwise(0)
-        cell = F.shiftright(kmer, 64 - _CELL_BITS) + F.lit(VALUES).cast("long")  # grows with the hash
-        occurrence = F.struct(F.xxhash64(hashed, number).alias("rank"), kmer.bitwiseAND((1 << PLACE_BITS) - 1).alias("place"))
-        same = cell == done["cell"]
-        passed = F.array_repeat(done["least"], (cell - done["cell"]).cast("int"))
-        return F.struct(
-            hashed.alias("hash"), number.alias("number"), cell.alias("cell"),
-            F.when(same, F.least(done["least"], occurrence)).otherwise(occurrence).alias("least"),
-            F.when(same, done["selected"]).otherwise(F.concat(done["selected"], passed)).alias("selected"),
-        )
 
-    finish = lambda done: F.concat(done["selected"], F.array_repeat(done["least"], (F.lit(_CELLS) - done["cell"]).cast("int")))
-    return F.aggregate(kmers, start, step, finish)
+def _place(packed: Column) -> Column:
+    return packed.bitwiseAND((1 << PLACE_BITS) - 1)
+
+
+def _cell(packed: Column) -> Column:
+    """The cell of an occurrence, which grows with its hash."""
+    return (F.shiftright(packed, 64 - _CELL_BITS) + VALUES).cast("int")
+
+
+def _select(occurrences: Column) -> Column:
+    """The selected occurrence of each cell, of sorted ones."""
+    least = F.filter(occurrences, lambda o, i: ~_cell(o).eqNullSafe(_cell(F.get(occurrences, i - 1))))
+
+    def filled(least: Column) -> Column:
+        own = F.transform(least, lambda o, i: F.array_repeat(o, F.coalesce(_cell(F.get(least, i + 1)), F.lit(_CELLS)) - _cell(o)))
+        return F.concat(F.array_repeat(F.element_at(least, -1), _cell(least[0])), F.flatten(own))
+
+    return _let(least, filled)
 
 
 def _pair(first: Column, second: Column) -> Column:
-    in_order = first["place"] <= second["place"]
-    return F.when(in_order, F.hash(first["rank"], second["rank"])).otherwise(F.hash(second["rank"], first["rank"]))
+    ranks = [F.shiftright(o, PLACE_BITS) for o in (first, second)]
+    return F.when(_place(first) <= _place(second), F.hash(*ranks)).otherwise(F.hash(*ranks[::-1]))
 
 
 def fingerprint(text: Column) -> Column:
     """``VALUES`` numbers that stand for a text; equal texts have equal ones. Empty for a text without words or a null."""
     words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
-    def pairs(selected: Column) -> Column:
-        filled = F.transform(selected, lambda s: F.coalesce(s, selected[_CELLS - 1]))
-        return _let(filled, lambda f: F.zip_with(F.slice(f, 1, VALUES), F.slice(f, VALUES + 1, VALUES), _pair))
-
-    made = lambda kmers: F.when(F.size(kmers) > 0, _let(_select(kmers), pairs)).otherwise(F.array().cast("array<int>"))
+    pairs = lambda selected: F.zip_with(F.slice(selected, 1, VALUES), F.slice(selected, VALUES + 1, VALUES), _pair)
+    select = lambda kmers: _let(_let(_occurrences(kmers), _select), pairs)
+    made = lambda kmers: F.when(F.size(kmers) > 0, select(kmers)).otherwise(F.array().cast("array<int>"))
     return _let(words, lambda w: _let(_kmers(w), made))
 
 
