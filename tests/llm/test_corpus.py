@@ -74,6 +74,17 @@ def test_likelihoods(spark):
         assert row.score < 0
 
 
+def test_likelihoods_do_not_depend_on_what_tasks_know(spark, monkeypatch):
+    random = np.random.default_rng(7)
+    docs = spark.createDataFrame([(i, " ".join(f"w{n}" for n in random.integers(0, 30, 12))) for i in range(40)], DOCS)
+    scores = lambda: {r.doc_id: r.score for r in class_model.score_texts(docs, F.col("doc_id") % 3 != 0).collect()}
+    monkeypatch.setattr(class_model, "CORE_WORDS", 8)
+    expected = scores()
+    monkeypatch.setattr(class_model, "FREQUENT_WORDS", 16)
+    found = scores()
+    assert all(math.isclose(found[key], score, rel_tol=1e-9) for key, score in expected.items())
+
+
 def test_exchange_finds_words_used_alike():
     bigrams = np.zeros((8, 8))
     for a in range(0, 8, 2):  # even words are followed by odd ones, and odd by even ones

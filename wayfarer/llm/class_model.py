@@ -2,12 +2,12 @@
 
 Every word belongs to a class. The chance of a word is the chance of its class after the class of the word
 before, times the share the word has in its class. Classes are learned by exchange clustering: a word moves to the
-class in which the bigrams of classes become most likely, until no word moves. This is done for the most
-frequent words, on the counts of their bigrams; other words then join the class in whose company they are found.
+class in which the bigrams of classes become most likely. The most frequent words begin, one after the other, until none
+moves. Then all words that are not rare move, many at a time, until the bigrams hardly become more likely.
 
-Word counts cover the whole training part, however large its vocabulary is. Only the most frequent words, a
-fixed number, are known in all tasks. Rarer ones form classes by their characters, and their counts
-are looked up by a join.
+Word counts cover the whole training part, however large its vocabulary is. The most frequent words are known in all
+tasks, the others are looked up by a join, with the same result. Tasks hold one byte for each word with a learned
+class. Words seen too seldom to learn from form classes by their characters.
 """
 
 from __future__ import annotations
@@ -17,16 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType, StructType
 
 from wayfarer.llm.tables import stored
 from wayfarer.llm.words import read_corpus_table
 
-#: Words whose classes are exchanged.
+#: Words whose classes are exchanged first, one after the other.
 CORE_WORDS = 1024
-#: Words, core words included, that have a learned class and are known in all tasks, at most.
+#: Words that all tasks know; others are looked up by a join.
 FREQUENT_WORDS = 1 << 17
 #: Words seen less often are rare in any case, so that rare classes tell what to expect of unknown words.
 FREQUENT_FROM = 5
@@ -37,8 +38,16 @@ RARE_CLASSES = 4
 #: The class of text ends; a text begins after one.
 END_CLASS = CLASSES + RARE_CLASSES
 ALL_CLASSES = END_CLASS + 1
+#: Stands for the class of a word that has none yet.
+NO_CLASS = ALL_CLASSES
+#: Exchange ends when the log-likelihood grows by less than this for each bigram.
+SETTLED = 0.001
+#: Parts in which the neighbours of a core word are counted.
+PARTS = 64
 #: Distinct words a task counts before it hands them on.
 COUNTED_AT_ONCE = 1_000_000
+#: The number of text ends. Rare words have those from -1 down to the one above it, by class.
+END_NUMBER = -1 - RARE_CLASSES
 #: Stands for the end of a text among the words, none of which is empty.
 END = b""
 
@@ -73,33 +82,48 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, rare int, n long").groupBy("word", "rare").agg(F.sum("n").alias("n"))
 
 
-def _sums(texts: DataFrame, keys) -> tuple[np.ndarray, np.ndarray]:
-    """How often each of the whole numbers occurs that ``keys`` returns for the texts' tokens."""
+def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all texts in a row, and where each text begins."""
+    lengths = pc.list_value_length(column).to_numpy(zero_copy_only=False)
+    return column.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)
+
+
+def _sums(table: DataFrame, keys) -> DataFrame:
+    """``key`` and ``n``: sums of the weights by the whole numbers that ``keys`` returns for a batch, with weights."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [keys(tokens(text.as_py())) for text in batch.column(0)]
-            values, n = np.unique(np.concatenate(found), return_counts=True) if found else (np.empty(0, np.int64),) * 2
-            yield pa.RecordBatch.from_arrays([pa.array(values, pa.int64()), pa.array(n, pa.int64())], ["key", "n"])
+            if batch.num_rows:
+                found, weights = keys(batch)
+                values, at = np.unique(found, return_inverse=True)
+                n = np.bincount(at, weights, len(values)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(values, pa.int64()), pa.array(n, pa.int64())], ["key", "n"])
+
+    return table.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
-    rows = texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
-    return rows["key"].to_numpy(), rows["n"].to_numpy()
+
+def _matrix(sums: DataFrame, size: int) -> np.ndarray:
+    rows = sums.toArrow()
+    cells = np.zeros(size * size)
+    cells[rows["key"].to_numpy()] = rows["n"].to_numpy()
+    return cells.reshape(size, size)
 
 
 def _entropy(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def exchange(bigrams: np.ndarray, classes: int = CLASSES, rounds: int = 20) -> np.ndarray:
+def exchange(bigrams: np.ndarray, classes: int = CLASSES) -> np.ndarray:
     """The class of each word, given how often each word follows each other one.
 
     Words begin in classes dealt out by rank. Each in turn is taken out of its class and put where the bigrams of
-    classes are most likely.
+    classes are most likely, until none moves.
     """
     of = np.arange(len(bigrams)) % classes
     members = np.eye(classes)[of]
     between = members.T @ bigrams @ members
-    for _ in range(rounds):
+    moved = True
+    while moved:
         moved = False
         for word, old in enumerate(of.copy()):
             itself = bigrams[word, word]
@@ -117,6 +141,8 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES, rounds: int = 20) -> n
                 size = between.sum(axis=side)
                 gain -= _entropy(size + total) - _entropy(size)
             new = int(np.argmax(gain))
+            if gain[new] - gain[old] < 1e-3:  # may be rounding, and words must not move in circles
+                new = old
             between[new] += after
             between[:, new] += before
             between[new, new] += itself
@@ -127,26 +153,160 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES, rounds: int = 20) -> n
     return of
 
 
-def _by_company(n_words: int, core: np.ndarray, between: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The class of each frequent word, chosen by the classes of the core words beside it.
+def _numbered(words: DataFrame) -> DataFrame:
+    """Adds ``number`` to ``word`` and ``n``: 0 for the most frequent word, and so on."""
+    ordered = stored(words.orderBy(F.desc("n"), "word").withColumn("id", F.monotonically_increasing_id()), "numbers")
+    part = F.shiftright("id", 33)
+    sizes = sorted(map(tuple, ordered.groupBy(part).count().collect()))
+    starts = dict(zip((p for p, _ in sizes), np.cumsum([0] + [n for _, n in sizes]).tolist()))
+    start = F.element_at(F.create_map(*(F.lit(x) for pair in starts.items() for x in pair)), part) if starts else F.lit(0)
+    return ordered.select("word", "n", (start + F.col("id").bitwiseAND((1 << 33) - 1)).cast("int").alias("number"))
+
+
+def _neighbours(texts: DataFrame) -> DataFrame:
+    """How often (``n``) each ``word`` has another one ``beside`` it: twice the other's number, plus 1 if it follows."""
+
+    def pairs(numbers: np.ndarray) -> np.ndarray:
+        before, after = np.append(END_NUMBER, numbers[:-1]), numbers
+        both = ((before, after, 1), (after, before, 0))
+        return np.concatenate([(own[own >= 0] << 32) + (other[own >= 0] - END_NUMBER) * 2 + side for own, other, side in both])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                keys, n = np.unique(pairs(_flat(batch.column(0))[0].astype(np.int64)), return_counts=True)
+                columns = [pa.array((keys >> 32).astype(np.int32)), pa.array((keys & 0xFFFFFFFF) + 2 * END_NUMBER), pa.array(n)]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "beside", "n"])
+
+    part = F.when(F.col("word") < CORE_WORDS, F.pmod(F.hash("beside"), F.lit(PARTS))).otherwise(0)
+    rows = texts.select("numbers").mapInArrow(count, "word int, beside long, n long").withColumn("part", part)
+    counted = rows.repartition("word", "part").groupBy("word", "part", "beside").agg(F.sum("n").alias("n"))
+    return stored(counted.sortWithinPartitions("word").select("word", "beside", "n"), "neighbours")
+
+
+def _learned(neighbours: DataFrame, n_words: int) -> np.ndarray:
+    """The class of each word that is not rare, by number, then those of rare words and text ends, from the last back."""
+    share = neighbours.sparkSession.sparkContext.broadcast
+    n_core = min(CORE_WORDS, n_words)
+    fixed = np.arange(CLASSES, ALL_CLASSES, dtype=np.int8)[::-1]
+
+    def core_bigrams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        word, beside, n = (c.to_numpy() for c in batch.columns)
+        return word * n_core + (beside >> 1), n
+
+    both = (F.col("word") < n_core) & F.col("beside").between(0, 2 * n_core - 1) & (F.col("beside") % 2 == 1)
+    core = exchange(_matrix(_sums(neighbours.where(both), core_bigrams), n_core))
+    of = np.concatenate([core, np.full(n_words - n_core, NO_CLASS), fixed]).astype(np.int8)
+
+    def class_bigrams(of: np.ndarray) -> np.ndarray:
+        shared = share(of)
+
+        def keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            word, beside, n = (c.to_numpy() for c in batch.columns)
+            own, other = (shared.value[x].astype(np.int64) for x in (word, beside >> 1))
+            return np.where(beside & 1, own * (NO_CLASS + 1) + other, other * (NO_CLASS + 1) + own), n
+
+        # Bigrams of two words are in the table twice.
+        once = neighbours.where((F.col("beside") % 2 != 0) | (F.col("beside") < 0))
+        return _matrix(_sums(once, keys), NO_CLASS + 1)[:NO_CLASS, :NO_CLASS]
+
+    def best_classes(of: np.ndarray, between: np.ndarray) -> np.ndarray:
+        after, before = (np.log((m + 0.1) / (m + 0.1).sum(axis=1, keepdims=True))[:CLASSES] for m in (between, between.T))
+        none = np.zeros((1, CLASSES))
+        shared = share((of, np.concatenate([before.T, none, after.T, none])))
+
+        def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                of, table = shared.value
+                word, beside, n = (c.to_numpy() for c in batch.columns)
+                words, at = np.unique(word, return_inverse=True)
+                width = NO_CLASS + 1
+                cells = at * 2 * width + (beside & 1) * width + of[beside >> 1]
+                sums = np.bincount(cells, n, len(words) * 2 * width).reshape(-1, 2 * width) @ table
+                yield pa.RecordBatch.from_arrays([pa.array(words), *map(pa.array, sums.T)], names=["word", *names])
+
+        names = [f"c{i}" for i in range(CLASSES)]
+        rows = neighbours.mapInArrow(likely, ", ".join(["word int", *(f"{c} double" for c in names)]))
+        sums = rows.groupBy("word").agg(*(F.sum(c).alias(c) for c in names))
+        best = F.array_position(F.array(*names), F.greatest(*names)) - 1
+        found = stored(sums.select("word", best.cast("byte").alias("class")), "classes").toArrow()
+        new = of.copy()
+        new[found["word"].to_numpy()] = found["class"].to_numpy()
+        return new
+
+    if not n_words:
+        return of
+    of = best_classes(of, class_bigrams(of))
+    between = class_bigrams(of)
+    likelihood = lambda m: _entropy(m).sum() - _entropy(m.sum(axis=0)).sum() - _entropy(m.sum(axis=1)).sum()
+    turn, still = 0, 0
+    while still < 2:
+        # Every other word stays, since neighbours that move at once can miss each other.
+        new = best_classes(of, between)
+        new[turn:n_words:2] = of[turn:n_words:2]
+        moved = class_bigrams(new)
+        gain = likelihood(moved) - likelihood(between)
+        still = 0 if gain > SETTLED * between.sum() else still + 1
+        if gain > 0:
+            of, between = new, moved
+        turn = 1 - turn
+    return of
 
-    ``keys`` are ``(word * 2 + side) * CLASSES + class``, where side 1 is what follows the word.
-    """
-    after = np.log((between + 0.1) / (between + 0.1).sum(axis=1, keepdims=True))
-    before = np.log((between.T + 0.1) / (between.T + 0.1).sum(axis=1, keepdims=True))
-    likely = np.log(between.sum(axis=1) + 1)[None, :].repeat(n_words, axis=0)
-    for side, table in enumerate((before, after)):
-        own = (keys // CLASSES) % 2 == side
-        cells = keys[own] // (2 * CLASSES) * CLASSES + keys[own] % CLASSES
-        beside = np.bincount(cells, weights=counts[own], minlength=n_words * CLASSES).reshape(n_words, CLASSES)
-        likely += beside @ table.T
-    found = likely.argmax(axis=1)
-    found[: len(core)] = core
-    return found
 
+def _encoded(docs: DataFrame, vocabulary: DataFrame, numbered: DataFrame, ends: int) -> DataFrame:
+    """Texts as ``numbers`` of their words; rare words and ends have negative ones.
 
-def _numbers(known: dict[bytes, int], words: list[bytes]) -> np.ndarray:
-    return np.fromiter((known.get(w, -1) for w in words), np.int64, len(words))
+    ``n_known`` counts the words of the training part, ``base`` sums up the logarithms of their counts plus one, and
+    ``own`` those of the counts that tell a word's share in its class.
+    """
+    top = numbered.where(F.col("number") < FREQUENT_WORDS).toArrow().sort_by("number")
+    counts = top["n"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(({w: i for i, w in enumerate(top["word"].to_pylist())}, np.log10(counts + 1), np.log10(counts)))
+    first = StructType().add("numbers", ArrayType(IntegerType())).add("n_known", LongType()).add("base", DoubleType()).add("own", DoubleType())
+    first = first.add("others", ArrayType(BinaryType())).add("rare", ArrayType(IntegerType()))
+
+    @F.arrow_udf(first)
+    def begun(column: pa.Array) -> pa.Array:
+        known, plus_one, plain = shared.value
+        rows = []
+        for text in column:
+            words = tokens(text.as_py())[:-1]
+            others: dict[bytes, int] = {}
+            # Words to look up have numbers below that of the end, by their place among them.
+            numbers = np.array([known[w] if w in known else END_NUMBER - 1 - others.setdefault(w, len(others)) for w in words] + [END_NUMBER], np.int32)
+            at = numbers[numbers >= 0]
+            rows.append((numbers, len(at) + (ends > 0), plus_one[at].sum() + np.log10(ends + 1), plain[at].sum(), list(others), [CLASSES - 1 - rare_class(w) for w in others]))
+        types = [pa.list_(pa.int32()), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int32())]
+        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, types)], names=first.names)
+
+    rows = stored(docs.withColumn("begun", begun("text")).select("row", "key", "training", "begun.*"), "texts")
+    rest = vocabulary.where(F.length("word") > 0).join(numbered.select("word", "number"), "word", "left").where(f"number is null or number >= {FREQUENT_WORDS}")
+    looked_up = (
+        rows.select("row", F.posexplode("others").alias("place", "word")).join(rest.select("word", "n", "number"), "word")
+        .groupBy("row").agg(F.collect_list("place").alias("places"), F.collect_list("n").alias("counts"), F.collect_list(F.coalesce("number", F.lit(-1))).alias("found"))
+    )
+    second = StructType().add("numbers", ArrayType(IntegerType())).add("n_known", LongType()).add("base", DoubleType()).add("own", DoubleType())
+
+    @F.arrow_udf(second)
+    def ended(numbers: pa.Array, rare: pa.Array, places: pa.Array, counts: pa.Array, found: pa.Array) -> pa.Array:
+        rows = []
+        for text, classes, *others in zip(numbers, rare, places, counts, found):
+            text, classes = (x.values.to_numpy().copy() for x in (text, classes))
+            sums = (0, 0.0, 0.0)
+            open_ = text < END_NUMBER
+            slots = END_NUMBER - 1 - text[open_]
+            if others[0].is_valid:
+                at, n, number = (x.values.to_numpy() for x in others)
+                times = np.bincount(slots, minlength=len(classes))[at]
+                sums = (times.sum(), times @ np.log10(n + 1), times @ np.log10(n + (number < 0)))
+                classes[at] = np.where(number < 0, classes[at], number)
+            text[open_] = classes[slots]
+            rows.append((text, *sums))
+        types = [pa.list_(pa.int32()), pa.int64(), pa.float64(), pa.float64()]
+        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, types)], names=second.names)
+
+    joined = rows.drop("others").join(looked_up, "row", "left").withColumn("ended", ended("numbers", "rare", "places", "counts", "found"))
+    return stored(joined.select("key", "training", "ended.numbers", *((F.col(c) + F.col(f"ended.{c}")).alias(c) for c in ("n_known", "base", "own"))), "encoded")
 
 
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id") -> DataFrame:
@@ -156,109 +316,45 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id") -> DataF
     with one added to each count. ``n_tokens`` and ``n_known`` count its words and its end, and those of them in the
     training part, which has ``train_tokens``. A null text is empty. Without training rows, every word is unknown.
     """
-    share = docs.sparkSession.sparkContext.broadcast
-    texts = docs.select(F.col("text").cast("binary").alias("text"), training.alias("training")).where("training")
-    vocabulary = stored(_word_counts(texts), "words")
-
-    # The frequent words: all with at least a certain count, so that there are FREQUENT_WORDS at most.
-    sizes = vocabulary.where(F.length("word") > 0).groupBy("n").count().orderBy(F.desc("n")).limit(FREQUENT_WORDS).toArrow()
-    fits = np.cumsum(sizes["count"].to_numpy()) <= FREQUENT_WORDS
-    least = max(FREQUENT_FROM, int(sizes["n"].to_numpy()[fits].min(initial=np.iinfo(np.int64).max)))
-    is_frequent = (F.col("n") >= least) & (F.length("word") > 0)
-    frequent = vocabulary.where(is_frequent).select("word", "n").toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    known = {word: number for number, word in enumerate(frequent["word"].to_pylist())}
-    n_frequent = frequent["n"].to_numpy()
-    total = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
-    rare_sizes = {r["rare"]: (r["n"], r["words"]) for r in vocabulary.where(~is_frequent & (F.length("word") > 0)).groupBy("rare").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()}
-
-    # Classes of the core words, then of the other frequent ones.
-    n_core = min(CORE_WORDS, len(known))
-    shared = share(known)
-
-    def core_bigrams(words: list[bytes]) -> np.ndarray:
-        numbers = _numbers(shared.value, words)
-        first, second = numbers[:-1], numbers[1:]
-        both = (first >= 0) & (second >= 0) & (first < n_core) & (second < n_core)
-        return first[both] * n_core + second[both]
-
-    bigrams = np.zeros(n_core * n_core)
-    at, n = _sums(texts, core_bigrams)
-    bigrams[at] = n
-    bigrams = bigrams.reshape(n_core, n_core)
-    core = exchange(bigrams)
-    members = np.eye(CLASSES)[core]
-
-    def company(words: list[bytes]) -> np.ndarray:
-        numbers = _numbers(shared.value, words)
-        found = []
-        for side, (own, other) in enumerate(((numbers[1:], numbers[:-1]), (numbers[:-1], numbers[1:]))):
-            use = (own >= n_core) & (other >= 0) & (other < n_core)
-            found.append((own[use] * 2 + side) * CLASSES + core[other[use]])
-        return np.concatenate(found)
-
-    classes = _by_company(len(known), core, members.T @ bigrams @ members, *_sums(texts, company))
-
-    def class_of(words: list[bytes], numbers: np.ndarray) -> np.ndarray:
-        found = np.append(classes, -1)[numbers]
-        for i in np.flatnonzero(numbers < 0):
-            found[i] = rare_class(words[i]) if words[i] else END_CLASS
-        return found
-
-    def class_bigrams(words: list[bytes]) -> np.ndarray:
-        found = class_of(words, _numbers(shared.value, words))
-        return np.concatenate([[END_CLASS], found[:-1]]) * ALL_CLASSES + found
-
-    moves = np.full(ALL_CLASSES * ALL_CLASSES, 0.5)
-    at, n = _sums(texts, class_bigrams)
-    moves[at] += n
-    moves = moves.reshape(ALL_CLASSES, ALL_CLASSES)
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col("text").cast("binary").alias("text"), training.alias("training"))
+    vocabulary = stored(_word_counts(texts.where("training")), "words")
+    is_word = F.length("word") > 0
+    is_frequent = (F.col("n") >= FREQUENT_FROM) & is_word
+    numbered = _numbered(vocabulary.where(is_frequent).select("word", "n"))
+    total = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words"), F.count_if(is_frequent).alias("frequent"), F.coalesce(F.sum(F.when(~is_word, F.col("n"))), F.lit(0)).alias("ends")).first()
+    encoded = _encoded(texts, vocabulary, numbered, total["ends"])
+    learned = encoded.where("training").select("numbers")
+    of = _learned(_neighbours(learned), total["frequent"])
+    shared = docs.sparkSession.sparkContext.broadcast(of)
+
+    def steps(numbers: np.ndarray) -> np.ndarray:
+        found = shared.value[numbers].astype(np.int64)
+        return np.append(END_CLASS, found[:-1]) * ALL_CLASSES + found  # each text begins after the end of another
+
+    moves = _matrix(_sums(learned, lambda batch: (steps(_flat(batch.column(0))[0]), None)), ALL_CLASSES)
+    sizes = moves.sum(axis=0)
+    moves += 0.5
     moves = np.log10(moves / moves.sum(axis=1, keepdims=True))
 
-    # Share of a frequent word in its class; of a rare one, the part that does not depend on its own count.
-    in_class = np.log10(n_frequent / np.maximum(np.bincount(classes, weights=n_frequent, minlength=CLASSES)[classes], 1))
-    rare = np.zeros(ALL_CLASSES)
+    # A word's share in its class is its own count, which the texts have summed up, by the size of the class.
+    rare_words = {r["rare"]: r["words"] for r in vocabulary.where(~is_frequent & is_word).groupBy("rare").agg(F.count("*").alias("words")).collect()}
     for number in range(CLASSES, END_CLASS):
-        rare[number] = -np.log10(sum(rare_sizes.get(number, (0, 0))) + 1)
-    plus_one = np.log10(n_frequent + 1)
-    ends = int(vocabulary.where(F.length("word") == 0).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
-    shape = (
-        StructType().add("n_tokens", LongType()).add("n_known", LongType()).add("base", DoubleType()).add("score", DoubleType())
-        .add("rare", ArrayType(StructType().add("word", BinaryType()).add("times", LongType())))
-    )
+        sizes[number] += rare_words.get(number, 0) + 1
+    sizes[END_CLASS] = 1
+    chances = (moves - np.log10(np.maximum(sizes, 1))).ravel()
 
-    @F.arrow_udf(shape)
+    @F.arrow_udf(DoubleType())
     def scored(column: pa.Array) -> pa.Array:
-        rows = []
-        for text in column:
-            words = tokens(text.as_py())
-            numbers = _numbers(shared.value, words)
-            found = class_of(words, numbers)
-            score = moves[np.concatenate([[END_CLASS], found[:-1]]), found].sum() + in_class[numbers[numbers >= 0]].sum() + rare[found[numbers < 0]].sum()
-            others = Counter(words[i] for i in np.flatnonzero(numbers < 0) if words[i])
-            rows.append({
-                "n_tokens": len(words), "n_known": int((numbers >= 0).sum()) + (ends > 0), "score": float(score),
-                "base": float(plus_one[numbers[numbers >= 0]].sum() + np.log10(ends + 1)),
-                "rare": [{"word": w, "times": n} for w, n in others.items()],
-            })
-        return pa.array(rows, pa.struct([
-            ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()),
-            ("rare", pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))),
-        ]))
-
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), training.alias("training"), scored(F.col("text").cast("binary")).alias("own"))
-    rows = stored(rows.select("row", "key", "training", "own.*"), "scores")
-    looked_up = (
-        rows.select("row", F.inline("rare"))
-        .join(vocabulary.where(~is_frequent).select("word", "n"), "word")
-        .groupBy("row")
-        .agg(F.sum("times").alias("known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_score"))
-    )
-    filled = lambda column: F.coalesce(column, F.lit(0))
-    return rows.join(looked_up, "row", "left").select(
-        F.col("key").alias(key), "training", "n_tokens", (F.col("n_known") + filled("known")).alias("n_known"),
-        F.lit(total["n"]).cast("long").alias("train_tokens"),
-        (F.col("base") + filled("rare_score") - F.col("n_tokens") * F.log10(F.lit(float(total["n"] + total["words"] + 1)))).alias("base_score"),
-        (F.col("score") + filled("rare_score")).alias("score"),
+        if not len(column):
+            return pa.array([], pa.float64())
+        numbers, starts = _flat(column)
+        return pa.array(np.add.reduceat(chances[steps(numbers)], starts))
+
+    n_tokens = F.size("numbers").cast("long")
+    return encoded.select(
+        F.col("key").alias(key), "training", n_tokens.alias("n_tokens"), "n_known", F.lit(total["n"]).cast("long").alias("train_tokens"),
+        (F.col("base") - n_tokens * F.log10(F.lit(float(total["n"] + total["words"] + 1)))).alias("base_score"),
+        (F.col("own") + scored("numbers")).alias("score"),
     )
 
 
