@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 from xxhash import xxh3_64_intdigest
 
+from wayfarer.llm.tables import stored
 from wayfarer.llm.words import read_corpus_table
 
 #: Labelled documents the model is fitted on at most; the rest of the corpus is only scored.
@@ -95,50 +96,52 @@ def _rows(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.empty(0, np.int32), *documents]), np.repeat(np.arange(len(documents)), sizes)
 
 
-def telling_features(documents: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Features that are at least twice as frequent in one of two classes of documents, beyond chance.
+def telling_features(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Features that are at least twice as frequent in clean or in toxic ``documents`` (``toxic``, ``features``), beyond chance.
 
-    Returns their numbers, and whether each is typical of toxic documents. Chance differences, of which there
-    are many among so many words, would add up in long documents; a standard score of 5 rules them out.
+    Returns their numbers in ascending order, and whether each is typical of toxic documents. Chance differences, of which
+    there are many among so many words, would add up in long documents; a standard score of 5 rules them out.
     """
-    features, rows = _rows([np.unique(d) for d in documents])
-    inside = toxic[rows] > 0
-    n_toxic, n_clean = max((toxic > 0).sum(), 1), max((toxic == 0).sum(), 1)
-    among_toxic = np.bincount(features[inside], minlength=FEATURES) / n_toxic
-    among_clean = np.bincount(features[~inside], minlength=FEATURES) / n_clean
-    overall = np.bincount(features, minlength=FEATURES) / max(len(documents), 1)
-    chance = np.sqrt(overall * (1 - overall) * (1 / n_toxic + 1 / n_clean)) + 1e-9
-    apart = np.maximum(among_toxic, among_clean) >= 2 * np.minimum(among_toxic, among_clean)
-    common = np.maximum(among_toxic, among_clean) >= MIN_SHARE
-    found = np.flatnonzero(apart & common & (np.abs(among_toxic - among_clean) >= 5 * chance))
-    return found, among_toxic[found] > among_clean[found]
-
-
-def severity_grades(documents: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    is_toxic = (F.col("toxic") > 0).cast("long")
+    n, toxic = documents.agg(F.count("*"), F.coalesce(F.sum(is_toxic), F.lit(0))).first()
+    n_toxic, n_clean = max(toxic, 1), max(n - toxic, 1)
+    a, b = F.col("with_toxic") / n_toxic, (F.col("with_any") - F.col("with_toxic")) / n_clean
+    overall = F.col("with_any") / max(n, 1)
+    chance = F.sqrt(overall * (1 - overall) * (1 / n_toxic + 1 / n_clean)) + 1e-9
+    found = (
+        documents.select(is_toxic.alias("toxic"), F.explode(F.array_distinct("features")).alias("feature"))
+        .groupBy("feature")
+        .agg(F.sum("toxic").alias("with_toxic"), F.count("*").alias("with_any"))
+        .where((F.greatest(a, b) >= 2 * F.least(a, b)) & (F.greatest(a, b) >= MIN_SHARE) & (F.abs(a - b) >= 5 * chance))
+        .select("feature", (a > b).alias("of_toxic"))
+        .orderBy("feature")
+        .toArrow()  # no more than 1 / MIN_SHARE times the features of an average document
+    )
+    return found["feature"].to_numpy(), found["of_toxic"].to_numpy()
+
+
+def severity_grades(documents: list[np.ndarray], toxic: np.ndarray, of_toxic: np.ndarray) -> np.ndarray:
     """Grade yes-or-no labels: 0 for clean documents, 2 for toxic ones with many typical words, else 1.
 
-    A typical word counts once for each of its features that are typical, as a longer match says more.
+    ``documents`` have the places of their telling features; ``of_toxic`` tells which of these are typical. So the labels
+    give the border between 0 and 1, while "severe" means "with many toxic words". A typical word counts once for
+    each of its features that are typical, as a longer match says more.
     """
-    telling, of_toxic = telling_features(documents, toxic)
     features, rows = _rows(documents)
-    found = np.bincount(rows, weights=np.isin(features, telling[of_toxic]), minlength=len(documents))
+    found = np.bincount(rows, weights=of_toxic[features], minlength=len(documents))
     return np.where(toxic > 0, 1 + (found > MILD_FINDS), 0)
 
 
-def fit_ordinal(documents: list[np.ndarray], grades: np.ndarray, penalty: float = PENALTY) -> OrdinalModel:
+def fit_ordinal(documents: list[np.ndarray], grades: np.ndarray, telling: np.ndarray, penalty: float = PENALTY) -> OrdinalModel:
     """The most likely weights and thresholds for graded documents, with a squared penalty on the weights.
 
-    Without documents of two grades at least there is nothing to tell apart, and every expected grade is next to 0.
+    ``documents`` have the places of their features in ``telling``. Without documents of two grades at least there is nothing
+    to tell apart, and every expected grade is next to 0.
     """
     top = int(grades.max(initial=0))
     if top == 0 or grades.min() == top:
         return OrdinalModel(np.zeros(FEATURES, np.float32), np.full(max(top, 1), np.inf))
-    features, rows = _rows(documents)
-    telling, _ = telling_features(documents, grades)
-    number = np.full(FEATURES, -1)
-    number[telling] = np.arange(len(telling))
-    columns = number[features]
-    rows, columns = rows[columns >= 0], columns[columns >= 0]
+    columns, rows = _rows(documents)
     above = grades[:, None] >= np.arange(1, top + 1)  # a yes-or-no answer for each threshold
 
     def loss(x: np.ndarray) -> tuple[float, np.ndarray]:
@@ -197,16 +200,20 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_
         .limit(max_rows)
     )
     # The sample has max_rows small rows at most, so it can go to every task.
-    rows = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(sample), "doc_id")
-        .select("doc_id", "toxic", _features(F.col("text").cast("binary")).alias("features"))
-        .toArrow()
-        .sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
-    )
-    documents = [np.asarray(f.values, np.int32) for f in rows["features"]]
-    toxic = rows["toxic"].to_numpy()
-    return fit_ordinal(documents, severity_grades(documents, toxic))
+    chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    rows = stored(chosen.select("doc_id", "toxic", _features(F.col("text").cast("binary")).alias("features")), "toxicity-sample")
+    telling, of_toxic = telling_features(rows)
+
+    @F.arrow_udf(ArrayType(IntegerType()))
+    def places(features: pa.Array) -> pa.Array:
+        own = [np.asarray(f.values, np.int32) for f in features]
+        return pa.array([np.searchsorted(telling, f[np.isin(f, telling)]) for f in own], pa.list_(pa.int32()))
+
+    known = rows.select("doc_id", "toxic", places("features").alias("places")).toArrow()
+    known = known.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
+    documents = [np.asarray(f.values, np.int32) for f in known["places"]]
+    toxic = known["toxic"].to_numpy()
+    return fit_ordinal(documents, severity_grades(documents, toxic, of_toxic), telling)
 
 
 def expected_severity(spark: SparkSession, text: Column, model: OrdinalModel) -> Column:
