@@ -9,7 +9,8 @@ these are compared in full.
 The orders put frequent shingles last, as told by counts in a table of fixed size, so passages that many
 documents share hardly ever make candidates. Places in the first order also bound what two documents share: no
 more than what follows their first shared shingle. So do bitmaps of a fixed size, in which each shingle flips one
-bit: two sets differ in no fewer shingles than their bitmaps in bits. Groups of thousands of copies do not make all their pairs
+bit: two sets differ in no fewer shingles than their bitmaps in bits. Long texts fill a small bitmap, so pairs that pass
+it are compared by bitmaps that grow with the text as well. Groups of thousands of copies do not make all their pairs
 either: documents with equal shingles are one node, and each shingle's documents are first compared with the
 most typical of them. Only pairs that are still in different groups after that are compared one by one.
 """
@@ -25,9 +26,10 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, LongType, StringType, StructType
 from xxhash import xxh3_128_hexdigest
 
+from wayfarer.functions.key_filter import key_filter, may_match
 from wayfarer.llm.tables import components, stored
 from wayfarer.llm.words import read_corpus_table, shingles
 
@@ -37,8 +39,8 @@ PERCENT = 80
 SLOTS = 1 << 18
 #: Odd factors that give each further order its own hash of a shingle.
 ORDERS = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
-#: Numbers of 64 bits in a set's bitmap.
-BITMAP = 16
+#: Numbers of 64 bits in a set's small bitmap.
+BITMAP = 8
 
 _SHAPE = (
     StructType()
@@ -46,6 +48,7 @@ _SHAPE = (
     .add("same", StringType())
     .add("node", LongType())
     .add("bitmap", ArrayType(LongType()))
+    .add("wide", BinaryType())
     .add("first", ArrayType(LongType()))
     .add("others", ArrayType(ArrayType(IntegerType())))
 )
@@ -81,10 +84,24 @@ def prefixes(own: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     return [np.sort(np.partition(r, length - 1)[:length] if length < len(r) else r) for r in ranks]
 
 
-def bitmap(own: np.ndarray) -> np.ndarray:
-    """``BITMAP`` numbers whose bits tell for which remainders a set has an odd number of shingles."""
-    odd = np.bincount((own % np.uint64(64 * BITMAP)).astype(np.int64), minlength=64 * BITMAP) % 2
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+def bitmap(own: np.ndarray, bits: int) -> np.ndarray:
+    """Bytes whose ``bits`` bits tell for which remainders a set has an odd number of shingles."""
+    odd = np.bincount((own % np.uint64(bits)).astype(np.int64), minlength=bits) % 2
+    return np.packbits(odd.astype(np.uint8))
+
+
+def wide_bitmap(own: np.ndarray) -> bytes:
+    """A bitmap with two to four bits for each shingle, their number being a power of two."""
+    return bitmap(own, max(8, 1 << int(2 * len(own) - 1).bit_length())).tobytes()
+
+
+def differing_bits(a: bytes, b: bytes) -> int:
+    """Bits in which two wide bitmaps differ, after the longer one is folded to the size of the shorter."""
+    short, long = sorted((a, b), key=len)
+    folded = int.from_bytes(short)
+    for i in range(0, len(long), len(short)):
+        folded ^= int.from_bytes(long[i : i + len(short)])
+    return folded.bit_count()
 
 
 def _shape(counts: Broadcast):
@@ -100,15 +117,16 @@ def _shape(counts: Broadcast):
                 first, *others = prefixes(own, counts.value)
                 others = [(o & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32) for o in others]
                 same = xxh3_128_hexdigest(own.tobytes())
-                rows.append((len(own), same, int(same[:15], 16), bitmap(own), first.view(np.int64), others))
+                rows.append((len(own), same, int(same[:15], 16), bitmap(own, 64 * BITMAP).view(np.int64), wide_bitmap(own), first.view(np.int64), others))
             else:
-                rows.append((0, None, None, None, [], []))
-        sizes, same, node, bitmaps, first, others = zip(*rows) if rows else ((),) * 6
+                rows.append((0, None, None, None, None, [], []))
+        sizes, same, node, bitmaps, wide, first, others = zip(*rows) if rows else ((),) * 7
         columns = [
             pa.array(sizes, pa.int64()),
             pa.array(same, pa.string()),
             pa.array(node, pa.int64()),
             pa.array(bitmaps, pa.list_(pa.int64())),
+            pa.array(wide, pa.binary()),
             pa.array(first, pa.list_(pa.int64())),
             pa.array(others, pa.list_(pa.list_(pa.int32()))),
         ]
@@ -129,6 +147,11 @@ def _linked(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array([linked(a.as_py(), b.as_py()) for a, b in zip(left, right)], pa.bool_())
 
 
+@F.arrow_udf(LongType())
+def _differing(left: pa.Array, right: pa.Array) -> pa.Array:
+    return pa.array([differing_bits(a.as_py(), b.as_py()) for a, b in zip(left, right)], pa.int64())
+
+
 def _enough(shared: Column, size_a: Column, size_b: Column) -> Column:
     """Whether sets of these sizes link if they share so many shingles."""
     return 100 * shared >= PERCENT * (size_a + size_b - shared)
@@ -145,22 +168,32 @@ def _near(size_a: Column, bitmap_a: Column, size_b: Column, bitmap_b: Column) ->
     return _enough((size_a + size_b - differ) / 2, size_a, size_b)
 
 
+def _of_both(pairs: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
+    """Stored ``pairs`` (``a``, ``b``) with these columns of both. Of ``rows`` (``key``), only those in a pair are shuffled."""
+    needed = may_match(rows, [F.col("key")], key_filter(pairs.select(F.explode(F.array("a", "b")))))
+    for name in "ba":
+        pairs = pairs.join(needed.select(F.col("key").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns]), name)
+    return pairs
+
+
 def _alike(pairs: DataFrame, shaped: DataFrame) -> DataFrame:
     """Pairs (``a``, ``b``) that also have near bitmaps and share a prefix shingle under every further order."""
-    shape = lambda name, *columns: shaped.select(F.col("key").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
-    known = ("n_shingles", "bitmap")
-    found = pairs.join(shape("a", *known), "a").join(shape("b", *known), "b")
-    found = found.where(_near(*[F.col(f"{name}_{c}") for name in "ab" for c in known])).select("a", "b").distinct()
-    found = found.join(shape("a", "others"), "a").join(shape("b", "others"), "b")
+    small = shaped.select("key", "n_shingles", "bitmap")
+    for name in "ab":
+        pairs = pairs.join(small.select(*[F.col(c).alias(name if c == "key" else f"{name}_{c}") for c in small.columns]), name)
+    near = stored(pairs.where(_near(*map(F.col, ("a_n_shingles", "a_bitmap", "b_n_shingles", "b_bitmap")))).select("a", "b").distinct(), "pairs")
+    wide = _of_both(near, shaped, "n_shingles", "wide").withColumn("differ", _differing("a_wide", "b_wide"))
+    size_a, size_b = F.col("a_n_shingles"), F.col("b_n_shingles")
+    near = stored(wide.where(_enough((size_a + size_b - F.col("differ")) / 2, size_a, size_b)).select("a", "b").distinct(), "pairs")
+    found = _of_both(near, shaped, "others")
     for k in range(len(ORDERS)):
         found = found.where(F.arrays_overlap(F.col("a_others")[k], F.col("b_others")[k]))
     return found.select("a", "b").distinct()
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs whose texts link."""
-    text = lambda name: texts.select(F.col("key").alias(name), F.col("text").cast("binary").alias(f"{name}_text"))
-    return pairs.join(text("b"), "b").join(text("a"), "a").where(_linked("a_text", "b_text")).select("a", "b")
+    """Pairs, out of stored ones, whose texts link."""
+    return _of_both(pairs, texts.withColumn("text", F.col("text").cast("binary")), "text").where(_linked("a_text", "b_text")).select("a", "b")
 
 
 def _apart(entries: DataFrame, bitmaps: DataFrame) -> DataFrame:
