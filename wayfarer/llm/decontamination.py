@@ -4,7 +4,8 @@ An item is short and a document may be long, so the two are never compared as wh
 partitioned by size. For each size class a document is cut into windows of twice the class's largest
 item, at steps of that size, so that any passage as long as an item lies inside one window. An item
 whose MinHash meets that of a window in at least one place is a candidate, and the share of the item's
-word shingles that the document has then decides exactly.
+word shingles that the document has then decides exactly. Documents that have no shingle of any item are
+passed over first. Items shorter than a shingle are looked up as they are, as runs of words.
 
 The items' hashes go to all tasks in blocks of a fixed number of items, so a larger benchmark means
 more blocks, not a larger broadcast.
@@ -39,35 +40,58 @@ _SHIFTS = _RANDOM.integers(0, 1 << 63, HASHES, np.uint64)
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """Items by number, with their shingles; for each size class and hash function, minima and their items."""
+    """Items by number, with their shingles; for each size class and hash function, minima and their items.
+
+    ``known``: all shingles of these items in ascending order. ``short``: hashes and items by number of words.
+    """
 
     ids: list
     sets: list[np.ndarray]
     classes: dict[int, list[tuple[np.ndarray, np.ndarray]]]
+    known: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def index_items(items: list[tuple[object, str | None]]) -> ItemIndex:
-    """Index (id, text) pairs. An item with fewer words than a shingle cannot be told from common phrases: it is left out."""
-    kept = [(i, shingles(t.encode())) for i, t in items if t and len(t.encode().split()) >= SHINGLE_WORDS]
-    members = defaultdict(list)
-    for number, (_, own) in enumerate(kept):
-        members[1 << int(len(own) - 1).bit_length()].append(number)
+    """Index (id, text) pairs. Items without words are left out."""
+    kept = [(i, shingles(t.encode()), len(t.encode().split())) for i, t in items if t and t.encode().split()]
+    members, short = defaultdict(list), defaultdict(list)
+    for number, (_, own, n_words) in enumerate(kept):
+        if n_words < SHINGLE_WORDS:
+            short[n_words].append(number)
+        else:
+            members[1 << int(len(own) - 1).bit_length()].append(number)
     classes = {}
     for size, numbers in sorted(members.items()):
         minima = np.array([[(kept[n][1] * a + b).min() for n in numbers] for a, b in zip(_FACTORS, _SHIFTS)])
         order = np.argsort(minima, axis=1, kind="stable")
         classes[size] = [(row[o], np.array(numbers)[o]) for row, o in zip(minima, order)]
-    return ItemIndex([i for i, _ in kept], [s for _, s in kept], classes)
+    known = [kept[n][1] for numbers in members.values() for n in numbers]
+    return ItemIndex(
+        [i for i, _, _ in kept], [s for _, s, _ in kept], classes, np.unique(np.concatenate([np.empty(0, np.uint64), *known])),
+        {n: (np.array([kept[i][1][0] for i in numbers]), np.array(numbers)) for n, numbers in short.items()},
+    )
 
 
 def contained_items(text: bytes | None, index: ItemIndex, containment: float = CONTAINMENT) -> list:
-    """Ids of the items of which the text has at least this share of shingles, in the index's order."""
-    found = window_hashes(word_hashes(text.lower()), SHINGLE_WORDS) if text else np.empty(0, np.uint64)
-    if not len(found) or not index.classes:
-        return []
+    """Ids of the items of which the text has at least this share of shingles, or which it has as a whole, in the index's order."""
+    words = word_hashes(text.lower() if text else None)
+    found: set[int] = set()
+    for size, (hashes, numbers) in index.short.items():
+        found.update(numbers[np.isin(hashes, window_hashes(words, size))].tolist())
+    own = window_hashes(words, SHINGLE_WORDS)
+    if np.isin(own, index.known).any():
+        distinct = np.unique(own)
+        shared = lambda n: np.isin(index.sets[n], distinct, assume_unique=True).sum()
+        found.update(n for n in _candidates(own, index) if shared(n) >= containment * len(index.sets[n]))
+    return [index.ids[n] for n in sorted(found)]
+
+
+def _candidates(own: np.ndarray, index: ItemIndex) -> set[int]:
+    """Items whose MinHash meets that of a window of these shingles, which are in text order, in at least one place."""
     candidates: set[int] = set()
     for k, (factor, shift) in enumerate(zip(_FACTORS, _SHIFTS)):
-        hashes = found * factor + shift
+        hashes = own * factor + shift
         for size, tables in index.classes.items():
             least = np.minimum.reduceat(hashes, np.arange(0, len(hashes), size))
             windows = np.minimum(least[:-1], least[1:]) if len(least) > 1 else least
@@ -75,11 +99,7 @@ def contained_items(text: bytes | None, index: ItemIndex, containment: float = C
             low, high = np.searchsorted(minima, windows, "left"), np.searchsorted(minima, windows, "right")
             for a, b in zip(low[high > low], high[high > low]):
                 candidates.update(numbers[a:b].tolist())
-    if not candidates:
-        return []
-    own = np.unique(found)
-    shared = lambda n: np.isin(index.sets[n], own, assume_unique=True).sum()
-    return [index.ids[n] for n in sorted(candidates) if shared(n) >= containment * len(index.sets[n])]
+    return candidates
 
 
 def _search(index: Broadcast, id_type: DataType, containment: float):
@@ -93,7 +113,7 @@ def _search(index: Broadcast, id_type: DataType, containment: float):
 def benchmark_items(spark: SparkSession, text: Column, benchmark: DataFrame, containment: float = CONTAINMENT) -> Column:
     """An array with the ids of all ``benchmark`` items (``item_id``, ``text``) that a text contains.
 
-    A null text contains none. Items without id or text are not searched for; an item whose text is repeated
+    A null text contains none. Items without id or words are not searched for; an item whose text is repeated
     under several ids is found under each of them.
     """
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
