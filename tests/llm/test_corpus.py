@@ -92,3 +92,12 @@ def test_exchange_finds_words_used_alike():
             bigrams[a, b] = bigrams[b, a] = 10
     found = class_model.exchange(bigrams, classes=3)
     assert not set(found[::2]) & set(found[1::2])
+
+
+def test_bitmaps_never_differ_more_than_their_sets():
+    random = np.random.default_rng(6)
+    for sizes in ((3, 5), (900, 1100), (1000, 1030), (40, 4000)):
+        a, b = (np.unique(random.integers(0, 1 << 63, n, np.uint64)) for n in sizes)
+        b = np.union1d(b, a[: len(a) // 2])
+        differ = near_duplicates.differing_bits(near_duplicates.wide_bitmap(a), near_duplicates.wide_bitmap(b))
+        assert 0 < differ <= len(np.setxor1d(a, b))

@@ -77,29 +77,44 @@ def test_fingerprints_of_texts_that_repeat_a_few_words(spark):
 
 
 def test_benchmark_items_in_long_texts(spark):
+    """All items that a plain comparison finds, among them short, cut and slightly changed ones."""
     random = np.random.default_rng(2)
-    word = lambda: "".join(random.choice(list("abcdefgh"), 5))
-    items = [" ".join(word() for _ in range(n)) for n in (8, 20, 60)]
-    filler = lambda n: " ".join(word() for _ in range(n))
-    texts = [f"{filler(3000)} {items[0].upper()} {filler(500)} {items[2]}", items[1], filler(2000), None, ""]
-    benchmark = spark.createDataFrame([*enumerate(items), (7, "too short"), (None, "a b c d e f"), (8, None)], "item_id int, text string")
-    found = spark.createDataFrame([(t,) for t in texts], "text string").select(decontamination.benchmark_items(spark, F.col("text"), benchmark))
-    assert [r[0] for r in found.collect()] == [[0, 2], [1], [], [], []]
-    none = spark.createDataFrame([("x",)], "text string").select(decontamination.benchmark_items(spark, F.col("text"), benchmark.limit(0)))
-    assert none.first()[0] == []
-
-
-def test_toxicity_tells_held_out_documents():
+    some = lambda n: list(random.choice([f"w{i}" for i in range(60 if n > 1000 else 5000)], n))
+    items = {i: some(n) for i, n in enumerate((1, 3, 4, 5, 8, 20, 60, 200))}
+    texts = [some(4000), *(some(400) + items[i][: max(1, len(items[i]) * 9 // 10)] + some(90) for i in items), some(300) + items[1] + items[7] + items[2], ["w1"], []]
+    changed = some(50) + items[6][:30] + ["other"] + items[6][31:]
+    texts = [" ".join(t).upper() for t in [*texts, changed]] + [None]
+
+    def contains(text: str | None, item: list[str]) -> bool:
+        runs = lambda words, n: {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
+        size = min(5, len(item))
+        own = runs(item, size)
+        return len(own & runs((text or "").lower().split(), size)) >= 0.8 * len(own)
+
+    expected = [[i for i, item in items.items() if contains(text, item)] for text in texts]
+    rows = [*((i, " ".join(item)) for i, item in items.items()), (None, "a b c d e f"), (98, None), (99, " ")]
+    benchmark = spark.createDataFrame(rows, "item_id int, text string")
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, text string")
+    found = docs.select("n", decontamination.benchmark_items(spark, F.col("text"), benchmark).alias("items")).orderBy("n").collect()
+    assert [r["items"] for r in found] == expected and sum(map(len, expected)) >= 8
+    none = docs.select(decontamination.benchmark_items(spark, F.col("text"), benchmark.limit(0)))
+    assert {tuple(r[0]) for r in none.collect()} == {()}
+
+
+def test_toxicity_tells_held_out_documents(spark):
     random = np.random.default_rng(3)
     plain, bad = [f"plain{i}" for i in range(400)], ["dreadful", "rotten", "vile"]  # made-up toxic words
-    toxic = (np.arange(600) % 5 == 0).astype(int)
-    texts = [" ".join([*random.choice(plain, 30), *random.choice(bad, 2 * t)]).encode() for t in toxic]
-    features = [np.array(toxicity.document_features(t), np.int32) for t in texts]
-    model = toxicity.fit_ordinal(features[:400], toxicity.severity_grades(features[:400], toxic[:400]))
-    found = np.array([model.expected(t) >= toxicity.TOXIC_FROM for t in texts[400:]])
-    assert (found == toxic[400:]).mean() > 0.98
+    toxic = (np.arange(600) % 5 == 0).astype(int).tolist()
+    rows = [(i, " ".join([*random.choice(plain, 30), *random.choice(bad, 2 * t)]), "s") for i, t in enumerate(toxic)]
+    docs = spark.createDataFrame([*rows, (600, None, None), (601, "", "s"), (None, "vile", "s")], DOCS).withColumn("toxic", F.lit("clashes"))
+    labels = spark.createDataFrame([*enumerate(toxic[:400]), (600, 0), (601, None), (None, 1)], "doc_id long, toxic int").withColumn("features", F.lit(1))
+    model = toxicity.train_toxicity(docs, labels)
+    found = {r[0]: r[1] for r in docs.select("doc_id", toxicity.expected_severity(spark, F.col("text"), model)).collect()}
+    assert np.mean([(found[i] >= toxicity.TOXIC_FROM) == toxic[i] for i in range(400, 600)]) > 0.98
+    assert found[600] == found[601] < toxicity.TOXIC_FROM
     assert np.all(np.diff(model.thresholds) >= 0)
-    assert toxicity.fit_ordinal([], np.empty(0, int)).expected(b"vile") < 1e-9
+    assert toxicity.train_toxicity(docs, labels.limit(0)).expected(b"vile") < 1e-9
+    assert toxicity.train_toxicity(docs.limit(0), labels).expected(b"vile") < 1e-9
 
 
 def test_mix_meets_its_targets(spark):
@@ -110,7 +125,8 @@ def test_mix_meets_its_targets(spark):
     assert (by_source.taken.sum() - by_source.target.first()).abs().max() <= 0.5
     assert by_source.taken.sum().sum() == pytest.approx(1.5 * found["size"].sum(), abs=3)
     assert all(0 <= c.position <= 1 for copies in found.copies for c in copies)
-    order = mixing.training_order(spark.createDataFrame(rows, DOCS)).toPandas()
+    clashing = {name: F.lit(1) for name in ("tilt", "block", "source_key", "block_start", "position", "row", "start", "place", "own_block")}
+    order = mixing.training_order(spark.createDataFrame(rows, DOCS).withColumns(clashing)).toPandas()
     assert order.position.is_monotonic_increasing and order.words.sum() == found.taken.sum()
     assert mixing.mix_sources(spark.createDataFrame([], DOCS)).count() == 0
 
