@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfarer.functions.key_filter import key_filter, with_may_match
 from wayfarer.llm.decontamination import benchmark_items
 from wayfarer.llm.mixing import training_order
 from wayfarer.llm.near_duplicates import near_duplicates
@@ -26,9 +27,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, and all documents in no group."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, the one with the smallest id, and all documents in no group.
+
+    Rows are told apart even if they have the same id or none; a row with an id stays rather than one without.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    groups = near_duplicates(rows.select("row", "doc.text"), "row").select("row", "component_id")
+    order = F.struct(F.col("doc.doc_id").isNull().alias("none"), F.col("doc.doc_id").alias("doc_id"), "row")
+    members = stored(groups.join(rows.select("row", order.alias("order")), "row"), "members")
+    stays = members.groupBy("component_id").agg(F.min("order").alias("first")).select("first.row")
+    dropped = stored(members.join(stays, "row", "left_anti").select("row"), "dropped")
+    # Only rows that may be dropped are shuffled to find out.
+    flagged = with_may_match(rows, [F.col("row")], key_filter(dropped), "doubtful")
+    return flagged.where("NOT doubtful").select("doc.*").union(flagged.where("doubtful").join(dropped, "row", "left_anti").select("doc.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,7 +49,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mask_private(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data in their texts replaced by its kind."""
-    return docs.withColumn("text", mask_personal_data(F.col("text"))).withColumn("n_chars", F.char_length("text").cast("long"))
+    masked = docs.withColumn("text", mask_personal_data(F.col("text")))
+    return masked.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
