@@ -4,8 +4,8 @@ An item is short and a document may be long, so the two are never compared as wh
 partitioned by size. For each size class a document is cut into windows of twice the class's largest
 item, at steps of that size, so that any passage as long as an item lies inside one window. An item
 whose MinHash meets that of a window in at least one place is a candidate, and the share of the item's
-word shingles that the document has then decides exactly. Documents that have no shingle of any item are
-passed over first. Items shorter than a shingle are looked up as they are, as runs of words.
+word shingles that the document has then decides exactly. Documents that have fewer shingles of all items together than the
+smallest one needs are passed over first. Items shorter than a shingle are looked up as they are, as runs of words.
 
 The items' hashes go to all tasks in blocks of a fixed number of items, so a larger benchmark means
 more blocks, not a larger broadcast.
@@ -42,13 +42,14 @@ _SHIFTS = _RANDOM.integers(0, 1 << 63, HASHES, np.uint64)
 class ItemIndex:
     """Items by number, with their shingles; for each size class and hash function, minima and their items.
 
-    ``known``: all shingles of these items in ascending order. ``short``: hashes and items by number of words.
+    ``known``: all shingles of these items in ascending order; ``least``: those of the smallest item. ``short``: hashes and items by number of words.
     """
 
     ids: list
     sets: list[np.ndarray]
     classes: dict[int, list[tuple[np.ndarray, np.ndarray]]]
     known: np.ndarray
+    least: int
     short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
@@ -69,6 +70,7 @@ def index_items(items: list[tuple[object, str | None]]) -> ItemIndex:
     known = [kept[n][1] for numbers in members.values() for n in numbers]
     return ItemIndex(
         [i for i, _, _ in kept], [s for _, s, _ in kept], classes, np.unique(np.concatenate([np.empty(0, np.uint64), *known])),
+        min(map(len, known), default=0),
         {n: (np.array([kept[i][1][0] for i in numbers]), np.array(numbers)) for n, numbers in short.items()},
     )
 
@@ -80,7 +82,8 @@ def contained_items(text: bytes | None, index: ItemIndex, containment: float = C
     for size, (hashes, numbers) in index.short.items():
         found.update(numbers[np.isin(hashes, window_hashes(words, size))].tolist())
     own = window_hashes(words, SHINGLE_WORDS)
-    if np.isin(own, index.known).any():
+    places = np.searchsorted(index.known[:-1], own)
+    if len(index.known) and (index.known[places] == own).sum() >= containment * index.least:
         distinct = np.unique(own)
         shared = lambda n: np.isin(index.sets[n], distinct, assume_unique=True).sum()
         found.update(n for n in _candidates(own, index) if shared(n) >= containment * len(index.sets[n]))
