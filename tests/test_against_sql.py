@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.helpers import duck_views, normalise
-from wayfarer.plans import audience, hotels, loading, reports, residency, travel, visits
+from wayfarer.plans import audience, hotels, journeys, loading, reports, residency, travel, visits
 from wayfarer.streaming import jobs as streams
 
 CASES = {
@@ -29,6 +29,12 @@ CASES = {
     "fact_file_load_summary": (loading.fact_file_load_summary, loading.FACT_FILE_LOAD_SUMMARY_SQL),
     "monthly_airport_load": (loading.monthly_airport_load, loading.MONTHLY_AIRPORT_LOAD_SQL),
     "monthly_train_load": (loading.monthly_train_load, loading.MONTHLY_TRAIN_LOAD_SQL),
+    "travel_fact_file_round_trip": (loading.travel_fact_file_round_trip, loading.TRAVEL_FACT_FILE_ROUND_TRIP_SQL),
+    "monthly_travel_publish": (loading.monthly_travel_publish, loading.MONTHLY_TRAVEL_PUBLISH_SQL),
+    "visit_arrival_hubs": (journeys.visit_arrival_hubs, journeys.VISIT_ARRIVAL_HUBS_SQL),
+    "visitor_trips": (journeys.visitor_trips, journeys.VISITOR_TRIPS_SQL),
+    "hub_journey_flows": (journeys.hub_journey_flows, journeys.HUB_JOURNEY_FLOWS_SQL),
+    "implausible_devices": (journeys.implausible_devices, journeys.IMPLAUSIBLE_DEVICES_SQL),
     "monthly_cohort": (visits.monthly_cohort, visits.MONTHLY_COHORT_SQL),
     "visit_dedupe": (visits.visit_dedupe, visits.VISIT_DEDUPE_SQL),
     "daily_scenery_visitors": (visits.daily_scenery_visitors, visits.DAILY_SCENERY_VISITORS_SQL),

@@ -30,7 +30,12 @@ def lg_k_for(rsd: float) -> int:
     return max(lg_k, MIN_LG_K)
 
 
+def distinct_sketch(col: str | Column, rsd: float) -> Column:
+    """Sketch of a column's distinct non-NULL values. Hashes are counted, as the sketch itself passes over empty text."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), lg_k_for(rsd))
+
+
 def approx_distinct(col: str | Column, rsd: float) -> Column:
     """Estimated number of distinct non-NULL values, as a long."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k_for(rsd))).cast("bigint")
+    return F.hll_sketch_estimate(distinct_sketch(col, rsd)).cast("bigint")

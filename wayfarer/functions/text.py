@@ -1,4 +1,7 @@
-"""Text helpers for the delimited exports: trimming, strict integer parsing, list labels."""
+"""Text helpers for the delimited exports: trimming, strict integer parsing, list labels.
+
+Patterns end in ``\\z``, the very end of the text; ``$`` would also match before a final line break.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Characters up to U+0020 (spaces, tabs, control characters) at either end.
-EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 #: A decimal integer with an optional sign, nothing else.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 #: A decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.calendar import month_id, visit_days
 
+#: Blocks that fence names are dealt into to make their pairs.
+NAME_BLOCKS = 32
+
 
 def union_sightings(*sightings: DataFrame, columns=("tdid", "poiid")) -> DataFrame:
     """Stack sighting tables on the given columns (by name)."""
@@ -108,8 +111,8 @@ def fence_overlap_matrix(fences: DataFrame) -> DataFrame:
     Lines are reduced to their *membership signature* (the sorted fences that
     contain them) and counted per signature, so fence pairs are generated once
     per distinct signature rather than per line. All fence pairs, including
-    those with no common line, come from the sorted list of fence names, which
-    is one row built by an aggregation.
+    those with no common line, are made from blocks of names: each pair of
+    names meets in the pair of their blocks, so many tasks share the work.
     """
     lines = _fence_lines(fences)
     sizes = lines.groupBy("fence").agg(F.count(F.lit(1)).alias("cnt"))
@@ -120,10 +123,11 @@ def fence_overlap_matrix(fences: DataFrame) -> DataFrame:
         .groupBy(F.col("p.a").alias("fence_a"), F.col("p.b").alias("fence_b"))
         .agg(F.sum("lines").alias("overlap_cnt"))
     )
-    names = fences.select("fence").dropDuplicates().agg(F.array_sort(F.collect_list("fence")).alias("names"))
-    all_pairs = names.select(F.explode(_ordered_pairs(F.col("names"))).alias("p")).select(
-        F.col("p.a").alias("fence_a"), F.col("p.b").alias("fence_b")
-    )
+    names = fences.select("fence", F.pmod(F.xxhash64("fence"), F.lit(NAME_BLOCKS)).alias("own")).dropDuplicates()
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(NAME_BLOCKS - 1).cast("long")))
+    first = names.select(F.col("fence").alias("fence_a"), F.col("own").alias("block_a"), every_block.alias("block_b"))
+    second = names.select(F.col("fence").alias("fence_b"), every_block.alias("block_a"), F.col("own").alias("block_b"))
+    all_pairs = first.join(second, ["block_a", "block_b"]).where("fence_a < fence_b").select("fence_a", "fence_b")
     size_a = sizes.select(F.col("fence").alias("fence_a"), F.col("cnt").alias("a_cnt"))
     size_b = sizes.select(F.col("fence").alias("fence_b"), F.col("cnt").alias("b_cnt"))
     return (

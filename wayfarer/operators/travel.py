@@ -7,7 +7,7 @@ attraction of the device.
 Plan shape, chosen for very large sighting tables:
 
 1. Days are deduplicated inside each row (``array_distinct`` before ``explode``).
-2. Sightings of devices outside the cohort are dropped before days are expanded.
+2. Sightings of devices outside the cohort are dropped in the scan, by a bitmap of fixed size.
 3. Sighting-days are deduplicated *before* the cohort join, spread by device, hub
    and day, so a device with a huge share of sightings still takes many tasks.
 4. The join with the distinct cohort then yields distinct rows without a
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.calendar import month_id, visit_days
+from wayfarer.functions.key_filter import key_filter, may_match
 from wayfarer.operators.joins import hot_keys, skew_join
 
 AIRPORT = 0
@@ -68,8 +69,11 @@ def sighting_days(sightings: DataFrame, tz: str = "UTC") -> DataFrame:
 
 
 def of_cohort(df: DataFrame, cohort: DataFrame) -> DataFrame:
-    """The rows of ``df`` whose device is in the cohort."""
-    return df.join(cohort.select("tdid"), "tdid", "left_semi")
+    """The rows of ``df`` whose device is in the cohort, by a bitmap that the scan applies before anything is shuffled.
+
+    A few other rows may pass; the join with the cohort that follows drops them.
+    """
+    return may_match(df, [F.col("tdid")], key_filter(cohort.select("tdid")))
 
 
 def join_cohort(df: DataFrame, cohort: DataFrame, hot_fraction: float | None = None, hot: DataFrame | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.calendar import filter_month, month_id
-from wayfarer.functions.sketches import approx_distinct, lg_k_for
+from wayfarer.functions.sketches import approx_distinct, distinct_sketch
 
 VISIT_COLUMNS = ("scenery_id", "tdid", "date_id")
 
@@ -40,7 +40,7 @@ def daily_visitor_sketches(visits: DataFrame, rsd: float = 0.02) -> DataFrame:
     is estimated by unioning stored daily sketches instead of rescanning visits.
     """
     dated = visits.where(F.col("date_id").isNotNull())
-    return dated.groupBy("scenery_id", "date_id").agg(F.hll_sketch_agg("tdid", lg_k_for(rsd)).alias("sketch"))
+    return dated.groupBy("scenery_id", "date_id").agg(distinct_sketch("tdid", rsd).alias("sketch"))
 
 
 def monthly_visitors_from_sketches(daily: DataFrame) -> DataFrame:

@@ -28,23 +28,30 @@ from wayfarer.plans.tables import (
     STATION_SIGHTINGS,
     table,
 )
+from wayfarer.plans import travel as travel_plans
 from wayfarer.plans.travel import AIRPORT_VISITS_SQL, TRAIN_VISITS_SQL
 from wayfarer.schemas import TRAVEL_FACT_SCHEMA
 from wayfarer.session import new_work_dir
 from wayfarer.sources.cohort import cohort_quality_report as quality_report
 from wayfarer.sources.cohort import parse_cohort
 from wayfarer.functions.text import DECIMAL_TEXT
-from wayfarer.sources.fact_lines import FACT_FIELDS, loaded_facts, parse_fact_lines, rejected_lines
+from wayfarer.sources.fact_lines import FACT_FIELDS, MAX_TEXT_LENGTH, fact_lines, loaded_facts, parse_fact_lines, rejected_lines
 from wayfarer.sources.files import scan_lines
+from wayfarer.sources.published import PublishedTable, WarehouseTable
 from wayfarer.sources.reports import parse_combo_report
 from wayfarer.sources.warehouse import JdbcTarget, append_jdbc, append_parquet, read_month_visits, scan_month_jdbc
 from wayfarer.sources.writers import replace_output, write_delimited
 
-AIRPORT_MODE, RAILWAY_MODE, FILE_MODE = 0, 1, 2
+AIRPORT_MODE, RAILWAY_MODE, FILE_MODE, PUBLISH_MODE = 0, 1, 2, 3
 FACT_COLUMN_NAMES = tuple(name for name, _ in FACT_FIELDS)
 
 MONTHLY_AIRPORT_LOAD_SQL = AIRPORT_VISITS_SQL.replace(COHORT_PAIRS_SQL, MARCH_COHORT_SQL)
 MONTHLY_TRAIN_LOAD_SQL = TRAIN_VISITS_SQL.replace(COHORT_PAIRS_SQL, MARCH_COHORT_SQL)
+_FITS = " AND ".join(f"coalesce(length({name}), 0) <= {MAX_TEXT_LENGTH}" for name, kind in FACT_FIELDS if kind == "string")
+#: Airport and railway facts together, but for those with over-long text.
+TRAVEL_FACT_FILE_ROUND_TRIP_SQL = f"SELECT * FROM (({AIRPORT_VISITS_SQL}) UNION ALL ({TRAIN_VISITS_SQL})) WHERE {_FITS}"
+#: Both monthly loads together, on days in UTC+8.
+MONTHLY_TRAVEL_PUBLISH_SQL = f"({MONTHLY_AIRPORT_LOAD_SQL}) UNION ALL ({MONTHLY_TRAIN_LOAD_SQL})".replace("epoch_ms(t)", "epoch_ms(t + 28800000)")
 
 _TRIM = r"'^[\x00-\x20]+|[\x00-\x20]+$'"
 PARSE_COHORT_LINES_SQL = rf"""
@@ -71,6 +78,10 @@ FROM p
 """
 
 
+#: The end of a text in the library's patterns, which a full match does not need.
+_END = r"\z"
+
+
 def _fact_checks_sql() -> tuple[str, str]:
     """(typed columns, reason CASE) over ``f``, the split fields of a non-empty line."""
     from wayfarer.sources.fact_lines import FACT_FIELDS, MAX_TEXT_LENGTH
@@ -84,7 +95,7 @@ def _fact_checks_sql() -> tuple[str, str]:
             why = f"{name} is not an integer"
             typed = f"CAST(nullif({v}, '') AS INTEGER)"
         elif kind == "double":
-            bad = f"NOT (regexp_full_match({v}, '{DECIMAL_TEXT[1:-1]}') AND TRY_CAST({v} AS DOUBLE) IS NOT NULL)"
+            bad = f"NOT (regexp_full_match({v}, '{DECIMAL_TEXT.removeprefix("^").removesuffix(_END)}') AND TRY_CAST({v} AS DOUBLE) IS NOT NULL)"
             why = f"{name} is not a decimal number"
             typed = f"CAST(nullif({v}, '') AS DOUBLE)"
         elif kind == "date":
@@ -181,6 +192,37 @@ def monthly_train_load(spark: SparkSession, folder: str, month: int = DEFAULT_MO
     return monthly_travel_load(table(spark, folder, SCENIC_VISITS), table(spark, folder, STATION_SIGHTINGS), month, travel.RAILWAY)
 
 
+def load_fact_files(spark: SparkSession, path: str, facts: PublishedTable | WarehouseTable, rejects_path: str | None = None) -> None:
+    """Append the facts of escaped text files to the fact table, all of them or none; lines that do not fit go to ``rejects_path`` with the reason."""
+    parsed = parse_fact_lines(scan_lines(spark, path), escaped=True)
+    if rejects_path:
+        rejected_lines(parsed).write.parquet(rejects_path)
+    facts.append(loaded_facts(parsed))
+
+
+def travel_fact_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the airport and railway facts to text files, load these files into a fact table and return its rows."""
+    work = new_work_dir(spark, "fact-files")
+    facts = travel_plans.airport_visits(spark, folder).unionByName(travel_plans.train_visits(spark, folder))
+    fact_lines(facts).write.text(f"{work}/files")
+    fact_table = PublishedTable(f"{work}/travel_fact", TRAVEL_FACT_SCHEMA)
+    load_fact_files(spark, f"{work}/files", fact_table, f"{work}/rejects")
+    return fact_table.read(spark)
+
+
+def publish_month(visits_table: DataFrame, airports: DataFrame, stations: DataFrame, month: int, tz: str, facts: PublishedTable | WarehouseTable) -> None:
+    """Append a month's airport and railway facts, on the days of the time zone ``tz``, to the fact table: all of them or none."""
+    both = [monthly_travel_load(visits_table, rows, month, kind, tz) for rows, kind in ((airports, travel.AIRPORT), (stations, travel.RAILWAY))]
+    facts.append(both[0].unionByName(both[1]))
+
+
+def monthly_travel_publish(spark: SparkSession, folder: str, month: int = DEFAULT_MONTH, tz: str = "+08:00") -> DataFrame:
+    """Publish a month's airport and railway facts together to a new fact table and return its rows."""
+    fact_table = PublishedTable(f"{new_work_dir(spark, 'travel-publish')}/travel_fact", TRAVEL_FACT_SCHEMA)
+    publish_month(*(table(spark, folder, name) for name in (SCENIC_VISITS, AIRPORT_SIGHTINGS, STATION_SIGHTINGS)), month, tz, fact_table)
+    return fact_table.read(spark)
+
+
 @dataclass
 class FactSink:
     """Where a load appends: a warehouse table over JDBC, or a Parquet fact folder.
@@ -271,7 +313,7 @@ def jdbc_properties(settings: list[str]) -> dict[str, str]:
 def main(argv: list[str] | None = None) -> int:
     """``python -m wayfarer.plans.loading --mode 0 --month 202403 --tables DIR --fact-path OUT``."""
     parser = argparse.ArgumentParser(description="Monthly travel load or fact-file load.")
-    parser.add_argument("--mode", type=int, required=True, choices=[AIRPORT_MODE, RAILWAY_MODE, FILE_MODE])
+    parser.add_argument("--mode", type=int, required=True, choices=[AIRPORT_MODE, RAILWAY_MODE, FILE_MODE, PUBLISH_MODE], help="0 airport facts, 1 railway facts, 2 fact files, 3 airport and railway facts in one step")
     parser.add_argument("--month", type=int, default=DEFAULT_MONTH, help="yyyyMM")
     parser.add_argument("--tables", required=True, help="folder of Parquet tables (sightings, fact lines; visits unless --jdbc-url)")
     parser.add_argument("--fact-path", help="Parquet fact folder to append to")
@@ -300,7 +342,11 @@ def main(argv: list[str] | None = None) -> int:
         stations=table(spark, args.tables, STATION_SIGHTINGS),
         fact_lines=scan_lines(spark, args.fact_files) if args.fact_files else table(spark, args.tables, LOAD_LINES),
     )
-    run_travel_task(inputs, args.mode, args.month, sink, args.rejects_path, args.tz)
+    if args.mode == PUBLISH_MODE:
+        fact_table = WarehouseTable(sink.jdbc) if sink.jdbc else PublishedTable(args.fact_path, TRAVEL_FACT_SCHEMA)
+        publish_month(inputs.visits, inputs.airports, inputs.stations, args.month, args.tz, fact_table)
+    else:
+        run_travel_task(inputs, args.mode, args.month, sink, args.rejects_path, args.tz)
     return 0
 
 

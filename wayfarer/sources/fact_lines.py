@@ -6,6 +6,10 @@ integers for the four id columns, decimal numbers for the coordinates, a
 ``yyyy-MM-dd`` date, and at most :data:`MAX_TEXT_LENGTH` characters for text.
 An empty field is NULL. Lines that fail are returned with the first failed test
 as the reason, so a load never drops a line silently.
+
+Files that this library writes itself are escaped (:func:`fact_lines`), so that every value comes back as it was: a
+backslash stands before a backslash, ``c`` for a comma, ``n`` and ``r`` for the line breaks, and ``N`` for NULL.
+They hold no other comma or line break, so they are split just like the others.
 """
 
 from __future__ import annotations
@@ -37,7 +41,36 @@ FACT_FIELDS = (
     ("date_id", "date"),
 )
 
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+
+_ESCAPES = ((",", r"\c"), ("\n", r"\n"), ("\r", r"\r"))
+_NULL = r"\N"
+#: Decimal values that are not written as numbers.
+_NOT_FINITE = ("NaN", "Infinity", "-Infinity")
+
+
+def _escaped(value: Column) -> Column:
+    value = F.replace(value.cast("string"), F.lit("\\"), F.lit("\\\\"))
+    for plain, escape in _ESCAPES:
+        value = F.replace(value, F.lit(plain), F.lit(escape))
+    return F.coalesce(value, F.lit(_NULL))
+
+
+def _unescaped(field: Column) -> Column:
+    """What was escaped; between doubled backslashes, which are split off first, every backslash begins an escape."""
+
+    def plain(part: Column) -> Column:
+        for value, escape in _ESCAPES:
+            part = F.replace(part, F.lit(escape), F.lit(value))
+        return part
+
+    return F.when(field != _NULL, F.array_join(F.transform(F.split(field, r"\\\\", -1), plain), "\\"))
+
+
+def fact_lines(facts: DataFrame) -> DataFrame:
+    """Fact rows as escaped text lines, in the column ``line``; doubles are written so that they come back exactly."""
+    return facts.select(F.concat_ws(",", *[_escaped(F.col(name)) for name, _ in FACT_FIELDS]).alias("line"))
 
 
 def _field_check(name: str, kind: str, value: Column, max_text: int) -> tuple[Column, Column, str]:
@@ -58,8 +91,11 @@ def _field_check(name: str, kind: str, value: Column, max_text: int) -> tuple[Co
     return value, bad, f"{name} is longer than {max_text} characters"
 
 
-def parse_fact_lines(lines: DataFrame, line_col: str = "line", max_text: int = MAX_TEXT_LENGTH) -> DataFrame:
-    """Typed fact columns plus ``line`` and ``reason`` (NULL when the line loads)."""
+def parse_fact_lines(lines: DataFrame, line_col: str = "line", max_text: int = MAX_TEXT_LENGTH, escaped: bool = False) -> DataFrame:
+    """Typed fact columns plus ``line`` and ``reason`` (NULL when the line loads).
+
+    With ``escaped``, the lines are those of :func:`fact_lines`.
+    """
     fields = split_fields(F.col(line_col), ",")
     n = len(FACT_FIELDS)
     reason = F.when(
@@ -68,9 +104,10 @@ def parse_fact_lines(lines: DataFrame, line_col: str = "line", max_text: int = M
     )
     values = []
     for i, (name, kind) in enumerate(FACT_FIELDS):
-        raw = F.get(fields, i)
-        present = F.coalesce(F.length(raw) > 0, F.lit(False))
+        raw = _unescaped(F.get(fields, i)) if escaped else F.get(fields, i)
+        present = raw.isNotNull() if escaped else F.coalesce(F.length(raw) > 0, F.lit(False))
         parsed, bad, why = _field_check(name, kind, raw, max_text)
+        bad = bad & ~raw.isin(*_NOT_FINITE) if escaped and kind == "double" else bad
         reason = reason.when(present & bad, F.lit(why))
         values.append(F.when(present, parsed).cast(kind).alias(name))
     return drop_empty_lines(lines, line_col).select(*values, F.col(line_col).alias("line"), reason.alias("reason"))

@@ -4,38 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from wayfarer.functions.text import INTEGER_TEXT, split_fields
+from wayfarer.functions.text import INTEGER_TEXT, split_fields, strict_int
 from wayfarer.sources.files import drop_empty_lines, scan_lines
 
 #: Column orders in which residency text is delivered.
 DEVICE_TIMES_CITY = ("tdid", "times", "city")
 DEVICE_CITY_TIMES = ("tdid", "city", "times")
 
-_RESIDENCY_TYPES = {"tdid": T.StringType(), "city": T.StringType(), "times": T.IntegerType()}
-
-
-def residency_schema(order: tuple[str, str, str] = DEVICE_TIMES_CITY) -> T.StructType:
-    """Declared schema of a residency delivery in the given column order."""
-    return T.StructType([T.StructField(name, _RESIDENCY_TYPES[name]) for name in order])
-
 
 def parse_residency_lines(lines: DataFrame, order: tuple[str, str, str] = DEVICE_TIMES_CITY, line_col: str = "line") -> DataFrame:
-    """Parse comma-separated residency lines with a declared schema, failing on a line that does not fit.
+    """Parse comma-separated residency lines, failing on a line that does not have three fields or an integer ``times``.
 
-    ``times`` is read as an integer, so ``'07'`` becomes 7. The output columns are
+    ``times`` is read as an integer, so ``'07'`` becomes 7; text stays as it is, empty text and quotes included. The output columns are
     ``tdid, times, city`` whatever the delivery order.
     """
-    schema = residency_schema(order)
-    parsed = lines.select(F.from_csv(F.col(line_col), schema.simpleString(), {"mode": "FAILFAST"}).alias("r"))
-    return parsed.select(F.col("r.tdid").alias("tdid"), F.col("r.times").alias("times"), F.col("r.city").alias("city"))
+    fields = split_fields(F.col(line_col), ",")
+    failure = F.raise_error(F.concat(F.lit("residency line does not have three fields: '"), F.col(line_col), F.lit("'")))
+    named = lines.select(F.when(F.size(fields) == len(order), fields).otherwise(failure.cast("array<string>")).alias("f"))
+    field = lambda name: F.get("f", F.lit(order.index(name)))
+    return named.select(field("tdid").alias("tdid"), strict_int(field("times"), "times").alias("times"), field("city").alias("city"))
 
 
 def read_residency_text(spark: SparkSession, path: str, order: tuple[str, str, str] = DEVICE_TIMES_CITY) -> DataFrame:
-    """Read residency text files with a declared schema (no inference pass), failing on malformed lines."""
-    df = spark.read.schema(residency_schema(order)).option("mode", "FAILFAST").csv(path)
-    return df.select("tdid", "times", "city")
+    """Read residency text files, failing on malformed lines; empty lines are skipped."""
+    return parse_residency_lines(scan_lines(spark, path), order)
 
 
 def parse_combo_report(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -52,8 +45,8 @@ def parse_combo_report(lines: DataFrame, line_col: str = "line") -> DataFrame:
     failure = F.raise_error(F.concat(F.lit("report line lacks times and count: '"), F.col(line_col), F.lit("'")))
     return drop_empty_lines(lines, line_col).select(
         F.when(ok, F.array_join(F.slice(tokens, 1, first_int - 1), ",")).otherwise(failure.cast("string")).alias("cities"),
-        F.get(tokens, first_int - 1).cast("int").alias("times"),
-        count_text.cast("int").alias("tdid_cnt"),
+        strict_int(F.get(tokens, first_int - 1), "times").alias("times"),
+        strict_int(count_text, "device count").alias("tdid_cnt"),
     )
 
 
