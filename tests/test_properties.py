@@ -152,10 +152,10 @@ def test_fact_line_rules_match_python(spark, rows):
     )
 )
 def test_brand_rule_matches_python(spark, rows):
-    from wayfarer.functions.brands import BrandDictionary, with_normalized_brand
+    from wayfarer.functions.brands import with_normalized_brand
 
     entries = [(1, "Sun Inn", "MID"), (2, "", "MID"), (3, "Sun", "BUDGET"), (4, "Moon", "MID")]
-    dictionary = BrandDictionary.from_rows(entries)
+    dictionary = spark.createDataFrame(entries, "priority long, brand string, tier string")
     brands = [(b if b is None else "".join(b), t) for b, t in rows]
 
     def rule(brand, type_small):

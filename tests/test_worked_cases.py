@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.errors.exceptions.base import PySparkException
 
 from tests.helpers import normalise
-from wayfarer.functions.brands import BrandDictionary
 from wayfarer.functions.calendar import filter_month, instant_day
 from wayfarer.operators import combinations, hotels, overlap, residency, travel
 from wayfarer.sources.cohort import parse_cohort
@@ -95,7 +94,8 @@ def test_subset_size_limit_fails(spark):
         combinations.tie_subset_support(spark.createDataFrame(data, RES_SCHEMA)).collect()
 
 
-BRANDS = BrandDictionary.from_rows([(1, "Sun Inn", "MID"), (2, "Sun", "BUDGET")])
+def brand_entries(spark, rows=((1, "Sun Inn", "MID"), (2, "Sun", "BUDGET"))):
+    return spark.createDataFrame(list(rows), "priority long, brand string, tier string")
 
 
 @pytest.mark.parametrize(
@@ -112,12 +112,20 @@ BRANDS = BrandDictionary.from_rows([(1, "Sun Inn", "MID"), (2, "Sun", "BUDGET")]
 )
 def test_brand_rule(spark, brand, type_small, out_brand, out_type):
     df = spark.createDataFrame([("P1", brand, type_small)], "poiid string, brand string, type_small string")
-    got = hotels.with_normalized_brand(df, BRANDS).select("norm_brand", "norm_type").collect()[0]
+    got = hotels.with_normalized_brand(df, brand_entries(spark)).select("norm_brand", "norm_type").collect()[0]
     assert tuple(got) == (out_brand, out_type)
 
 
+def test_large_dictionary(spark):
+    entries = spark.range(50_000).selectExpr("id + 1 AS priority", "concat('Inn ', id, '.') AS brand", "'MID' AS tier")
+    texts = [("Inn 49999.", "Inn 49999."), ("old Inn 7. and Inn 3. West", "Inn 3."), ("Inn 50000.", ""), ("Inn 12", "")]
+    df = spark.createDataFrame([(text, "MID", expected) for text, expected in texts], "brand string, type_small string, expected string")
+    assert all(r.norm_brand == r.expected for r in hotels.with_normalized_brand(df, entries).collect())
+    assert hotels.with_normalized_brand(df, entries.limit(0)).where("norm_brand = brand AND norm_type = 'MID'").count() == 4
+
+
 def test_empty_dictionary_entry_never_matches(spark):
-    brands = BrandDictionary.from_rows([(1, "", "MID"), (2, "Sun", "MID")])
+    brands = brand_entries(spark, [(1, "", "MID"), (2, "Sun", "MID")])
     df = spark.createDataFrame([("P1", "Moonlight", "x;MID")], "poiid string, brand string, type_small string")
     assert tuple(hotels.with_normalized_brand(df, brands).select("norm_brand", "norm_type").first()) == ("", "x;MID")
 
@@ -173,7 +181,7 @@ def test_hotel_stays_drop_missing_coordinates_and_keep_null_text(spark):
     )
     cohort = spark.createDataFrame([("d1", 7)], "tdid string, scenery_id int")
     coords = spark.createDataFrame([("H1", 120.0, 31.0)], "poiid string, lng double, lat double")
-    got = hotels.hotel_stays(sightings, cohort, coords, BRANDS).collect()
+    got = hotels.hotel_stays(sightings, cohort, coords, brand_entries(spark)).collect()
     assert len(got) == 1
     row = got[0]
     assert (row.poiid, row.name, row.brand, row.type_name, row.price, row.district) == ("H1", "nullable inn", "Sun Inn", "MID", "", "")
@@ -191,7 +199,7 @@ def test_pick_hotel_star_classes(spark):
         ],
         HOTEL_SCHEMA,
     )
-    got = {r.tdid: r.poiid for r in hotels.pick_hotel(sightings, BRANDS).collect()}
+    got = {r.tdid: r.poiid for r in hotels.pick_hotel(sightings, brand_entries(spark)).collect()}
     assert got == {"d1": "H3", "d2": "H5"}
 
 
@@ -311,7 +319,6 @@ def test_skew_join_equals_plain_join(spark):
 def test_facts_with_salted_joins(spark, data_root):
     import os
 
-    from wayfarer.functions.brands import load_brand_dictionary
     from wayfarer.sources.cohort import cohort_pairs
 
     folder = os.path.join(data_root, "sf0.01")
@@ -320,7 +327,7 @@ def test_facts_with_salted_joins(spark, data_root):
     plain = travel.airport_visits(read("airport_sightings"), cohort)
     salted = travel.airport_visits(read("airport_sightings"), cohort, hot_fraction=0.001)
     assert normalise(salted.collect()) == normalise(plain.collect())
-    brands = load_brand_dictionary(read("brand_entries"))
+    brands = read("brand_entries")
     args = (read("hotel_sightings"), cohort, read("poi_points"), brands)
     assert normalise(hotels.hotel_stays(*args, hot_fraction=0.01).collect()) == normalise(hotels.hotel_stays(*args).collect())
 

@@ -1,6 +1,6 @@
 """Column-level building blocks shared by the operators."""
 
-from wayfarer.functions.brands import BrandDictionary, first_match, load_brand_dictionary, star_class, with_normalized_brand
+from wayfarer.functions.brands import first_matches, star_class, with_normalized_brand
 from wayfarer.functions.calendar import (
     filter_month,
     in_month,
@@ -22,7 +22,6 @@ from wayfarer.functions.text import (
 )
 
 __all__ = [
-    "BrandDictionary",
     "approx_distinct",
     "combination_key",
     "explode_subsets",
@@ -30,9 +29,8 @@ __all__ = [
     "in_month",
     "instant_day",
     "is_integer_text",
-    "first_match",
+    "first_matches",
     "lg_k_for",
-    "load_brand_dictionary",
     "month_bounds",
     "month_id",
     "select_by_mask",

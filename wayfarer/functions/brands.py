@@ -1,9 +1,8 @@
 """Hotel brand normalisation and star classes.
 
-The brand dictionary is a small, fixed table ``(priority, brand, tier)``. It is
-loaded once on the driver behind an explicit size check and inlined as a
-literal array, so every executor applies the rule as a JVM expression without
-a join; the rule is a substring match, which no equi-join can express.
+The brand dictionary is a table (``priority``, ``brand``, ``tier``) of any size. Whether an entry is part of a brand text
+is found by equality joins: each distinct text is cut into its substrings of the lengths that entries have, and these are
+joined with the entries. Only distinct texts are cut, and there are far fewer of them than sightings.
 
 Rule (applied per row):
 
@@ -18,88 +17,51 @@ Rule (applied per row):
 
 from __future__ import annotations
 
-import json
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest dictionary inlined into expressions; bigger inputs are rejected.
-MAX_DICTIONARY_ENTRIES = 5_000
-
 #: Star-class labels searched for in the brand text, with their class:
 #: five-star, four-star and three-star hotel.
 STAR_LABELS = (("五星级宾馆", 5), ("四星级宾馆", 4), ("三星级宾馆", 3))
 
 
-@dataclass(frozen=True)
-class BrandDictionary:
-    """Dictionary entries in priority order, and the tier labels they use."""
-
-    entries: tuple[tuple[str, str], ...]
-    tiers: tuple[str, ...]
-
-    @classmethod
-    def from_rows(cls, rows) -> "BrandDictionary":
-        ordered = sorted(rows, key=lambda r: r[0])
-        tiers = tuple(sorted({r[2] for r in ordered if r[2] is not None}))
-        entries = tuple((r[1], r[2]) for r in ordered if r[1])
-        return cls(entries=entries, tiers=tiers)
-
-
-def load_brand_dictionary(entries: DataFrame, max_entries: int = MAX_DICTIONARY_ENTRIES) -> BrandDictionary:
-    """Bring a ``(priority, brand, tier)`` table to the driver, refusing oversized input."""
-    rows = entries.select("priority", "brand", "tier").limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        raise ValueError(f"brand dictionary has more than {max_entries} entries; it is meant to be a small lookup table")
-    return BrandDictionary.from_rows([(r["priority"], r["brand"], r["tier"]) for r in rows])
-
-
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _entries(dictionary: BrandDictionary) -> Column:
-    """The entries as one array literal: a JSON text that the optimizer folds into a constant,
-    which keeps plan construction to a single expression however long the dictionary is."""
-    text = json.dumps([{"brand": n, "tier": tier} for n, tier in dictionary.entries], ensure_ascii=False)
-    return F.from_json(F.lit(text), "array<struct<brand:string,tier:string>>")
-
-
-def first_match(brand: str | Column, dictionary: BrandDictionary) -> Column:
-    """The first entry, in priority order, whose brand is a substring of ``brand`` (NULL if none)."""
-    b = _col(brand)
-    return F.get(F.filter(_entries(dictionary), lambda e: b.contains(e["brand"])), 0)
-
-
-def names_a_tier(type_small: str | Column, dictionary: BrandDictionary) -> Column:
-    """True when the category text contains one of the dictionary's tier labels (False for NULL)."""
-    t = _col(type_small)
-    if not dictionary.tiers:
-        return F.lit(False)
-    tiers = F.from_json(F.lit(json.dumps(list(dictionary.tiers), ensure_ascii=False)), "array<string>")
-    return F.coalesce(F.exists(tiers, lambda x: F.coalesce(t.contains(x), F.lit(False))), F.lit(False))
+def first_matches(texts: DataFrame, entries: DataFrame) -> DataFrame:
+    """For each distinct ``text`` that contains the non-empty brand of an entry, the one with the smallest priority, as ``match``."""
+    named = entries.where(F.length("brand") > 0).select("priority", "brand", "tier")
+    lengths = named.select(F.collect_set(F.char_length("brand"))).scalar()  # no more values than the longest text has characters
+    cut = lambda start: F.transform("lengths", lambda n: F.col("text").substr(start, n))
+    parts = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.char_length("text")), cut)))
+    known = texts.select("text").where(F.length("text") > 0).dropDuplicates().withColumn("lengths", lengths)
+    found = known.select("text", F.explode(parts).alias("brand")).join(named, "brand")
+    return found.groupBy("text").agg(F.min(F.struct("priority", "brand", "tier")).alias("match"))
 
 
 def with_normalized_brand(
     df: DataFrame,
-    dictionary: BrandDictionary,
+    entries: DataFrame,
     brand: str = "brand",
     type_small: str = "type_small",
     out_brand: str = "norm_brand",
     out_type: str = "norm_type",
+    texts: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the canonical brand and type columns under the module's rule.
+    """Add the canonical brand and type columns under the module's rule; their names may replace the input columns.
 
-    The dictionary scan runs once per row into a helper column that both
-    outputs read, and the output names may replace the input columns.
+    ``texts`` may name a cheaper table than ``df`` that has all its brand texts in the same column.
     """
-    matched = df.select("*", first_match(brand, dictionary).alias("__match"), names_a_tier(type_small, dictionary).alias("__tiered"))
-    match, tiered = F.col("__match"), F.col("__tiered")
+    matches = first_matches((df if texts is None else texts).select(F.col(brand).alias("text")), entries)
+    tiers = entries.select(F.collect_set("tier")).scalar()  # a handful of labels
+    rows = df.withColumns({"__text": F.col(brand), "__tiers": tiers}).join(matches.select(F.col("text").alias("__text"), F.col("match").alias("__match")), "__text", "left")
+    match = F.col("__match")
+    tiered = F.coalesce(F.exists("__tiers", lambda tier: F.coalesce(F.col(type_small).contains(tier), F.lit(False))), F.lit(False))
     norm_brand = F.when(~tiered, F.col(brand)).when(match.isNull(), F.lit("")).otherwise(match["brand"])
     norm_type = F.when(tiered & match.isNotNull(), match["tier"]).otherwise(F.col(type_small))
     kept = [c for c in df.columns if c not in (out_brand, out_type)]
-    return matched.select(*kept, norm_brand.alias(out_brand), norm_type.alias(out_type))
+    return rows.select(*kept, norm_brand.alias(out_brand), norm_type.alias(out_type))
 
 
 def star_class(brand: str | Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.functions.brands import BrandDictionary, star_class, with_normalized_brand
+from wayfarer.functions.brands import star_class, with_normalized_brand
 from wayfarer.functions.calendar import instant_day, visit_days
 from wayfarer.operators.joins import hot_keys, skew_join
 from wayfarer.operators.travel import of_cohort
@@ -38,7 +38,7 @@ HOTEL_FACT_COLUMNS = (
 BLANKED_COLUMNS = ("name", "brand", "price", "type_name", "province", "city", "district")
 
 
-def normalize_brands(sightings: DataFrame, dictionary: BrandDictionary) -> DataFrame:
+def normalize_brands(sightings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Distinct (poiid, brand, type_small) with their canonical brand and type."""
     distinct = sightings.select("poiid", "brand", "type_small").dropDuplicates()
     return with_normalized_brand(distinct, dictionary)
@@ -65,7 +65,7 @@ def hotel_stays(
     sightings: DataFrame,
     cohort: DataFrame,
     coords: DataFrame,
-    dictionary: BrandDictionary,
+    dictionary: DataFrame,
     tz: str = "UTC",
     hot_fraction: float | None = None,
 ) -> DataFrame:
@@ -75,7 +75,7 @@ def hotel_stays(
     """
     rows = sightings.select("tdid", "poiid", "name", "brand", "price", "type_small", "province", "city", "district", "sentTime")
     pairs = cohort.select("tdid", "scenery_id").dropDuplicates()
-    rows = with_normalized_brand(of_cohort(rows, pairs), dictionary, out_brand="brand", out_type="type_name")
+    rows = with_normalized_brand(of_cohort(rows, pairs), dictionary, out_brand="brand", out_type="type_name", texts=sightings)
     days = rows.select(
         "tdid",
         "poiid",
@@ -121,7 +121,7 @@ def pick_by_star_class(candidates: DataFrame, keys, order, brand: str = "brand")
     )
 
 
-def pick_hotel(sightings: DataFrame, dictionary: BrandDictionary, tz: str = "UTC") -> DataFrame:
+def pick_hotel(sightings: DataFrame, dictionary: DataFrame, tz: str = "UTC") -> DataFrame:
     """One hotel per device and day, chosen by the star class named in its brand.
 
     Candidates are the distinct (poiid, brand, type_small) a device was seen at
@@ -138,7 +138,7 @@ def pick_hotel(sightings: DataFrame, dictionary: BrandDictionary, tz: str = "UTC
         .agg(F.min("t").alias("position"))
     )
     picked = pick_by_star_class(candidates, ["tdid", "date_id"], ["position", "poiid", "brand", "type_small"])
-    normalized = with_normalized_brand(picked, dictionary, out_brand="brand", out_type="type_name")
+    normalized = with_normalized_brand(picked, dictionary, out_brand="brand", out_type="type_name", texts=sightings)
     return normalized.select("tdid", "date_id", "poiid", "brand", "type_name")
 
 

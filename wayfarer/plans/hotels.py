@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfarer.functions.brands import load_brand_dictionary
 from wayfarer.operators import activity
 from wayfarer.operators import hotels as ops
 from wayfarer.operators.travel import of_cohort
@@ -113,7 +112,7 @@ GROUP BY province, city, CAST(epoch_ms(t) AS DATE)
 
 
 def _dictionary(spark: SparkSession, folder: str):
-    return load_brand_dictionary(table(spark, folder, BRAND_ENTRIES))
+    return table(spark, folder, BRAND_ENTRIES)
 
 
 def hotel_stays(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
@@ -164,7 +163,7 @@ def run_hotel_stays(
 ) -> DataFrame:
     """Build hotel facts and replace the output of any earlier run with headerless delimited text."""
     facts = ops.hotel_stays(
-        scan_parquet(spark, sightings_path), read_cohort(spark, cohort_path), coords, load_brand_dictionary(dictionary_table), tz
+        scan_parquet(spark, sightings_path), read_cohort(spark, cohort_path), coords, dictionary_table, tz
     )
     replace_output(facts, output, fmt="text", sep=sep)
     return facts
