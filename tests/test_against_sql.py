@@ -19,6 +19,8 @@ CASES = {
     "normalize_brands": (hotels.normalize_brands, hotels.NORMALIZE_BRANDS_SQL),
     "pick_hotel": (hotels.pick_hotel, hotels.PICK_HOTEL_SQL),
     "hotel_choice_by_scenery": (hotels.hotel_choice_by_scenery, hotels.HOTEL_CHOICE_BY_SCENERY_SQL),
+    "hotel_choice_tier_share": (hotels.hotel_choice_tier_share, hotels.HOTEL_CHOICE_TIER_SHARE_SQL),
+    "yearly_residency_build": (residency.yearly_residency_build, residency.YEARLY_RESIDENCY_BUILD_SQL),
     "hotel_coverage_gaps": (hotels.hotel_coverage_gaps, hotels.HOTEL_COVERAGE_GAPS_SQL),
     "hotel_city_occupancy": (hotels.hotel_city_occupancy, hotels.HOTEL_CITY_OCCUPANCY_SQL),
     "parse_cohort_lines": (loading.parse_cohort_lines, loading.PARSE_COHORT_LINES_SQL),

@@ -15,7 +15,7 @@ import argparse
 import inspect
 import sys
 
-from wayfarer.plans import audience, hotels, loading, reports, residency, travel, visits
+from wayfarer.plans import audience, hotels, journeys, loading, reports, residency, travel, visits
 from wayfarer.session import build_session
 from wayfarer.sources.writers import replace_output
 from wayfarer.streaming import jobs as streams
@@ -40,6 +40,14 @@ JOBS = {
     "fact_file_load_summary": loading.fact_file_load_summary,
     "monthly_airport_load": loading.monthly_airport_load,
     "monthly_train_load": loading.monthly_train_load,
+    "travel_fact_file_round_trip": loading.travel_fact_file_round_trip,
+    "monthly_travel_publish": loading.monthly_travel_publish,
+    "visit_arrival_hubs": journeys.visit_arrival_hubs,
+    "visitor_trips": journeys.visitor_trips,
+    "hub_journey_flows": journeys.hub_journey_flows,
+    "implausible_devices": journeys.implausible_devices,
+    "hotel_choice_tier_share": hotels.hotel_choice_tier_share,
+    "yearly_residency_build": residency.yearly_residency_build,
     "monthly_cohort": visits.monthly_cohort,
     "visit_dedupe": visits.visit_dedupe,
     "daily_scenery_visitors": visits.daily_scenery_visitors,

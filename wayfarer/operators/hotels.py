@@ -142,6 +142,19 @@ def pick_hotel(sightings: DataFrame, dictionary: DataFrame, tz: str = "UTC") ->
     return normalized.select("tdid", "date_id", "poiid", "brand", "type_name")
 
 
+def choice_tier_share(choices: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per attraction and canonical tier (``''`` for none), the devices that chose a hotel of it, and their share of all its guests.
+
+    ``choices`` holds ``scenery_id``, ``tdid`` and ``type_name``. A device that chose several tiers counts in each.
+    """
+    tiers = entries.select(F.col("tier").alias("type_name"), "tier").dropDuplicates()
+    chosen = choices.select("scenery_id", "tdid", "type_name").dropDuplicates().join(tiers, "type_name", "left")
+    chosen = chosen.select("scenery_id", "tdid", F.coalesce("tier", F.lit("")).alias("tier")).dropDuplicates()
+    guests = chosen.select("scenery_id", "tdid").dropDuplicates().groupBy("scenery_id").agg(F.count("*").alias("guests"))
+    devices = chosen.groupBy("scenery_id", "tier").agg(F.count("*").alias("devices"))
+    return devices.join(guests, "scenery_id").select("scenery_id", "tier", "devices", "guests", (F.col("devices") / F.col("guests")).alias("share"))
+
+
 def hotel_coverage_gaps(sightings: DataFrame, coords: DataFrame) -> DataFrame:
     """Hotels sighted but absent from the coordinates export, with their rows and devices.
 

@@ -13,9 +13,12 @@ bounded by the city vocabulary rather than by the device's row count.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfarer.functions.calendar import visit_days
 from wayfarer.functions.sketches import approx_distinct
 from wayfarer.functions.text import strict_int
 
@@ -193,3 +196,14 @@ def concat_by_key(df: DataFrame, key: str = "tdid", value: str = "city", sep: st
     )
     expanded = F.flatten(F.transform("__bag", lambda e: F.array_repeat(e["v"], e["n"].cast("int"))))
     return gathered.select(key, F.array_join(expanded, sep).alias(out_col))
+
+
+def yearly_residency(sightings: list[DataFrame], year: int) -> DataFrame:
+    """Residency rows of a year: for each device and city, the number of distinct UTC days seen there, as decimal text.
+
+    ``sightings`` have ``tdid``, ``city`` and ``sentTime``; rows without city do not count. Days are made distinct before
+    they are counted for each device and city, so a very active device takes many tasks.
+    """
+    days = [s.where("city IS NOT NULL").select("tdid", "city", F.explode(visit_days("sentTime")).alias("day")) for s in sightings]
+    seen = reduce(DataFrame.unionByName, days).where(F.year("day") == year).dropDuplicates()
+    return seen.groupBy("tdid", "city").agg(F.count("*").cast("string").alias("times"))

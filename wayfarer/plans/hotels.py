@@ -95,6 +95,13 @@ SELECT c.scenery_id, p.tdid, p.date_id, p.poiid, p.brand, p.type_name
 FROM picked p JOIN cohort c ON c.tdid = p.tdid
 """
 
+#: Shares of each attraction's hotel guests by the canonical tier of the hotels they chose.
+HOTEL_CHOICE_TIER_SHARE_SQL = f"""
+WITH choices AS (SELECT DISTINCT scenery_id, tdid, CASE WHEN type_name IN (SELECT tier FROM brand_entries) THEN type_name ELSE '' END AS tier FROM ({HOTEL_CHOICE_BY_SCENERY_SQL})),
+guests AS (SELECT scenery_id, count(DISTINCT tdid) AS guests FROM choices GROUP BY scenery_id)
+SELECT scenery_id, tier, count(*) AS devices, guests, count(*) / guests AS share FROM choices JOIN guests USING (scenery_id) GROUP BY scenery_id, tier, guests
+"""
+
 #: Hotels sighted but missing from the coordinates export, with their rows and devices.
 HOTEL_COVERAGE_GAPS_SQL = """
 SELECT poiid, CAST(count(*) AS BIGINT) AS sighting_rows, CAST(count(DISTINCT tdid) AS BIGINT) AS devices
@@ -141,6 +148,11 @@ def hotel_choice_by_scenery(spark: SparkSession, folder: str, tz: str = "UTC") -
     return picked.join(cohort, "tdid").select("scenery_id", "tdid", "date_id", "poiid", "brand", "type_name")
 
 
+def hotel_choice_tier_share(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Per attraction, the share of its hotel guests who chose a hotel of each canonical tier."""
+    return ops.choice_tier_share(hotel_choice_by_scenery(spark, folder, tz), _dictionary(spark, folder))
+
+
 def hotel_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Hotels without coordinates, with their traffic."""
     return ops.hotel_coverage_gaps(table(spark, folder, HOTEL_SIGHTINGS), table(spark, folder, POI_POINTS))

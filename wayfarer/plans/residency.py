@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfarer.operators import combinations, overlap, residency as ops
-from wayfarer.plans.tables import RESIDENCY, table
+from wayfarer.plans.tables import AIRPORT_SIGHTINGS, HOTEL_SIGHTINGS, RESIDENCY, STATION_SIGHTINGS, sighting_instants_sql, table
+from wayfarer.session import new_work_dir
+from wayfarer.sources.files import table_path
 from wayfarer.sources.writers import replace_output, write_delimited, write_parquet
 
 #: Residency rows with times as an integer.
@@ -236,3 +238,19 @@ def run_parquet_reports(spark: SparkSession, residency: DataFrame, output: str,
     for name, df in results.items():
         replace_output(df, f"{output}/{name}")
     return results
+
+
+_SOURCES = (AIRPORT_SIGHTINGS, STATION_SIGHTINGS, HOTEL_SIGHTINGS)
+_CITY_INSTANTS_SQL = " UNION ALL ".join(f"({sighting_instants_sql(name, 'tdid, city')})" for name in _SOURCES)
+#: Distinct days of 2024 on which each device was seen in each city.
+YEARLY_RESIDENCY_BUILD_SQL = f"""
+SELECT tdid, city, CAST(count(DISTINCT CAST(epoch_ms(t) AS DATE)) AS VARCHAR) AS times
+FROM ({_CITY_INSTANTS_SQL}) WHERE city IS NOT NULL AND year(epoch_ms(t)) = 2024 GROUP BY tdid, city
+"""
+
+
+def yearly_residency_build(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
+    """Build a year's residency table from device sightings, store it as the residency jobs read it, and return it."""
+    target = new_work_dir(spark, "yearly-residency")
+    ops.yearly_residency([table(spark, folder, name) for name in _SOURCES], year).write.parquet(table_path(target, RESIDENCY))
+    return table(spark, target, RESIDENCY).select("tdid", "city", "times")
