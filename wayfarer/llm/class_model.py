@@ -42,8 +42,8 @@ ALL_CLASSES = END_CLASS + 1
 NO_CLASS = ALL_CLASSES
 #: Exchange ends when the log-likelihood grows by less than this for each bigram.
 SETTLED = 0.001
-#: Parts in which the neighbours of a core word are counted.
-PARTS = 64
+#: Words in texts whose neighbours a task weighs before it hands the sums on.
+WEIGHED_AT_ONCE = 1 << 20
 #: Distinct words a task counts before it hands them on.
 COUNTED_AT_ONCE = 1_000_000
 #: The number of text ends. Rare words have those from -1 down to the one above it, by class.
@@ -88,25 +88,29 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)
 
 
-def _sums(table: DataFrame, keys) -> DataFrame:
-    """``key`` and ``n``: sums of the weights by the whole numbers that ``keys`` returns for a batch, with weights."""
+def _steps(classes: np.ndarray, width: int) -> np.ndarray:
+    """Each word's class and that of the word before, as the number of a cell. Each text begins after the end of another."""
+    found = classes.astype(np.int64)
+    return np.append(END_CLASS, found)[:-1] * width + found
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                found, weights = keys(batch)
-                values, at = np.unique(found, return_inverse=True)
-                n = np.bincount(at, weights, len(values)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(values, pa.int64()), pa.array(n, pa.int64())], ["key", "n"])
 
-    return table.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+def _counted(texts: DataFrame, size: int, cells) -> np.ndarray:
+    """A square matrix of how often ``cells`` returns each cell's number for the numbers of texts.
 
+    Each task counts in a matrix of its own, so that no more than that leaves it.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size * size, np.int64)
+        for batch in batches:
+            total += np.bincount(cells(_flat(batch.column(0))[0]), minlength=size * size)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["cell", "n"])
 
-def _matrix(sums: DataFrame, size: int) -> np.ndarray:
-    rows = sums.toArrow()
-    cells = np.zeros(size * size)
-    cells[rows["key"].to_numpy()] = rows["n"].to_numpy()
-    return cells.reshape(size, size)
+    rows = texts.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    matrix = np.zeros(size * size)
+    matrix[rows["cell"].to_numpy()] = rows["n"].to_numpy()
+    return matrix.reshape(size, size)
 
 
 def _entropy(x: np.ndarray) -> np.ndarray:
@@ -163,70 +167,46 @@ def _numbered(words: DataFrame) -> DataFrame:
     return ordered.select("word", "n", (start + F.col("id").bitwiseAND((1 << 33) - 1)).cast("int").alias("number"))
 
 
-def _neighbours(texts: DataFrame) -> DataFrame:
-    """How often (``n``) each ``word`` has another one ``beside`` it: twice the other's number, plus 1 if it follows."""
-
-    def pairs(numbers: np.ndarray) -> np.ndarray:
-        before, after = np.append(END_NUMBER, numbers[:-1]), numbers
-        both = ((before, after, 1), (after, before, 0))
-        return np.concatenate([(own[own >= 0] << 32) + (other[own >= 0] - END_NUMBER) * 2 + side for own, other, side in both])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                keys, n = np.unique(pairs(_flat(batch.column(0))[0].astype(np.int64)), return_counts=True)
-                columns = [pa.array((keys >> 32).astype(np.int32)), pa.array((keys & 0xFFFFFFFF) + 2 * END_NUMBER), pa.array(n)]
-                yield pa.RecordBatch.from_arrays(columns, ["word", "beside", "n"])
-
-    part = F.when(F.col("word") < CORE_WORDS, F.pmod(F.hash("beside"), F.lit(PARTS))).otherwise(0)
-    rows = texts.select("numbers").mapInArrow(count, "word int, beside long, n long").withColumn("part", part)
-    counted = rows.repartition("word", "part").groupBy("word", "part", "beside").agg(F.sum("n").alias("n"))
-    return stored(counted.sortWithinPartitions("word").select("word", "beside", "n"), "neighbours")
-
-
-def _learned(neighbours: DataFrame, n_words: int) -> np.ndarray:
+def _learned(texts: DataFrame, n_words: int) -> np.ndarray:
     """The class of each word that is not rare, by number, then those of rare words and text ends, from the last back."""
-    share = neighbours.sparkSession.sparkContext.broadcast
+    share = texts.sparkSession.sparkContext.broadcast
     n_core = min(CORE_WORDS, n_words)
     fixed = np.arange(CLASSES, ALL_CLASSES, dtype=np.int8)[::-1]
+    width = NO_CLASS + 1
 
-    def core_bigrams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        word, beside, n = (c.to_numpy() for c in batch.columns)
-        return word * n_core + (beside >> 1), n
-
-    both = (F.col("word") < n_core) & F.col("beside").between(0, 2 * n_core - 1) & (F.col("beside") % 2 == 1)
-    core = exchange(_matrix(_sums(neighbours.where(both), core_bigrams), n_core))
-    of = np.concatenate([core, np.full(n_words - n_core, NO_CLASS), fixed]).astype(np.int8)
+    def core_bigrams(numbers: np.ndarray) -> np.ndarray:
+        before, after = numbers[:-1].astype(np.int64), numbers[1:]
+        return (before * n_core + after)[(before >= 0) & (before < n_core) & (after >= 0) & (after < n_core)]
 
     def class_bigrams(of: np.ndarray) -> np.ndarray:
         shared = share(of)
+        return _counted(texts, width, lambda numbers: _steps(shared.value[numbers], width))[:NO_CLASS, :NO_CLASS]
 
-        def keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-            word, beside, n = (c.to_numpy() for c in batch.columns)
-            own, other = (shared.value[x].astype(np.int64) for x in (word, beside >> 1))
-            return np.where(beside & 1, own * (NO_CLASS + 1) + other, other * (NO_CLASS + 1) + own), n
-
-        # Bigrams of two words are in the table twice.
-        once = neighbours.where((F.col("beside") % 2 != 0) | (F.col("beside") < 0))
-        return _matrix(_sums(once, keys), NO_CLASS + 1)[:NO_CLASS, :NO_CLASS]
-
-    def best_classes(of: np.ndarray, between: np.ndarray) -> np.ndarray:
+    def best_classes(of: np.ndarray, between: np.ndarray, first: int = 0, step: int = 1) -> np.ndarray:
+        """Moves every ``step``-th word, from ``first`` on, to the class that its neighbours' classes make most likely."""
         after, before = (np.log((m + 0.1) / (m + 0.1).sum(axis=1, keepdims=True))[:CLASSES] for m in (between, between.T))
         none = np.zeros((1, CLASSES))
         shared = share((of, np.concatenate([before.T, none, after.T, none])))
 
         def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            of, table = shared.value
             for batch in batches:
-                of, table = shared.value
-                word, beside, n = (c.to_numpy() for c in batch.columns)
-                words, at = np.unique(word, return_inverse=True)
-                width = NO_CLASS + 1
-                cells = at * 2 * width + (beside & 1) * width + of[beside >> 1]
-                sums = np.bincount(cells, n, len(words) * 2 * width).reshape(-1, 2 * width) @ table
-                yield pa.RecordBatch.from_arrays([pa.array(words), *map(pa.array, sums.T)], names=["word", *names])
+                numbers = _flat(batch.column(0))[0]
+                for start in range(0, len(numbers), WEIGHED_AT_ONCE):
+                    # With the neighbours of the first and the last; what follows the last text is its end.
+                    own = numbers[start : start + WEIGHED_AT_ONCE]
+                    classes = of[np.concatenate([numbers[start - 1 : start] if start else [END_NUMBER], own, numbers[start + len(own) :][:1]]).astype(np.int64)].astype(np.int64)
+                    at = np.flatnonzero((own >= 0) & (own % step == first))
+                    seen = np.zeros(n_words, bool)
+                    seen[own[at]] = True
+                    row = (np.cumsum(seen) - 1)[own[at]] * 2 * width
+                    words = np.flatnonzero(seen)
+                    cells = np.bincount(np.concatenate([row + classes[at], row + width + classes[at + 2]]), minlength=len(words) * 2 * width)
+                    sums = cells.reshape(-1, 2 * width) @ table
+                    yield pa.RecordBatch.from_arrays([pa.array(words, pa.int32()), *map(pa.array, sums.T)], names=["word", *names])
 
         names = [f"c{i}" for i in range(CLASSES)]
-        rows = neighbours.mapInArrow(likely, ", ".join(["word int", *(f"{c} double" for c in names)]))
+        rows = texts.mapInArrow(likely, ", ".join(["word int", *(f"{c} double" for c in names)]))
         sums = rows.groupBy("word").agg(*(F.sum(c).alias(c) for c in names))
         best = F.array_position(F.array(*names), F.greatest(*names)) - 1
         found = stored(sums.select("word", best.cast("byte").alias("class")), "classes").toArrow()
@@ -234,6 +214,8 @@ def _learned(neighbours: DataFrame, n_words: int) -> np.ndarray:
         new[found["word"].to_numpy()] = found["class"].to_numpy()
         return new
 
+    core = exchange(_counted(texts, n_core, core_bigrams)) if n_words else np.zeros(0)
+    of = np.concatenate([core, np.full(n_words - n_core, NO_CLASS), fixed]).astype(np.int8)
     if not n_words:
         return of
     of = best_classes(of, class_bigrams(of))
@@ -242,8 +224,7 @@ def _learned(neighbours: DataFrame, n_words: int) -> np.ndarray:
     turn, still = 0, 0
     while still < 2:
         # Every other word stays, since neighbours that move at once can miss each other.
-        new = best_classes(of, between)
-        new[turn:n_words:2] = of[turn:n_words:2]
+        new = best_classes(of, between, turn, 2)
         moved = class_bigrams(new)
         gain = likelihood(moved) - likelihood(between)
         still = 0 if gain > SETTLED * between.sum() else still + 1
@@ -324,14 +305,11 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id") -> DataF
     total = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words"), F.count_if(is_frequent).alias("frequent"), F.coalesce(F.sum(F.when(~is_word, F.col("n"))), F.lit(0)).alias("ends")).first()
     encoded = _encoded(texts, vocabulary, numbered, total["ends"])
     learned = encoded.where("training").select("numbers")
-    of = _learned(_neighbours(learned), total["frequent"])
+    of = _learned(learned, total["frequent"])
     shared = docs.sparkSession.sparkContext.broadcast(of)
 
-    def steps(numbers: np.ndarray) -> np.ndarray:
-        found = shared.value[numbers].astype(np.int64)
-        return np.append(END_CLASS, found[:-1]) * ALL_CLASSES + found  # each text begins after the end of another
-
-    moves = _matrix(_sums(learned, lambda batch: (steps(_flat(batch.column(0))[0]), None)), ALL_CLASSES)
+    steps = lambda numbers: _steps(shared.value[numbers], ALL_CLASSES)
+    moves = _counted(learned, ALL_CLASSES, steps)
     sizes = moves.sum(axis=0)
     moves += 0.5
     moves = np.log10(moves / moves.sum(axis=1, keepdims=True))
