@@ -42,8 +42,10 @@ ALL_CLASSES = END_CLASS + 1
 NO_CLASS = ALL_CLASSES
 #: Exchange ends when the log-likelihood grows by less than this for each bigram.
 SETTLED = 0.001
-#: Words in texts whose neighbours a task weighs before it hands the sums on.
-WEIGHED_AT_ONCE = 1 << 20
+#: Words of texts that a task looks at together.
+AT_ONCE = 1 << 18
+#: Parts of a unit in which log-likelihoods are summed up.
+FINENESS = 256
 #: Distinct words a task counts before it hands them on.
 COUNTED_AT_ONCE = 1_000_000
 #: The number of text ends. Rare words have those from -1 down to the one above it, by class.
@@ -88,14 +90,19 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)
 
 
-def _steps(classes: np.ndarray, width: int) -> np.ndarray:
-    """Each word's class and that of the word before, as the number of a cell. Each text begins after the end of another."""
-    found = classes.astype(np.int64)
-    return np.append(END_CLASS, found)[:-1] * width + found
+def _pieces(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The numbers of all texts in a row, ``AT_ONCE`` at a time, each with the ones before and after it.
+
+    Each text begins after the end of another.
+    """
+    numbers = np.concatenate([[END_NUMBER], _flat(column)[0], [END_NUMBER]]).astype(np.int32)
+    for start in range(1, len(numbers) - 1, AT_ONCE):
+        end = min(start + AT_ONCE, len(numbers) - 1)
+        yield numbers[start - 1 : end - 1], numbers[start:end], numbers[start + 1 : end + 1]
 
 
 def _counted(texts: DataFrame, size: int, cells) -> np.ndarray:
-    """A square matrix of how often ``cells`` returns each cell's number for the numbers of texts.
+    """A square matrix of how often ``cells`` returns each cell's number, for numbers and those before them.
 
     Each task counts in a matrix of its own, so that no more than that leaves it.
     """
@@ -103,7 +110,8 @@ def _counted(texts: DataFrame, size: int, cells) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size * size, np.int64)
         for batch in batches:
-            total += np.bincount(cells(_flat(batch.column(0))[0]), minlength=size * size)
+            for before, own, _ in _pieces(batch.column(0)):
+                total += np.bincount(cells(before, own), minlength=size * size)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["cell", "n"])
 
@@ -174,13 +182,13 @@ def _learned(texts: DataFrame, n_words: int) -> np.ndarray:
     fixed = np.arange(CLASSES, ALL_CLASSES, dtype=np.int8)[::-1]
     width = NO_CLASS + 1
 
-    def core_bigrams(numbers: np.ndarray) -> np.ndarray:
-        before, after = numbers[:-1].astype(np.int64), numbers[1:]
-        return (before * n_core + after)[(before >= 0) & (before < n_core) & (after >= 0) & (after < n_core)]
+    def core_bigrams(before: np.ndarray, own: np.ndarray) -> np.ndarray:
+        both = (before >= 0) & (before < n_core) & (own >= 0) & (own < n_core)
+        return before[both].astype(np.int64) * n_core + own[both]
 
     def class_bigrams(of: np.ndarray) -> np.ndarray:
         shared = share(of)
-        return _counted(texts, width, lambda numbers: _steps(shared.value[numbers], width))[:NO_CLASS, :NO_CLASS]
+        return _counted(texts, width, lambda before, own: shared.value[before].astype(np.int64) * width + shared.value[own])[:NO_CLASS, :NO_CLASS]
 
     def best_classes(of: np.ndarray, between: np.ndarray, first: int = 0, step: int = 1) -> np.ndarray:
         """Moves every ``step``-th word, from ``first`` on, to the class that its neighbours' classes make most likely."""
@@ -191,22 +199,20 @@ def _learned(texts: DataFrame, n_words: int) -> np.ndarray:
         def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             of, table = shared.value
             for batch in batches:
-                numbers = _flat(batch.column(0))[0]
-                for start in range(0, len(numbers), WEIGHED_AT_ONCE):
-                    # With the neighbours of the first and the last; what follows the last text is its end.
-                    own = numbers[start : start + WEIGHED_AT_ONCE]
-                    classes = of[np.concatenate([numbers[start - 1 : start] if start else [END_NUMBER], own, numbers[start + len(own) :][:1]]).astype(np.int64)].astype(np.int64)
+                for before, own, after in _pieces(batch.column(0)):
                     at = np.flatnonzero((own >= 0) & (own % step == first))
                     seen = np.zeros(n_words, bool)
                     seen[own[at]] = True
-                    row = (np.cumsum(seen) - 1)[own[at]] * 2 * width
                     words = np.flatnonzero(seen)
-                    cells = np.bincount(np.concatenate([row + classes[at], row + width + classes[at + 2]]), minlength=len(words) * 2 * width)
+                    row = (np.cumsum(seen) - 1)[own[at]] * 2 * width
+                    cells = np.bincount(np.concatenate([row + of[before[at]], row + width + of[after[at]]]), minlength=len(words) * 2 * width)
                     sums = cells.reshape(-1, 2 * width) @ table
+                    # Whole numbers add up to the same sums in any order.
+                    sums = np.rint((sums - sums.max(axis=1, keepdims=True)) * FINENESS).astype(np.int64)
                     yield pa.RecordBatch.from_arrays([pa.array(words, pa.int32()), *map(pa.array, sums.T)], names=["word", *names])
 
         names = [f"c{i}" for i in range(CLASSES)]
-        rows = texts.mapInArrow(likely, ", ".join(["word int", *(f"{c} double" for c in names)]))
+        rows = texts.mapInArrow(likely, ", ".join(["word int", *(f"{c} long" for c in names)]))
         sums = rows.groupBy("word").agg(*(F.sum(c).alias(c) for c in names))
         best = F.array_position(F.array(*names), F.greatest(*names)) - 1
         found = stored(sums.select("word", best.cast("byte").alias("class")), "classes").toArrow()
@@ -308,7 +314,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id") -> DataF
     of = _learned(learned, total["frequent"])
     shared = docs.sparkSession.sparkContext.broadcast(of)
 
-    steps = lambda numbers: _steps(shared.value[numbers], ALL_CLASSES)
+    steps = lambda before, own: shared.value[before].astype(np.int64) * ALL_CLASSES + shared.value[own]
     moves = _counted(learned, ALL_CLASSES, steps)
     sizes = moves.sum(axis=0)
     moves += 0.5
@@ -326,7 +332,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id") -> DataF
         if not len(column):
             return pa.array([], pa.float64())
         numbers, starts = _flat(column)
-        return pa.array(np.add.reduceat(chances[steps(numbers)], starts))
+        return pa.array(np.add.reduceat(chances[steps(np.append(END_NUMBER, numbers[:-1]), numbers)], starts))
 
     n_tokens = F.size("numbers").cast("long")
     return encoded.select(
