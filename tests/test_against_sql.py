@@ -36,6 +36,7 @@ CASES = {
     "visit_arrival_hubs": (journeys.visit_arrival_hubs, journeys.VISIT_ARRIVAL_HUBS_SQL),
     "visitor_trips": (journeys.visitor_trips, journeys.VISITOR_TRIPS_SQL),
     "hub_journey_flows": (journeys.hub_journey_flows, journeys.HUB_JOURNEY_FLOWS_SQL),
+    "hub_peak_crowds": (journeys.hub_peak_crowds, journeys.HUB_PEAK_CROWDS_SQL),
     "implausible_devices": (journeys.implausible_devices, journeys.IMPLAUSIBLE_DEVICES_SQL),
     "monthly_cohort": (visits.monthly_cohort, visits.MONTHLY_COHORT_SQL),
     "visit_dedupe": (visits.visit_dedupe, visits.VISIT_DEDUPE_SQL),

@@ -10,7 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from wayfarer.operators import journeys
+from wayfarer.operators import crowds, journeys
 
 DAY = 86_400_000
 HUBS = "tdid string, sentTime array<bigint>, id int, lat double, lng double"
@@ -59,6 +59,31 @@ def test_flows(placings, sightings):
     assert sorted(map(tuple, found)) == sorted((*k, len(v), len(set(v))) for k, v in made.items())
 
 
+def test_peak_crowds(spark):
+    """Stays that go on over midnight, gaps of just two hours, and instants of many devices at once."""
+    random = np.random.default_rng(8)
+    steps = random.choice([0, 1, 3_600_000, 7_200_000, 7_200_001, 20_000_000], (12, 40))
+    rows = [(f"d{n % 9}", int(n % 2), 7, int(t)) for n, own in enumerate(steps) for t in DAY - 7_200_000 + np.cumsum(own)]
+    instants = defaultdict(set)
+    for tdid, kind, _, t in rows:
+        instants[kind, tdid].add(t)
+    stays = defaultdict(list)
+    for (kind, _), own in instants.items():
+        for t in sorted(own):
+            if t - 7_200_000 <= max((s[1] for s in stays[kind] if s[2] is own), default=-DAY):
+                stays[kind][-1][1] = t
+            else:
+                stays[kind].append([t, t, own])
+    expected = {}
+    for kind, own in stays.items():
+        for t in {s[0] for s in own} | {d * DAY for d in range(40)}:
+            present = sum(s[0] <= t <= s[1] for s in own)
+            if present:
+                expected[kind, t // DAY] = max(expected.get((kind, t // DAY), (0, 0)), (present, -t))
+    found = crowds.peak_crowds(spark.createDataFrame(rows + rows[:50], "tdid string, travel_type int, id int, t long")).collect()
+    assert {(r.travel_type, (r.date_id - dt.date(1970, 1, 1)).days): (r.peak, -r.peak_at) for r in found} == expected
+
+
 def test_implausible_devices(placings, sightings):
     def km(a, b):
         (p, q), (r, s) = [(math.radians(x), math.radians(y)) for x, y in (a, b)]

@@ -45,6 +45,7 @@ JOBS = {
     "visit_arrival_hubs": journeys.visit_arrival_hubs,
     "visitor_trips": journeys.visitor_trips,
     "hub_journey_flows": journeys.hub_journey_flows,
+    "hub_peak_crowds": journeys.hub_peak_crowds,
     "implausible_devices": journeys.implausible_devices,
     "hotel_choice_tier_share": hotels.hotel_choice_tier_share,
     "yearly_residency_build": residency.yearly_residency_build,

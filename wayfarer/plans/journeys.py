@@ -1,10 +1,10 @@
-"""Journey jobs: arrival hubs, trips, flows between hubs, and devices that travel too fast to be real."""
+"""Journey jobs: arrival hubs, trips, flows between hubs, crowds at hubs, and devices that travel too fast to be real."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfarer.operators import journeys
+from wayfarer.operators import crowds, journeys
 from wayfarer.plans.tables import AIRPORT_SIGHTINGS, HOTEL_SIGHTINGS, SCENIC_VISITS, STATION_SIGHTINGS, sighting_instants_sql, table
 
 _PLACINGS_SQL = " UNION ALL ".join(
@@ -46,6 +46,22 @@ ways AS (
 SELECT tdid, count(*) AS jumps, max(km) AS max_km FROM ways WHERE km > 100 AND km * 3600000 > 1000.0 * ms GROUP BY tdid
 """
 
+#: Devices present when one arrives or a day begins, by comparing all stays of a hub's day.
+HUB_PEAK_CROWDS_SQL = f"""
+WITH gaps AS (
+  SELECT *, t - lag(t) OVER (PARTITION BY travel_type, id, tdid ORDER BY t) AS gap FROM (SELECT DISTINCT tdid, travel_type, id, t FROM ({_PLACINGS_SQL}))
+),
+runs AS (SELECT *, count(*) FILTER (gap IS NULL OR gap > 7200000) OVER (PARTITION BY travel_type, id, tdid ORDER BY t) AS run FROM gaps),
+stays AS (SELECT travel_type, id, min(t) AS first, max(t) AS last FROM runs GROUP BY travel_type, id, tdid, run),
+days AS (SELECT *, unnest(range(CAST(floor(first / 86400000) AS BIGINT), CAST(floor(last / 86400000) AS BIGINT) + 1)) AS day FROM stays),
+parts AS (SELECT travel_type, id, day, greatest(first, day * 86400000) AS first, last FROM days)
+SELECT a.travel_type, a.id, DATE '1970-01-01' + CAST(a.day AS INTEGER) AS date_id, count(*) AS peak, a.first AS peak_at
+FROM (SELECT DISTINCT travel_type, id, day, first FROM parts) a
+JOIN parts b ON a.travel_type = b.travel_type AND a.id = b.id AND a.day = b.day AND a.first BETWEEN b.first AND b.last
+GROUP BY a.travel_type, a.id, a.day, a.first
+QUALIFY row_number() OVER (PARTITION BY a.travel_type, a.id, a.day ORDER BY count(*) DESC, a.first) = 1
+"""
+
 _ACTIVE_SQL = f"SELECT tdid, date_id, 0 AS kind FROM ({_VISITS_SQL})" + "".join(
     f" UNION SELECT tdid, CAST(epoch_ms(t) AS DATE), {kind} FROM ({sighting_instants_sql(name, 'tdid')})"
     for kind, name in enumerate((AIRPORT_SIGHTINGS, STATION_SIGHTINGS, HOTEL_SIGHTINGS), 1)
@@ -76,6 +92,11 @@ def hub_journey_flows(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.hub_journey_flows(_placings(spark, folder))
 
 
+def hub_peak_crowds(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airport or station and day, the largest number of devices there at the same time, and when."""
+    return crowds.peak_crowds(_placings(spark, folder))
+
+
 def implausible_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Devices whose hub sightings imply impossible travel, such as cloned ids."""
     return journeys.implausible_devices(_placings(spark, folder, "lat", "lng"))
