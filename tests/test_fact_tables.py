@@ -52,3 +52,14 @@ def test_a_failed_run_adds_nothing(spark, scratch):
     assert sorted(map(tuple, table.read(spark).collect()), key=str) == sorted(map(tuple, good.collect()), key=str)
     table.append(good)
     assert table.read(spark).count() == 120
+
+
+def test_catching_up_adds_each_missing_fact_once(spark, scratch):
+    table = PublishedTable(f"{scratch}/facts", TRAVEL_FACT_SCHEMA)
+    first = [fact(None), fact(""), fact("x", math.nan), fact("x", None), fact("x", month=202404)]
+    late = [*first, fact("new"), fact("new"), fact("new", math.nan, None), fact("", 1.0)]
+    added = lambda rows: sorted(map(repr, map(tuple, loading.catch_up(spark.createDataFrame(rows, TRAVEL_FACT_SCHEMA), table).collect())))
+    assert added(first + first) == sorted(map(repr, first))
+    assert added(late) == sorted(map(repr, late[6:]))
+    assert added(late) == added([]) == []
+    assert table.read(spark).count() == 8

@@ -223,6 +223,17 @@ def monthly_travel_publish(spark: SparkSession, folder: str, month: int = DEFAUL
     return fact_table.read(spark)
 
 
+def catch_up(facts: DataFrame, fact_table: PublishedTable) -> DataFrame:
+    """Append each distinct fact that ``fact_table`` lacks, all of them or none, and return them.
+
+    Facts are equal if all columns are; NULLs and NaNs equal themselves. So a run may be repeated, and deliveries may
+    overlap. Only the months that ``facts`` has are read from the table.
+    """
+    months = [row.month_id for row in facts.select("month_id").distinct().collect()]
+    held = fact_table.read(facts.sparkSession).where(F.col("month_id").isin(months))
+    return fact_table.append(facts.select(*FACT_COLUMN_NAMES).subtract(held))
+
+
 @dataclass
 class FactSink:
     """Where a load appends: a warehouse table over JDBC, or a Parquet fact folder.

@@ -27,10 +27,12 @@ class PublishedTable:
     schema: StructType
     partition_by: tuple[str, ...] = ("month_id",)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` in one step; if writing them fails, nothing is added."""
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` in one step and return them as stored; if writing them fails, nothing is added."""
+        path = f"{self.path}/run=r{uuid.uuid4().hex}"
         writer = rows.select(*self.schema.names).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/run=r{uuid.uuid4().hex}")
+        writer.partitionBy(*self.partition_by).parquet(path)
+        return rows.sparkSession.read.schema(self.schema).parquet(path).select(*self.schema.names)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all complete runs."""
