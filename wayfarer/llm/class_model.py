@@ -101,6 +101,36 @@ def _pieces(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
         yield numbers[start - 1 : end - 1], numbers[start:end], numbers[start + 1 : end + 1]
 
 
+def _dealt(texts: DataFrame, first: int) -> DataFrame:
+    """All words from number ``first`` on, each as ``own`` with the ones ``before`` and ``after`` it, dealt out by word.
+
+    A word's neighbours are then counted by one task, so that its counts are few wherever they are added up. More
+    frequent words would fill a task, and have few counts anyway.
+    """
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = ["before", "own", "after"]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in _pieces(batch.column(0)):
+                own = piece[1]
+                at = np.flatnonzero(own >= first)
+                at = at[np.lexsort((own[at], own[at] % parts))]
+                cuts = pa.array(np.searchsorted(own[at] % parts, np.arange(parts + 1)), pa.int32())
+                lists = [pa.ListArray.from_arrays(cuts, pa.array(numbers[at])) for numbers in piece]
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts), pa.int32()), *lists], ["part", *names])
+
+    rows = texts.mapInArrow(deal, "part int, before array<int>, own array<int>, after array<int>")
+    return stored(rows.where(F.size("own") > 0).repartition("part").select(*names), "neighbours")
+
+
+def _dealt_pieces(*columns: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """The words of :func:`_dealt`, ``AT_ONCE`` at a time."""
+    numbers = [_flat(column)[0] for column in columns]
+    for start in range(0, len(numbers[0]), AT_ONCE):
+        yield tuple(n[start : start + AT_ONCE] for n in numbers)
+
+
 def _counted(texts: DataFrame, size: int, cells) -> np.ndarray:
     """A square matrix of how often ``cells`` returns each cell's number, for numbers and those before them.
 
@@ -196,23 +226,27 @@ def _learned(texts: DataFrame, n_words: int) -> np.ndarray:
         none = np.zeros((1, CLASSES))
         shared = share((of, np.concatenate([before.T, none, after.T, none])))
 
-        def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            of, table = shared.value
-            for batch in batches:
-                for before, own, after in _pieces(batch.column(0)):
-                    at = np.flatnonzero((own >= 0) & (own % step == first))
-                    seen = np.zeros(n_words, bool)
-                    seen[own[at]] = True
-                    words = np.flatnonzero(seen)
-                    row = (np.cumsum(seen) - 1)[own[at]] * 2 * width
-                    cells = np.bincount(np.concatenate([row + of[before[at]], row + width + of[after[at]]]), minlength=len(words) * 2 * width)
-                    sums = cells.reshape(-1, 2 * width) @ table
-                    # Whole numbers add up to the same sums in any order.
-                    sums = np.rint((sums - sums.max(axis=1, keepdims=True)) * FINENESS).astype(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(words, pa.int32()), *map(pa.array, sums.T)], names=["word", *names])
+        def likely(pieces, low: int, high: int):
+            def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                of, table = shared.value
+                for batch in batches:
+                    for before, own, after in pieces(*batch.columns):
+                        at = np.flatnonzero((own >= low) & (own < high) & (own % step == first))
+                        seen = np.zeros(n_words, bool)
+                        seen[own[at]] = True
+                        words = np.flatnonzero(seen)
+                        row = (np.cumsum(seen) - 1)[own[at]] * 2 * width
+                        cells = np.bincount(np.concatenate([row + of[before[at]], row + width + of[after[at]]]), minlength=len(words) * 2 * width)
+                        sums = cells.reshape(-1, 2 * width) @ table
+                        # Whole numbers add up to the same sums in any order.
+                        sums = np.rint((sums - sums.max(axis=1, keepdims=True)) * FINENESS).astype(np.int64)
+                        yield pa.RecordBatch.from_arrays([pa.array(words, pa.int32()), *map(pa.array, sums.T)], names=["word", *names])
+
+            return add_up
 
         names = [f"c{i}" for i in range(CLASSES)]
-        rows = texts.mapInArrow(likely, ", ".join(["word int", *(f"{c} long" for c in names)]))
+        schema = ", ".join(["word int", *(f"{c} long" for c in names)])
+        rows = texts.mapInArrow(likely(_pieces, 0, n_core), schema).union(others.mapInArrow(likely(_dealt_pieces, n_core, n_words), schema))
         sums = rows.groupBy("word").agg(*(F.sum(c).alias(c) for c in names))
         best = F.array_position(F.array(*names), F.greatest(*names)) - 1
         found = stored(sums.select("word", best.cast("byte").alias("class")), "classes").toArrow()
@@ -224,6 +258,7 @@ def _learned(texts: DataFrame, n_words: int) -> np.ndarray:
     of = np.concatenate([core, np.full(n_words - n_core, NO_CLASS), fixed]).astype(np.int8)
     if not n_words:
         return of
+    others = _dealt(texts, n_core)
     of = best_classes(of, class_bigrams(of))
     between = class_bigrams(of)
     likelihood = lambda m: _entropy(m).sum() - _entropy(m.sum(axis=0)).sum() - _entropy(m.sum(axis=1)).sum()
