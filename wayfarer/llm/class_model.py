@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -295,7 +296,10 @@ def _encoded(docs: DataFrame, vocabulary: DataFrame, numbered: DataFrame, ends:
             words = tokens(text.as_py())[:-1]
             others: dict[bytes, int] = {}
             # Words to look up have numbers below that of the end, by their place among them.
-            numbers = np.array([known[w] if w in known else END_NUMBER - 1 - others.setdefault(w, len(others)) for w in words] + [END_NUMBER], np.int32)
+            numbers = np.fromiter(map(known.get, words, repeat(END_NUMBER)), np.int32, len(words))
+            for i in np.flatnonzero(numbers == END_NUMBER).tolist():
+                numbers[i] -= 1 + others.setdefault(words[i], len(others))
+            numbers = np.append(numbers, np.int32(END_NUMBER))
             at = numbers[numbers >= 0]
             rows.append((numbers, len(at) + (ends > 0), plus_one[at].sum() + np.log10(ends + 1), plain[at].sum(), list(others), [CLASSES - 1 - rare_class(w) for w in others]))
         types = [pa.list_(pa.int32()), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int32())]
