@@ -62,6 +62,7 @@ CASES = {
     "scenery_poi_matches": (audience.scenery_poi_matches, audience.SCENERY_POI_MATCHES_SQL),
     "poi_devices": (audience.poi_devices, audience.POI_DEVICES_SQL),
     "poi_reach_by_month": (audience.poi_reach_by_month, audience.POI_REACH_BY_MONTH_SQL),
+    "poi_fence_devices": (audience.poi_fence_devices, audience.POI_FENCE_DEVICES_SQL),
     "fence_overlap": (audience.fence_overlap, audience.FENCE_OVERLAP_SQL),
     "fence_overlap_matrix": (audience.fence_overlap_matrix, audience.FENCE_OVERLAP_MATRIX_SQL),
     "hub_daily_devices": (reports.hub_daily_devices, reports.HUB_DAILY_DEVICES_SQL),

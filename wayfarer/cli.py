@@ -46,6 +46,9 @@ JOBS = {
     "visitor_trips": journeys.visitor_trips,
     "hub_journey_flows": journeys.hub_journey_flows,
     "hub_peak_crowds": journeys.hub_peak_crowds,
+    "attraction_bundles": visits.attraction_bundles,
+    "visitor_forecast": visits.visitor_forecast,
+    "poi_fence_devices": audience.poi_fence_devices,
     "implausible_devices": journeys.implausible_devices,
     "hotel_choice_tier_share": hotels.hotel_choice_tier_share,
     "yearly_residency_build": residency.yearly_residency_build,

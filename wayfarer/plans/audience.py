@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfarer.operators import audience as ops
+from wayfarer.operators import fences
 from wayfarer.plans.tables import (
     AIRPORT_SIGHTINGS,
     COHORT_LINES,
     COHORT_PAIRS_SQL,
     FENCE_LINES,
+    HOTEL_SIGHTINGS,
+    POI_POINTS,
     POI_TARGETS,
     STATION_SIGHTINGS,
     sighting_instants_sql,
     table,
 )
+from wayfarer.session import new_work_dir
 from wayfarer.sources.cohort import cohort_pairs
 from wayfarer.sources.files import scan_lines
 from wayfarer.sources.writers import write_delimited
@@ -54,6 +58,23 @@ SELECT m.month,
         WHERE a.fence = 'map-' || m.month AND b.fence = 'drawn-' || m.month) AS BIGINT) AS overlap_cnt
 FROM months m
 """
+_MONTHS = "CAST(year(CAST(epoch_ms(t) AS DATE)) * 100 + month(CAST(epoch_ms(t) AS DATE)) AS INTEGER) AS month_id"
+_HUBS = "(SELECT tdid, poiid, lat, lng, sentTime FROM airport_sightings UNION ALL SELECT tdid, poiid, lat, lng, sentTime FROM station_sightings)"
+#: Devices within 50 km of a listed POI, by comparing all places with all centres.
+POI_FENCE_DEVICES_SQL = f"""
+WITH centres AS (SELECT DISTINCT poiid, lat, lng FROM {_HUBS} WHERE poiid IN (SELECT poiid FROM poi_targets)),
+seen AS (
+  SELECT DISTINCT tdid, lat, lng, {_MONTHS} FROM ({sighting_instants_sql(_HUBS, "tdid, lat, lng")})
+  UNION SELECT DISTINCT tdid, p.lat, p.lng, {_MONTHS} FROM ({sighting_instants_sql("hotel_sightings", "tdid, poiid")}) h JOIN poi_points p USING (poiid)
+),
+valid AS (SELECT DISTINCT lat, lng FROM seen WHERE lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180),
+near AS (
+  SELECT DISTINCT c.poiid, v.lat, v.lng FROM centres c JOIN valid v
+  ON c.lat BETWEEN -90 AND 90 AND c.lng BETWEEN -180 AND 180 AND 6371 * 2 * asin(sqrt(least(1,
+    sin(radians(v.lat - c.lat) / 2) ** 2 + cos(radians(v.lat)) * cos(radians(c.lat)) * sin(radians(v.lng - c.lng) / 2) ** 2))) <= 50
+)
+SELECT DISTINCT poiid, month_id, tdid FROM seen JOIN near USING (lat, lng)
+"""
 FENCE_OVERLAP_MATRIX_SQL = f"""
 WITH f AS ({_FENCES}),
 names AS (SELECT DISTINCT fence FROM fence_lines),
@@ -89,6 +110,20 @@ def poi_reach_by_month(spark: SparkSession, folder: str, tz: str = "UTC") -> Dat
     return ops.poi_reach_by_month(sightings, table(spark, folder, POI_TARGETS), tz)
 
 
+def poi_fence_devices(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Monthly lists of the devices seen within 50 km of each audited POI.
+
+    The lists are written as text below ``output``, or a new folder in the session's work folder.
+    """
+    hubs = _sightings(spark, folder, ("tdid", "poiid", "lat", "lng", "sentTime"))
+    devices = fences.fence_devices(hubs, table(spark, folder, HOTEL_SIGHTINGS), table(spark, folder, POI_POINTS), table(spark, folder, POI_TARGETS))
+    rows = new_work_dir(spark, "fence-devices")
+    devices.write.parquet(rows)
+    devices = spark.read.schema(devices.schema).parquet(rows)
+    fences.write_fence_lists(devices, output or new_work_dir(spark, "fence-lists"))
+    return devices
+
+
 def fence_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Sizes and overlap of the map and drawn geofence device lists of each month."""
     return ops.monthly_fence_overlap(table(spark, folder, FENCE_LINES))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.operators import reshape, visits as ops
+from wayfarer.operators import demand, reshape, visits as ops
 from wayfarer.plans.tables import DEFAULT_MONTH, MARCH_COHORT_SQL, SCENIC_VISITS, table
 from wayfarer.sources.writers import replace_output
 
@@ -57,6 +59,16 @@ def visit_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     return ops.dedupe_visits(_visits(spark, folder))
 
 
+def attraction_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of attractions that many visitors combine, for joint tickets and tour routes."""
+    return demand.attraction_bundles(_visits(spark, folder))
+
+
+def visitor_forecast(spark: SparkSession, folder: str, first: dt.date = dt.date(2024, 1, 1), weeks: int = 24, days: int = 14) -> DataFrame:
+    """Each attraction's expected daily visitors after the ``weeks`` weeks from ``first`` on, next to the real counts."""
+    return demand.forecast_visitors(_visits(spark, folder), first, weeks, days)
+
+
 def daily_scenery_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct visiting devices per attraction and day."""
     return ops.daily_visitors(_visits(spark, folder))
