@@ -50,6 +50,14 @@ def test_masking_and_added_kinds(spark):
     assert [len(r[0]) for r in rows.select(personal_data.personal_data(F.col("text"))).collect()] == [2, 1, 0, 0, 0]
 
 
+def test_very_many_secrets_in_a_text(spark):
+    """Made-up checksums, enough for many blocks, with some that are too short between them."""
+    words = [f"{n:032x}" if n % 5 else f"é{n:031x}" for n in range(20_000)]
+    starts = np.cumsum([0] + [len(w) + 1 for w in words])
+    found = spark.createDataFrame([(" ".join(words),)], "text string").select(secrets.find_secrets(F.col("text")).alias("finds")).first().finds
+    assert [(f.start, f.end) for f in found] == [(s, s + 32) for n, s in enumerate(starts[:-1]) if n % 5]
+
+
 def test_secrets_are_judged_by_their_owners(spark):
     # Made-up credentials: one that three owners have, and one of a single owner.
     rows = [(i, 'é password = "copied-from-manual"', f"s{i}") for i in range(3)]

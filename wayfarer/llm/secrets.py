@@ -25,12 +25,16 @@ PATTERNS = (
 BASIC = ("assign", "access", "hex")
 #: A secret that so many owners have is an example.
 COPIED_FROM = 3
+#: Matches of a text that are placed together, so that the time for very many of them grows with their number only.
+BLOCK = 256
+
+_FINDS = "array<struct<start:int,order:int,end:int,digest:string>>"
 
 
 def _finds(text: Column, order: int) -> Column:
     """Matches of one pattern as an array of (start, order, end, digest), positions in code points."""
     _, pattern, group, least = PATTERNS[order]
-    empty = F.array().cast("array<struct<start:int,order:int,end:int,digest:string>>")
+    empty = F.array().cast(_FINDS)
 
     def step(done: Column, part: Column) -> Column:
         start = done["at"] + F.char_length(part["gap"])
@@ -42,11 +46,20 @@ def _finds(text: Column, order: int) -> Column:
             F.when(F.char_length(secret) >= least, F.concat(done["finds"], F.array(find))).otherwise(done["finds"]).alias("finds"),
         )
 
+    def add_block(done: Column, block: Column) -> Column:
+        begun = F.struct(done["at"].alias("at"), empty.alias("finds"))
+        joined = lambda own: F.struct(own["at"].alias("at"), F.concat(done["finds"], F.array(own["finds"])).alias("finds"))
+        return F.aggregate(block, begun, step, joined)
+
+    def placed(parts: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK)), lambda first: F.slice(parts, first, F.lit(BLOCK)))
+        none = F.array().cast(f"array<{_FINDS}>").alias("finds")
+        return F.aggregate(blocks, F.struct(F.lit(0).alias("at"), none), add_block, lambda done: F.flatten(done["finds"]))
+
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))  # what stands before each match
         parts = F.zip_with(gaps, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-        found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), empty.alias("finds")), step, lambda done: done["finds"])
-        return F.when(F.size(matches) > 0, found).otherwise(empty)
+        return F.when(F.size(matches) > 0, F.transform(F.array(parts), placed)[0]).otherwise(empty)
 
     return F.transform(F.array(F.regexp_extract_all(text, F.lit(pattern), F.lit(0))), located)[0]
 
