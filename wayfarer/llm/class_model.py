@@ -61,7 +61,7 @@ def tokens(text: bytes | None) -> list[bytes]:
 
 
 def rare_class(word: bytes) -> int:
-    return CLASSES + (not word.isascii()) + 2 * any(d in word for d in b"0123456789")
+    return CLASSES + (not word.isascii()) + 2 * (word.translate(None, b"0123456789") != word)
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -233,7 +233,7 @@ def _learned(texts: DataFrame, n_words: int) -> np.ndarray:
                 for batch in batches:
                     for before, own, after in pieces(*batch.columns):
                         at = np.flatnonzero((own >= low) & (own < high) & (own % step == first))
-                        seen = np.zeros(n_words, bool)
+                        seen = np.zeros(high, bool)
                         seen[own[at]] = True
                         words = np.flatnonzero(seen)
                         row = (np.cumsum(seen) - 1)[own[at]] * 2 * width
