@@ -139,6 +139,13 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_mixed_documents_come_in_training_order(spark, scratch):
+    rows = [(i, "abc"[i % 3], "word " * (i % 5)) for i in range(60)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = [min(r.positions, default=2.0) for r in mixing.source_mix(spark, scratch).collect()]
+    assert len(found) == 60 and found == sorted(found)
+
+
 def test_preferences_share_their_prompt(spark):
     # Made-up chat turns.
     schema = "conv_id int, turn int, role string, text string"

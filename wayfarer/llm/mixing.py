@@ -117,6 +117,10 @@ def training_order(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document, how many of its words the training mix takes, and when."""
+    """For every document, how many of its words the training mix takes, and when.
+
+    Documents come in the order in which training first reaches them, those that it never uses last.
+    """
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "source", "text")
-    return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken", F.col("copies.position").alias("positions"))
+    mix = mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken", F.col("copies.position").alias("positions"))
+    return mix.orderBy(F.array_min("positions").asc_nulls_last(), "doc_id")
