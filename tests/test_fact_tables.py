@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from wayfarer.plans import loading
@@ -63,3 +64,14 @@ def test_catching_up_adds_each_missing_fact_once(spark, scratch):
     assert added(late) == sorted(map(repr, late[6:]))
     assert added(late) == added([]) == []
     assert table.read(spark).count() == 8
+
+
+def test_facts_are_written_in_small_tasks_without_sorting(spark, scratch, monkeypatch):
+    name, size = "spark.sql.maxConcurrentOutputFileWriters", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before, seen, write = (spark.conf.get(name), spark.conf.get(size)), [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (seen.append((int(spark.conf.get(name)), spark.conf.get(size))), write(self, path)))
+    rows = spark.createDataFrame([fact(tdid=str(i), month=202401 + i % 12) for i in range(100)], TRAVEL_FACT_SCHEMA)
+    loading.FactSink(path=f"{scratch}/folder").append(rows)
+    PublishedTable(f"{scratch}/facts", TRAVEL_FACT_SCHEMA).append(rows)
+    assert seen == [(32, "8m")] * 2 and before == (spark.conf.get(name), spark.conf.get(size))
+    assert sorted(loading.FactSink(path=f"{scratch}/folder").read(spark).collect()) == sorted(rows.collect())

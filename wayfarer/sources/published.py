@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wayfarer.session import FAN_OUT_CONF, session_conf
 from wayfarer.sources.warehouse import JdbcTarget, append_jdbc
 
 #: The file that Spark writes last, when all rows of a job are in place.
@@ -31,7 +32,8 @@ class PublishedTable:
         """Add ``rows`` in one step and return them as stored; if writing them fails, nothing is added."""
         path = f"{self.path}/run=r{uuid.uuid4().hex}"
         writer = rows.select(*self.schema.names).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(path)
+        with session_conf(rows.sparkSession, FAN_OUT_CONF):
+            writer.partitionBy(*self.partition_by).parquet(path)
         return rows.sparkSession.read.schema(self.schema).parquet(path).select(*self.schema.names)
 
     def read(self, spark: SparkSession) -> DataFrame:

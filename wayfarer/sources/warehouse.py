@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfarer.functions.calendar import filter_month, month_bounds
+from wayfarer.session import FAN_OUT_CONF, session_conf
 
 
 @dataclass(frozen=True)
@@ -89,4 +90,5 @@ def append_parquet(df: DataFrame, path: str, partition_by=()) -> None:
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with session_conf(df.sparkSession, FAN_OUT_CONF):
+        writer.parquet(path)
