@@ -347,3 +347,9 @@ def test_fact_line_overflow_and_long_text(spark):
     assert set(reasons) == {lines[0], lines[2], lines[3]}
     assert "scenery_id" in reasons[lines[0]] and "address" in reasons[lines[2]] and "date_id" in reasons[lines[3]]
     assert sorted(r.lat for r in loaded.collect()) == [30.5, 1000.0]
+
+
+def test_overlap_rounds_broadcast_nothing(spark):
+    marked = overlap.mark_round(spark.createDataFrame([(1, ["a", "b"]), (1, ["b", "c"])], "times int, cset array<string>"))
+    assert {(*r.cset, r.leads, r.touched) for r in marked.collect()} == {("a", "b", True, True), ("b", "c", False, True)}
+    assert "Broadcast" not in marked._jdf.queryExecution().executedPlan().toString()
