@@ -34,7 +34,7 @@ from wayfarer.functions.calendar import visit_days
 from wayfarer.operators import travel
 from wayfarer.plans.tables import AIRPORT_SIGHTINGS, COHORT_LINES, SCENIC_VISITS, STATION_SIGHTINGS, sighting_instants_sql, table
 from wayfarer.schemas import TABLE_SCHEMAS
-from wayfarer.session import new_work_dir
+from wayfarer.session import FAN_OUT_CONF, new_work_dir, session_conf
 from wayfarer.sources.cohort import cohort_pairs
 from wayfarer.sources.files import table_path
 
@@ -182,7 +182,8 @@ def _run_facts(spark: SparkSession, folder: str, source: str, travel_type: int,
     work = new_work_dir(spark, f"{source}-facts-stream")
     cohort = cohort_pairs(table(spark, folder, COHORT_LINES))
     facts = travel_facts_stream(table_stream(spark, folder, source), cohort, travel_type, tz)
-    start_append(facts, f"{work}/facts", f"{work}/checkpoint", partition_by=("month_id",)).awaitTermination()
+    with session_conf(spark, FAN_OUT_CONF):
+        start_append(facts, f"{work}/facts", f"{work}/checkpoint", partition_by=("month_id",)).awaitTermination()
     return spark.read.schema(facts.schema).parquet(f"{work}/facts").select(*travel.TRAVEL_FACT_COLUMNS)
 
 
