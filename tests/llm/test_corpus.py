@@ -6,9 +6,11 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from wayfarer.llm import class_model, near_duplicates, repeats
+from wayfarer.llm.tables import stored
 
 DOCS = "doc_id long, text string"
 
@@ -85,6 +87,28 @@ def test_likelihoods_do_not_depend_on_what_tasks_know(spark, monkeypatch):
     assert all(math.isclose(found[key], score, rel_tol=1e-9) for key, score in expected.items())
 
 
+def test_neighbours_are_counted_once_for_all_rounds(spark, monkeypatch):
+    numbers = [[0, 1, 0, 1, -2, -5], [1, 1, 0, -5], [-5]] * 3
+    expected = Counter()
+    for text in numbers:
+        expected.update(zip([-5, *text], text))
+    texts = spark.createDataFrame([(text,) for text in numbers], "numbers array<int>").repartition(3)
+    cells = lambda before, own, n: ((before + 5) * 7 + own + 5, n)
+    for at_once in (4, 1 << 20):
+        monkeypatch.setattr(class_model, "PAIRS_AT_ONCE", at_once)
+        found = class_model._counted(class_model._neighbours(texts), 7, cells)
+        assert {(a - 5, b - 5): found[a, b] for a, b in zip(*np.nonzero(found))} == expected
+
+
+def test_stored_steps_hand_few_megabytes_to_python(spark):
+    def count(batches):
+        yield from (pa.RecordBatch.from_pydict({"rows": pa.array([batch.num_rows], pa.int64())}) for batch in batches)
+
+    texts = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1_000_000).alias("text"))
+    found = [r["rows"] for r in stored(texts.mapInArrow(count, "rows long"), "batches").collect()]
+    assert sum(found) == 40 and max(found) < 12
+
+
 def test_exchange_finds_words_used_alike():
     bigrams = np.zeros((8, 8))
     for a in range(0, 8, 2):  # even words are followed by odd ones, and odd by even ones

@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType, StructType
 
-from wayfarer.llm.tables import stored
+from wayfarer.llm.tables import SMALL_BATCHES, stored
 from wayfarer.llm.words import read_corpus_table
+from wayfarer.session import session_conf
 
 #: Words whose classes are exchanged first, one after the other.
 CORE_WORDS = 1024
@@ -45,6 +46,10 @@ NO_CLASS = ALL_CLASSES
 SETTLED = 0.001
 #: Words of texts that a task looks at together.
 AT_ONCE = 1 << 18
+#: Pairs of neighbours that a task counts before it hands them on.
+PAIRS_AT_ONCE = 1 << 21
+#: Pairs of neighbours in a stored row; Java's heap gets fragmented by rows of half a megabyte and more.
+PAIRS_IN_ROW = 1 << 14
 #: Parts of a unit in which log-likelihoods are summed up.
 FINENESS = 256
 #: Distinct words a task counts before it hands them on.
@@ -102,51 +107,96 @@ def _pieces(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
         yield numbers[start - 1 : end - 1], numbers[start:end], numbers[start + 1 : end + 1]
 
 
-def _dealt(texts: DataFrame, first: int) -> DataFrame:
-    """All words from number ``first`` on, each as ``own`` with the ones ``before`` and ``after`` it, dealt out by word.
+def _merged(pairs: list[np.ndarray], counts: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``pairs`` in order, and how often each occurs; with ``counts``, a pair stands for so many."""
+    if counts is None:
+        return np.unique(np.concatenate(pairs), return_counts=True)
+    every = np.concatenate(pairs)
+    order = np.argsort(every)
+    every = every[order]
+    starts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
+    return every[starts], np.add.reduceat(np.concatenate(counts)[order], starts)
 
-    A word's neighbours are then counted by one task, so that its counts are few wherever they are added up. More
-    frequent words would fill a task, and have few counts anyway.
+
+def _neighbours(texts: DataFrame) -> DataFrame:
+    """How often each word has each other one before or after it, in long arrays kept as bytes.
+
+    The upper half of a number in ``pairs`` is the word, counted from the last rare class on. The lower half is twice
+    its neighbour, plus one if that comes after it. ``counts`` tells how often. Pairs are dealt out by word, so that a
+    word's sums are few wherever they are added up. Texts are read only once for this, however often words move.
     """
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    names = ["before", "own", "after"]
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        part = (pairs >> 32) % parts
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(parts + 1))
+        pairs, counts = pairs[order], counts[order]
+        used = np.flatnonzero(np.diff(cuts))
+        columns = [pa.array([x[cuts[i] : cuts[i + 1]].tobytes() for i in used], pa.binary()) for x in (pairs, counts)]
+        return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *columns], ["part", "pairs", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for batch in batches:
             for piece in _pieces(batch.column(0)):
-                own = piece[1]
-                at = np.flatnonzero(own >= first)
-                at = at[np.lexsort((own[at], own[at] % parts))]
-                cuts = pa.array(np.searchsorted(own[at] % parts, np.arange(parts + 1)), pa.int32())
-                lists = [pa.ListArray.from_arrays(cuts, pa.array(numbers[at])) for numbers in piece]
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts), pa.int32()), *lists], ["part", *names])
+                before, own, after = (x.astype(np.int64) - END_NUMBER for x in piece)
+                held += [own << 32 | 2 * before, (own << 32 | 2 * after + 1)[piece[1] >= 0]]
+                if sum(map(len, held)) > PAIRS_AT_ONCE:
+                    yield deal(*_merged(held))
+                    held = []
+        if held:
+            yield deal(*_merged(held))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            pairs, counts = held.pop()
+            for start in range(0, len(pairs), PAIRS_IN_ROW * 16):
+                rows = range(start, min(start + PAIRS_IN_ROW * 16, len(pairs)), PAIRS_IN_ROW)
+                columns = [pa.array([x[i : i + PAIRS_IN_ROW].tobytes() for i in rows], pa.binary()) for x in (pairs, counts)]
+                yield pa.RecordBatch.from_arrays(columns, ["pairs", "counts"])
 
-    rows = texts.mapInArrow(deal, "part int, before array<int>, own array<int>, after array<int>")
-    return stored(rows.where(F.size("own") > 0).repartition("part").select(*names), "neighbours")
+        for batch in batches:
+            for row in zip(*batch.columns):
+                held.append(tuple(np.frombuffer(x.as_buffer(), np.int64) for x in row))
+                if sum(len(pairs) for pairs, _ in held) > PAIRS_AT_ONCE:
+                    held = [_merged(*map(list, zip(*held)))]
+                    if len(held[0][0]) > PAIRS_AT_ONCE // 2:
+                        yield from rows()
+        if held:
+            held = [_merged(*map(list, zip(*held)))]
+            yield from rows()
+
+    dealt = texts.mapInArrow(count, "part int, pairs binary, counts binary").repartition("part").select("pairs", "counts")
+    return stored(dealt.mapInArrow(merge, "pairs binary, counts binary"), "neighbours")
 
 
-def _dealt_pieces(*columns: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
-    """The words of :func:`_dealt`, ``AT_ONCE`` at a time."""
-    numbers = [_flat(column)[0] for column in columns]
-    for start in range(0, len(numbers[0]), AT_ONCE):
-        yield tuple(n[start : start + AT_ONCE] for n in numbers)
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Words, their neighbours as numbered in the lower half of pairs, and counts of :func:`_neighbours`."""
+    for batch in batches:
+        pairs, counts = (np.frombuffer(b"".join(column.to_pylist()), np.int64) for column in batch.columns)
+        yield (pairs >> 32) + END_NUMBER, pairs & 0xFFFFFFFF, counts
 
 
-def _counted(texts: DataFrame, size: int, cells) -> np.ndarray:
-    """A square matrix of how often ``cells`` returns each cell's number, for numbers and those before them.
+def _counted(neighbours: DataFrame, size: int, cells) -> np.ndarray:
+    """A square matrix of how often words follow others, added up by the cells that ``cells`` returns with their counts.
 
     Each task counts in a matrix of its own, so that no more than that leaves it.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size * size, np.int64)
-        for batch in batches:
-            for before, own, _ in _pieces(batch.column(0)):
-                total += np.bincount(cells(before, own), minlength=size * size)
+        total = np.zeros(size * size)  # whole numbers
+        for own, neighbour, n in _unpacked(batches):
+            is_before = neighbour % 2 == 0
+            cell, weights = cells(neighbour[is_before] // 2 + END_NUMBER, own[is_before], n[is_before])
+            total += np.bincount(cell, weights, minlength=size * size)
         found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["cell", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found].astype(np.int64))], ["cell", "n"])
 
-    rows = texts.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    with session_conf(neighbours.sparkSession, SMALL_BATCHES):
+        rows = neighbours.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     matrix = np.zeros(size * size)
     matrix[rows["cell"].to_numpy()] = rows["n"].to_numpy()
     return matrix.reshape(size, size)
@@ -206,48 +256,42 @@ def _numbered(words: DataFrame) -> DataFrame:
     return ordered.select("word", "n", (start + F.col("id").bitwiseAND((1 << 33) - 1)).cast("int").alias("number"))
 
 
-def _learned(texts: DataFrame, n_words: int) -> np.ndarray:
+def _learned(neighbours: DataFrame, n_words: int) -> np.ndarray:
     """The class of each word that is not rare, by number, then those of rare words and text ends, from the last back."""
-    share = texts.sparkSession.sparkContext.broadcast
+    share = neighbours.sparkSession.sparkContext.broadcast
     n_core = min(CORE_WORDS, n_words)
     fixed = np.arange(CLASSES, ALL_CLASSES, dtype=np.int8)[::-1]
     width = NO_CLASS + 1
 
-    def core_bigrams(before: np.ndarray, own: np.ndarray) -> np.ndarray:
+    def core_bigrams(before: np.ndarray, own: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         both = (before >= 0) & (before < n_core) & (own >= 0) & (own < n_core)
-        return before[both].astype(np.int64) * n_core + own[both]
+        return before[both] * n_core + own[both], n[both]
 
     def class_bigrams(of: np.ndarray) -> np.ndarray:
         shared = share(of)
-        return _counted(texts, width, lambda before, own: shared.value[before].astype(np.int64) * width + shared.value[own])[:NO_CLASS, :NO_CLASS]
+        return _counted(neighbours, width, lambda before, own, n: (shared.value[before].astype(np.int64) * width + shared.value[own], n))[:NO_CLASS, :NO_CLASS]
 
     def best_classes(of: np.ndarray, between: np.ndarray, first: int = 0, step: int = 1) -> np.ndarray:
         """Moves every ``step``-th word, from ``first`` on, to the class that its neighbours' classes make most likely."""
         after, before = (np.log((m + 0.1) / (m + 0.1).sum(axis=1, keepdims=True))[:CLASSES] for m in (between, between.T))
         none = np.zeros((1, CLASSES))
-        shared = share((of, np.concatenate([before.T, none, after.T, none])))
-
-        def likely(pieces, low: int, high: int):
-            def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                of, table = shared.value
-                for batch in batches:
-                    for before, own, after in pieces(*batch.columns):
-                        at = np.flatnonzero((own >= low) & (own < high) & (own % step == first))
-                        seen = np.zeros(high, bool)
-                        seen[own[at]] = True
-                        words = np.flatnonzero(seen)
-                        row = (np.cumsum(seen) - 1)[own[at]] * 2 * width
-                        cells = np.bincount(np.concatenate([row + of[before[at]], row + width + of[after[at]]]), minlength=len(words) * 2 * width)
-                        sums = cells.reshape(-1, 2 * width) @ table
-                        # Whole numbers add up to the same sums in any order.
-                        sums = np.rint((sums - sums.max(axis=1, keepdims=True)) * FINENESS).astype(np.int64)
-                        yield pa.RecordBatch.from_arrays([pa.array(words, pa.int32()), *map(pa.array, sums.T)], names=["word", *names])
-
-            return add_up
+        # Classes of neighbours, first those before a word and then those after it, in the order in which pairs number them.
+        beside = np.roll(of, -END_NUMBER).astype(np.int64)
+        shared = share((np.stack([beside, beside + width], axis=1).ravel(), np.concatenate([before.T, none, after.T, none])))
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            beside, table = shared.value
+            for own, neighbour, n in _unpacked(batches):
+                at = np.flatnonzero((own >= 0) & (own % step == first))
+                words, row = np.unique(own[at], return_inverse=True)
+                cells = np.bincount(row * 2 * width + beside[neighbour[at]], n[at], minlength=len(words) * 2 * width)
+                sums = cells.reshape(-1, 2 * width) @ table
+                # Whole numbers add up to the same sums in any order.
+                sums = np.rint((sums - sums.max(axis=1, keepdims=True)) * FINENESS).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(words, pa.int32()), *map(pa.array, sums.T)], names=["word", *names])
 
         names = [f"c{i}" for i in range(CLASSES)]
-        schema = ", ".join(["word int", *(f"{c} long" for c in names)])
-        rows = texts.mapInArrow(likely(_pieces, 0, n_core), schema).union(others.mapInArrow(likely(_dealt_pieces, n_core, n_words), schema))
+        rows = neighbours.mapInArrow(add_up, ", ".join(["word int", *(f"{c} long" for c in names)]))
         sums = rows.groupBy("word").agg(*(F.sum(c).alias(c) for c in names))
         best = F.array_position(F.array(*names), F.greatest(*names)) - 1
         found = stored(sums.select("word", best.cast("byte").alias("class")), "classes").toArrow()
@@ -255,11 +299,10 @@ def _learned(texts: DataFrame, n_words: int) -> np.ndarray:
         new[found["word"].to_numpy()] = found["class"].to_numpy()
         return new
 
-    core = exchange(_counted(texts, n_core, core_bigrams)) if n_words else np.zeros(0)
+    core = exchange(_counted(neighbours, n_core, core_bigrams)) if n_words else np.zeros(0)
     of = np.concatenate([core, np.full(n_words - n_core, NO_CLASS), fixed]).astype(np.int8)
     if not n_words:
         return of
-    others = _dealt(texts, n_core)
     of = best_classes(of, class_bigrams(of))
     between = class_bigrams(of)
     likelihood = lambda m: _entropy(m).sum() - _entropy(m.sum(axis=0)).sum() - _entropy(m.sum(axis=1)).sum()
@@ -349,12 +392,12 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id") -> DataF
     numbered = _numbered(vocabulary.where(is_frequent).select("word", "n"))
     total = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words"), F.count_if(is_frequent).alias("frequent"), F.coalesce(F.sum(F.when(~is_word, F.col("n"))), F.lit(0)).alias("ends")).first()
     encoded = _encoded(texts, vocabulary, numbered, total["ends"])
-    learned = encoded.where("training").select("numbers")
-    of = _learned(learned, total["frequent"])
+    neighbours = _neighbours(encoded.where("training").select("numbers"))
+    of = _learned(neighbours, total["frequent"])
     shared = docs.sparkSession.sparkContext.broadcast(of)
 
     steps = lambda before, own: shared.value[before].astype(np.int64) * ALL_CLASSES + shared.value[own]
-    moves = _counted(learned, ALL_CLASSES, steps)
+    moves = _counted(neighbours, ALL_CLASSES, lambda before, own, n: (steps(before, own), n))
     sizes = moves.sum(axis=0)
     moves += 0.5
     moves = np.log10(moves / moves.sum(axis=1, keepdims=True))
@@ -374,11 +417,12 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id") -> DataF
         return pa.array(np.add.reduceat(chances[steps(np.append(END_NUMBER, numbers[:-1]), numbers)], starts))
 
     n_tokens = F.size("numbers").cast("long")
-    return encoded.select(
+    scores = encoded.select(
         F.col("key").alias(key), "training", n_tokens.alias("n_tokens"), "n_known", F.lit(total["n"]).cast("long").alias("train_tokens"),
         (F.col("base") - n_tokens * F.log10(F.lit(float(total["n"] + total["words"] + 1)))).alias("base_score"),
         (F.col("own") + scored("numbers")).alias("score"),
     )
+    return stored(scores, "scores")
 
 
 def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:

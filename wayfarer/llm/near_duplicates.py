@@ -30,8 +30,9 @@ from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, L
 from xxhash import xxh3_128_hexdigest
 
 from wayfarer.functions.key_filter import key_filter, may_match
-from wayfarer.llm.tables import components, stored
+from wayfarer.llm.tables import SMALL_BATCHES, components, stored
 from wayfarer.llm.words import read_corpus_table, shingles
+from wayfarer.session import session_conf
 
 #: Linked documents have at least so many shared shingles in a hundred.
 PERCENT = 80
@@ -69,7 +70,8 @@ def slot_counts(text: Column, docs: DataFrame) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
 
-    rows = docs.select(text.cast("binary")).mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    with session_conf(docs.sparkSession, SMALL_BATCHES):
+        rows = docs.select(text.cast("binary")).mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(SLOTS, np.int64)
     counts[rows["slot"].to_numpy()] = rows["n"].to_numpy()
     return counts
