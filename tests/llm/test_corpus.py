@@ -100,6 +100,19 @@ def test_neighbours_are_counted_once_for_all_rounds(spark, monkeypatch):
         assert {(a - 5, b - 5): found[a, b] for a, b in zip(*np.nonzero(found))} == expected
 
 
+def test_neighbours_are_handed_on_in_small_rows_and_batches(spark):
+    pairs = np.arange(300_000)
+    batches = list(class_model._packed(pairs, pairs + 1, [0, 0, 250_000, 250_001, 300_000]))
+    assert max(batch.nbytes for batch in batches) < 2 << 20
+    rows = [row for batch in batches for row in batch.to_pylist()]
+    assert max(len(row["pairs"]) for row in rows) <= 32 << 10
+    for column, expected in (("pairs", pairs), ("counts", pairs + 1)):
+        assert np.array_equal(np.frombuffer(b"".join(row[column] for row in rows), np.int64), expected)
+    assert [sum(len(row["pairs"]) for row in rows if row["part"] == part) // 8 for part in range(4)] == [0, 250_000, 1, 49_999]
+    words = spark.range(1).select(F.expr("transform(sequence(0, 99999), x -> int(x))").alias("numbers"))
+    assert class_model._neighbours(words).agg(F.max(F.length("pairs"))).first()[0] <= 32 << 10
+
+
 def test_stored_steps_hand_few_megabytes_to_python(spark):
     def count(batches):
         yield from (pa.RecordBatch.from_pydict({"rows": pa.array([batch.num_rows], pa.int64())}) for batch in batches)

@@ -13,8 +13,8 @@ class. Words seen too seldom to learn from form classes by their characters.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from itertools import repeat
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -48,8 +48,10 @@ SETTLED = 0.001
 AT_ONCE = 1 << 18
 #: Pairs of neighbours that a task counts before it hands them on.
 PAIRS_AT_ONCE = 1 << 21
-#: Pairs of neighbours in a stored row; Java's heap gets fragmented by rows of half a megabyte and more.
-PAIRS_IN_ROW = 1 << 14
+#: Pairs of neighbours in a stored row. Parquet files get pages of a hundred rows at least, and Java keeps the memory of large ones.
+PAIRS_IN_ROW = 1 << 11
+#: Pairs of neighbours that a task hands on together, as Java keeps the memory of larger batches.
+PAIRS_IN_BATCH = 1 << 16
 #: Parts of a unit in which log-likelihoods are summed up.
 FINENESS = 256
 #: Distinct words a task counts before it hands them on.
@@ -118,6 +120,15 @@ def _merged(pairs: list[np.ndarray], counts: list[np.ndarray] | None = None) ->
     return every[starts], np.add.reduceat(np.concatenate(counts)[order], starts)
 
 
+def _packed(pairs: np.ndarray, counts: np.ndarray, cuts: Sequence[int]) -> Iterator[pa.RecordBatch]:
+    """``pairs`` and their ``counts`` as bytes in small rows, each from one ``part``, as the arrays are cut into."""
+    rows = [(part, i, min(i + PAIRS_IN_ROW, end)) for part, (start, end) in enumerate(pairwise(cuts)) for i in range(start, end, PAIRS_IN_ROW)]
+    for _, some in groupby(rows, lambda row: row[1] // PAIRS_IN_BATCH):
+        parts, starts, ends = zip(*some)
+        columns = [pa.array([x[i:j].tobytes() for i, j in zip(starts, ends)], pa.binary()) for x in (pairs, counts)]
+        yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), *columns], ["part", "pairs", "counts"])
+
+
 def _neighbours(texts: DataFrame) -> DataFrame:
     """How often each word has each other one before or after it, in long arrays kept as bytes.
 
@@ -127,14 +138,10 @@ def _neighbours(texts: DataFrame) -> DataFrame:
     """
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def deal(pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    def deal(pairs: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         part = (pairs >> 32) % parts
         order = np.argsort(part, kind="stable")
-        cuts = np.searchsorted(part[order], np.arange(parts + 1))
-        pairs, counts = pairs[order], counts[order]
-        used = np.flatnonzero(np.diff(cuts))
-        columns = [pa.array([x[cuts[i] : cuts[i + 1]].tobytes() for i in used], pa.binary()) for x in (pairs, counts)]
-        return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *columns], ["part", "pairs", "counts"])
+        return _packed(pairs[order], counts[order], np.searchsorted(part[order], np.arange(parts + 1)).tolist())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -143,28 +150,29 @@ def _neighbours(texts: DataFrame) -> DataFrame:
                 before, own, after = (x.astype(np.int64) - END_NUMBER for x in piece)
                 held += [own << 32 | 2 * before, (own << 32 | 2 * after + 1)[piece[1] >= 0]]
                 if sum(map(len, held)) > PAIRS_AT_ONCE:
-                    yield deal(*_merged(held))
+                    yield from deal(*_merged(held))
                     held = []
         if held:
-            yield deal(*_merged(held))
+            yield from deal(*_merged(held))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
+        n_held = 0
 
         def rows() -> Iterator[pa.RecordBatch]:
             pairs, counts = held.pop()
-            for start in range(0, len(pairs), PAIRS_IN_ROW * 16):
-                rows = range(start, min(start + PAIRS_IN_ROW * 16, len(pairs)), PAIRS_IN_ROW)
-                columns = [pa.array([x[i : i + PAIRS_IN_ROW].tobytes() for i in rows], pa.binary()) for x in (pairs, counts)]
-                yield pa.RecordBatch.from_arrays(columns, ["pairs", "counts"])
+            for batch in _packed(pairs, counts, [0, len(pairs)]):
+                yield batch.select(["pairs", "counts"])
 
         for batch in batches:
             for row in zip(*batch.columns):
                 held.append(tuple(np.frombuffer(x.as_buffer(), np.int64) for x in row))
-                if sum(len(pairs) for pairs, _ in held) > PAIRS_AT_ONCE:
+                n_held += len(held[-1][0])
+                if n_held > PAIRS_AT_ONCE:
                     held = [_merged(*map(list, zip(*held)))]
                     if len(held[0][0]) > PAIRS_AT_ONCE // 2:
                         yield from rows()
+                    n_held = sum(len(pairs) for pairs, _ in held)
         if held:
             held = [_merged(*map(list, zip(*held)))]
             yield from rows()
