@@ -23,7 +23,8 @@ from wayfarer.llm.words import read_corpus_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose expected toxicity grade, learned from the folder's labels, stays below the limit."""
     model = train_toxicity(docs, read_corpus_table(spark, folder, "labels"))
-    return docs.where(expected_severity(spark, F.col("text"), model) < TOXIC_FROM)
+    # Stored here, as that hands texts to the model in small batches, however the caller reads the result.
+    return stored(docs.where(expected_severity(spark, F.col("text"), model) < TOXIC_FROM), "not-toxic")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

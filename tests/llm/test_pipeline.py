@@ -59,3 +59,9 @@ def test_run_and_empty_tables(spark, folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_texts_are_graded_in_small_batches_whoever_reads_them(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    mild = corpus_pipeline.drop_toxic(spark, docs, folder)
+    assert "EvalPython" not in mild._jdf.queryExecution().toString()
