@@ -32,6 +32,35 @@ def test_facts_come_back_unchanged(spark, scratch):
     assert {r.reason for r in spark.read.parquet(f"{scratch}/rejects").collect()} == {"poiid is longer than 256 characters"}
 
 
+def test_files_are_read_and_parsed_once_for_facts_and_rejects(spark, scratch):
+    """Both outputs read the parsed rows that are kept, and a line is split in one place only."""
+    plans = []
+
+    class Table:
+        def append(self, rows):
+            assert rows.count() == 1
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+
+    fact_lines(spark.createDataFrame([fact("x"), fact("x" * 257)], TRAVEL_FACT_SCHEMA)).write.text(f"{scratch}/files")
+    loading.load_fact_files(spark, f"{scratch}/files", Table(), f"{scratch}/rejects")
+    above, kept, below = plans[0].partition("InMemoryRelation")
+    assert kept and "split(" not in above and below.count("split(value") == 1
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    [rejected] = spark.read.parquet(f"{scratch}/rejects").collect()
+    assert rejected.line.startswith("d,1,0,202403,-7,xxx")
+
+
+def test_lines_that_do_not_fit_are_told_apart(spark):
+    """Made-up lines: a wrong number of fields, empty fields, an empty line and a missing one."""
+    lines = ["", None, ",", "," * 13, "," * 14, r"d,1,0,202403,-7,\N,,a\cb,NaN,1,p,c,d,2024-03-01"]
+    table = spark.createDataFrame([(t,) for t in lines], "text string")
+    for escaped, reasons in ((False, [None, "lat is not a decimal number"]), (True, ["scenery_id is not an integer", None])):
+        found = {r.line: r for r in parse_fact_lines(table, "text", escaped=escaped).collect()}
+        assert [found[t].reason for t in lines[2:]] == ["expected 14 fields, found 2", reasons[0], "expected 14 fields, found 15", reasons[1]]
+        assert len(found) == 4 and found[lines[-1]].address == ("a,b" if escaped else r"a\cb")
+        assert (found[lines[-1]].poiid, found[lines[-1]].name) == ((None, "") if escaped else (r"\N", None))
+
+
 def test_integers_and_dates_end_where_the_text_ends(spark):
     line = lambda number, day: f"d,{number},0,202403,7,p,n,a,1.5,2,p,c,d,{day}"
     lines = [line("5", "2024-03-01"), line("5\n", "2024-03-01"), line("5", "2024-03-01\n")]

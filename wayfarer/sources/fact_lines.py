@@ -94,23 +94,24 @@ def _field_check(name: str, kind: str, value: Column, max_text: int) -> tuple[Co
 def parse_fact_lines(lines: DataFrame, line_col: str = "line", max_text: int = MAX_TEXT_LENGTH, escaped: bool = False) -> DataFrame:
     """Typed fact columns plus ``line`` and ``reason`` (NULL when the line loads).
 
-    With ``escaped``, the lines are those of :func:`fact_lines`.
+    With ``escaped``, the lines are those of :func:`fact_lines`. Each line is split once, and each field unescaped once,
+    in columns of their own that all checks read.
     """
-    fields = split_fields(F.col(line_col), ",")
     n = len(FACT_FIELDS)
-    reason = F.when(
-        F.size(fields) != n,
-        F.concat(F.lit(f"expected {n} fields, found "), F.size(fields).cast("string")),
-    )
+    split = drop_empty_lines(lines, line_col).select(F.col(line_col).alias("line"), split_fields(F.col(line_col), ",").alias("fields"))
+    texts = [F.get("fields", F.lit(i)) for i in range(n)]
+    texts = [(_unescaped(text) if escaped else text).alias(name) for text, (name, _) in zip(texts, FACT_FIELDS)]
+    named = split.select("line", F.size("fields").alias("found"), *texts)
+    reason = F.when(F.col("found") != n, F.concat(F.lit(f"expected {n} fields, found "), F.col("found").cast("string")))
     values = []
-    for i, (name, kind) in enumerate(FACT_FIELDS):
-        raw = _unescaped(F.get(fields, i)) if escaped else F.get(fields, i)
+    for name, kind in FACT_FIELDS:
+        raw = F.col(name)
         present = raw.isNotNull() if escaped else F.coalesce(F.length(raw) > 0, F.lit(False))
         parsed, bad, why = _field_check(name, kind, raw, max_text)
         bad = bad & ~raw.isin(*_NOT_FINITE) if escaped and kind == "double" else bad
         reason = reason.when(present & bad, F.lit(why))
         values.append(F.when(present, parsed).cast(kind).alias(name))
-    return drop_empty_lines(lines, line_col).select(*values, F.col(line_col).alias("line"), reason.alias("reason"))
+    return named.select(*values, "line", reason.alias("reason"))
 
 
 def split_rejects(lines: DataFrame, line_col: str = "line", max_text: int = MAX_TEXT_LENGTH) -> tuple[DataFrame, DataFrame]:
