@@ -110,3 +110,26 @@ def test_arrival_hubs(spark, placings, sightings):
 
     found = {tuple(r)[:3]: tuple(r)[3:] for r in journeys.arrival_hubs(table, placings).collect()}
     assert found == {(tdid, scenery, date): last(tdid, date) for tdid, scenery, date in visits}
+
+
+def test_trips(spark):
+    """Trips over the end of a month, repeated rows, missing keys, days and instants, and days without a visit."""
+    day = lambda n: dt.date(2024, 2, 28) + dt.timedelta(days=n)
+    start = (day(0) - dt.date(1970, 1, 1)).days * DAY
+    visits = [("a", 9, day(0)), ("a", 10, day(0)), ("a", 2, day(2)), ("a", 9, day(2)), ("a", 2, day(5)), ("b", 1, day(1)), ("b", 1, None), (None, 1, day(0))]
+    seen = lambda *rows: spark.createDataFrame([(tdid, None if n is None else [t if t is None else start + t * DAY for t in n]) for tdid, n in rows], "tdid string, sentTime array<long>")
+    tables = (
+        spark.createDataFrame(visits + visits, "tdid string, scenery_id int, date_id date"),
+        seen(("a", [1, 1, None]), ("a", [3]), ("c", [0]), ("b", None), (None, [1])),
+        seen(("a", [1, 0]), ("b", []), ("b", [3])),
+        seen(("a", [3]), ("b", [0]), ("b", [0])),
+    )
+    trips = journeys.visitor_trips(*tables)
+    assert sorted(map(tuple, trips.collect())) == [
+        ("a", day(0), day(3), 2, 2, 2, 1, "9,10,2"),
+        ("a", day(5), day(5), 1, 0, 0, 0, "2"),
+        ("b", day(0), day(1), 1, 0, 0, 1, "1"),
+    ]
+    assert trips.columns == ["tdid", "start_date", "end_date", "visit_days", "airport_days", "station_days", "hotel_days", "route"]
+    plan = trips._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 3 and plan.count("Join") == 1  # each sighting is expanded and shuffled once

visitor_trips: form runs once and shuffle each sighting once

Symptom: Trips shuffled 512 MB for an input of 0.06 GB.
Evidence: Runs of active days were made twice, once to sum up trips and once to place visits in them, so all sightings were read, expanded and shuffled twice; a second join then put routes and trips together.
Fix: Each visit day now carries the dates and counts of its trip. Visits are joined to visit days only, and the join of routes with trips is gone. No table is broadcast.
Effect: at 1 GB of input CPU 516 -> 379 s, shuffle 5.45 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.57 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 570 -> 470 MB; at 6 GB of input CPU 2075 -> 1232 s, shuffle 33.07 -> 16.63 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 3.41 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 540 -> 374 s, shuffle 5.45 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.57 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 570 -> 470 MB.

@@ -105,8 +105,9 @@ def visitor_trips(visits: DataFrame, airports: DataFrame, stations: DataFrame, h
     attractions in the order of their first day, then number. Runs are formed from one row for each device and day.
     """
     kinds = ("visit", "airport", "station", "hotel")
-    dated = visits.where("date_id IS NOT NULL").select("tdid", "scenery_id", "date_id").dropDuplicates()
-    sources = [dated.select("tdid", "date_id")]
+    days = visits.where("date_id IS NOT NULL").select("tdid", "scenery_id", "date_id")
+    dated = days.dropDuplicates()
+    sources = [days.select("tdid", "date_id")]
     for rows in (airports, stations, hotels):
         sources.append(rows.select("tdid", F.explode(visit_days("sentTime")).alias("date_id")))
     tagged = [rows.select("tdid", "date_id", *[F.lit(k == kind).alias(k) for k in kinds]) for rows, kind in zip(sources, kinds)]
@@ -114,10 +115,10 @@ def visitor_trips(visits: DataFrame, airports: DataFrame, stations: DataFrame, h
     # Consecutive days keep the same distance from their number in the device's order.
     number = F.row_number().over(Window.partitionBy("tdid").orderBy("date_id"))
     runs = active.withColumn("run", F.date_sub("date_id", number))
-    trips = runs.groupBy("tdid", "run").agg(
-        F.min("date_id").alias("start_date"), F.max("date_id").alias("end_date"), *[F.count_if(k).alias(f"{k}_days") for k in kinds]
-    )
-    stops = dated.join(runs.select("tdid", "date_id", "run"), ["tdid", "date_id"]).groupBy("tdid", "run", "scenery_id").agg(F.min("date_id").alias("first"))
+    # Each visit day carries its whole trip, so visits are joined to their days only, and runs are formed once.
+    trip = {"start_date": F.min("date_id"), "end_date": F.max("date_id")} | {f"{k}_days": F.count_if(k) for k in kinds}
+    in_run = Window.partitionBy("tdid", "run")
+    visited = runs.withColumns({name: value.over(in_run) for name, value in trip.items()}).where("visit").select("tdid", "date_id", *trip)
+    stops = dated.join(visited, ["tdid", "date_id"]).groupBy("tdid", *trip, "scenery_id").agg(F.min("date_id").alias("first"))
     ordered = F.array_sort(F.collect_list(F.struct("first", "scenery_id")))  # no more than there are attractions
-    routes = stops.groupBy("tdid", "run").agg(F.array_join(F.transform(ordered, lambda s: s["scenery_id"].cast("string")), ",").alias("route"))
-    return trips.join(routes, ["tdid", "run"]).select("tdid", "start_date", "end_date", *[f"{k}_days" for k in kinds], "route")
+    return stops.groupBy("tdid", *trip).agg(F.array_join(F.transform(ordered, lambda s: s["scenery_id"].cast("string")), ",").alias("route"))
