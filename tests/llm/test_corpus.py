@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.llm import class_model, near_duplicates, repeats
 from wayfarer.llm.tables import stored
+from wayfarer.session import session_conf
 
 DOCS = "doc_id long, text string"
 
@@ -138,3 +139,16 @@ def test_bitmaps_never_differ_more_than_their_sets():
         b = np.union1d(b, a[: len(a) // 2])
         differ = near_duplicates.differing_bits(near_duplicates.wide_bitmap(a), near_duplicates.wide_bitmap(b))
         assert 0 < differ <= len(np.setxor1d(a, b))
+
+
+def test_nodes_apart_are_compared_after_one_shuffle(spark, scratch):
+    """Pairs in different groups, by places and bitmaps; not those of a group, of null shingles or with other bitmaps."""
+    entries = [(n, 5, place, shingle, component) for n, component, own in ((1, "a", (7, 8)), (2, "b", (7, 8)), (3, "b", (7, None)), (4, "c", (7, None))) for place, shingle in enumerate(own)]
+    spark.createDataFrame(entries, "node long, n_shingles long, place int, shingle long, component string").write.parquet(f"{scratch}/entries")
+    bitmaps = [(n, [bits] + [0] * 7) for n, bits in ((1, 0), (2, 1), (3, 0), (4, -1))]
+    spark.createDataFrame(bitmaps, "node long, bitmap array<long>").write.parquet(f"{scratch}/bitmaps")
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = near_duplicates._apart(*(spark.read.parquet(f"{scratch}/{name}") for name in ("entries", "bitmaps")))
+        assert sorted(map(tuple, pairs.collect())) == [(1, 2), (1, 3)]
+        final = pairs._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert final.count(" Window [") == 1  # the second side of the join reuses the shuffle of the first

@@ -208,17 +208,18 @@ def _apart(entries: DataFrame, bitmaps: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("node").orderBy("place")  # no more rows than a text has shingles
     before = {f"before_{k}": F.lag("shingle", k).over(in_order) for k in (1, 2)}
     own = entries.join(mixed, "shingle", "left_semi").withColumns(before).join(bitmaps, "node")
-    other = own.select("shingle", *[F.col(c).alias(f"other_{c}") for c in own.columns if c != "shingle"])
-    pair = lambda *names: [F.col(side + name) for side in ("", "other_") for name in names]
-    repeated = reduce(or_, [F.col(f"before_{i}") == F.col(f"other_before_{j}") for i in (1, 2) for j in (1, 2)])
+    # Both sides of the join are the same rows under the same names, so that one shuffle serves both.
+    pair = lambda *names: [F.col(f"{side}.{name}") for side in ("one", "other") for name in names]
+    repeated = reduce(or_, [F.col(f"one.before_{i}") == F.col(f"other.before_{j}") for i in (1, 2) for j in (1, 2)])
     may_link = (
-        (F.col("node") < F.col("other_node"))
-        & (F.col("component") != F.col("other_component"))
+        (F.col("one.node") < F.col("other.node"))
+        & (F.col("one.component") != F.col("other.component"))
         & _may_link(*pair("n_shingles", "place"))
         & ~F.coalesce(repeated, F.lit(False))
         & _near(*pair("n_shingles", "bitmap"))
     )
-    return own.join(other, "shingle").where(may_link).select("node", "other_node").distinct()
+    pairs = own.alias("one").join(own.alias("other"), "shingle").where(may_link)
+    return pairs.select("one.node", F.col("other.node").alias("other_node")).distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
